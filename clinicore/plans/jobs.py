@@ -14,11 +14,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicore.functions.text import na_to_null
 from clinicore.plans import operations as ops
 from clinicore.plans import quality
 from clinicore.plans import reports as rep
-from clinicore.plans.clean import clean_all, clean_one, clean_table, clean_tables, read_raw, read_raw_tables
+from clinicore.plans import models
+from clinicore.plans.clean import clean_all, clean_one, clean_table, clean_tables, drop_sparse, parse_columns, read_raw, read_raw_tables
 from clinicore.plans.dimension import upsert_table
 from clinicore.plans.pipeline import (
     clean_datasets,
@@ -33,7 +33,9 @@ from clinicore.plans.view import analysis_view as build_view
 from clinicore.plans.view import analysis_view_by_treatment as build_view_by_treatment
 from clinicore.session import work_root
 from clinicore.operators.sequence import late_rows
-from clinicore.sources.extracts import read_text_table, table_path
+from clinicore.sources.extracts import landing_glob, table_path, text_schema
+from clinicore.streaming import jobs as stream
+from clinicore.streaming.jobs import StreamPaths
 from clinicore.sources.warehouse import Warehouse, new_token
 
 AS_OF = _dt.date(2026, 1, 1)
@@ -299,3 +301,68 @@ def late_appointment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = read_raw(spark, source_dir, "appointments", with_position=True)
     rows = clean_table(SPECS["appointments"], raw, extra_columns=("src_file", "src_row")).table
     return late_rows(rows, "appointment_date", 30).select("appointment_id", "appointment_date", "high_water", "days_late")
+
+
+# -- streaming -------------------------------------------------------------------------
+
+
+def _landing(source_dir: str, table: str) -> str:
+    return landing_glob(table_path(source_dir, table))
+
+
+def streaming_appointment_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = StreamPaths(job_folder(spark, "streaming_appointment_ingest"))
+    stream.ingest_appointments(spark, _landing(source_dir, "appointments"), paths)
+    return spark.read.schema(SPECS["appointments"].clean_schema_ddl()).parquet(paths.output)
+
+
+def streaming_bill_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = StreamPaths(job_folder(spark, "streaming_bill_dedupe"))
+    stream.dedupe_bills(spark, _landing(source_dir, "bills"), paths)
+    return spark.read.schema(text_schema(SPECS["bills"].columns)).parquet(paths.output)
+
+
+def streaming_daily_bill_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = StreamPaths(job_folder(spark, "streaming_daily_bill_totals"))
+    stream.daily_bill_totals(spark, _landing(source_dir, "bills"), paths)
+    return stream.read_daily_bill_totals(spark, paths)
+
+
+def streaming_doctor_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = StreamPaths(job_folder(spark, "streaming_doctor_daily_load"))
+    stream.doctor_daily_load(spark, _landing(source_dir, "appointments"), paths)
+    return stream.read_doctor_daily_load(spark, paths)
+
+
+def streaming_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = StreamPaths(job_folder(spark, "streaming_null_profile"))
+    stream.appointment_null_profile(spark, _landing(source_dir, "appointments"), paths)
+    return stream.read_appointment_null_profile(spark, paths)
+
+
+# -- predictive models -------------------------------------------------------------------
+
+
+def _bills_unfilled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bills under the clean rules except the median fill: unreadable amounts stay null."""
+    spec = SPECS["bills"]
+    parsed = parse_columns(spec, drop_sparse(spec, read_raw(spark, source_dir, "bills")))
+    return parsed.na.drop(subset=[c for c in spec.columns if c != "amount"])
+
+
+def no_show_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    trained = models.train_no_show(clean_one(spark, source_dir, "appointments"))
+    models.save_model(spark, trained, job_folder(spark, "no_show_risk"))
+    return trained.scores
+
+
+def payment_failure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    trained = models.train_payment_failure(clean_one(spark, source_dir, "bills"), clean_one(spark, source_dir, "treatments"))
+    models.save_model(spark, trained, job_folder(spark, "payment_failure_risk"))
+    return trained.scores
+
+
+def amount_imputation_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    trained = models.train_amount_model(_bills_unfilled(spark, source_dir), clean_one(spark, source_dir, "treatments"))
+    models.save_model(spark, trained, job_folder(spark, "amount_imputation_model"))
+    return trained.scores
