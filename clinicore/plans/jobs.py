@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from clinicore.plans import operations as ops
 from clinicore.plans import quality
 from clinicore.plans import reports as rep
-from clinicore.plans import models
+from clinicore.functions.parsing import month_label
+from clinicore.operators import sketches
+from clinicore.plans import forecast, models
 from clinicore.plans.clean import clean_all, clean_one, clean_table, clean_tables, drop_sparse, parse_columns, read_raw, read_raw_tables
-from clinicore.plans.dimension import upsert_table
+from clinicore.plans.dimension import duplicate_clusters, golden_records, upsert_table
 from clinicore.plans.pipeline import (
     clean_datasets,
     extract_datasets,
@@ -366,3 +368,59 @@ def amount_imputation_model(spark: SparkSession, source_dir: str) -> DataFrame:
     trained = models.train_amount_model(_bills_unfilled(spark, source_dir), clean_one(spark, source_dir, "treatments"))
     models.save_model(spark, trained, job_folder(spark, "amount_imputation_model"))
     return trained.scores
+
+
+# -- duplicate patients -----------------------------------------------------------------
+
+
+def _patients_kept(spark: SparkSession, source_dir: str, parsed: bool = False) -> DataFrame:
+    spec = SPECS["patients"]
+    kept = drop_sparse(spec, read_raw(spark, source_dir, "patients", with_position=True))
+    return parse_columns(spec, kept) if parsed else kept
+
+
+def patient_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return duplicate_clusters(_patients_kept(spark, source_dir))
+
+
+def patient_golden_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    kept = _patients_kept(spark, source_dir)
+    return golden_records(_patients_kept(spark, source_dir, parsed=True), duplicate_clusters(kept))
+
+
+# -- approximate aggregates and forecasts -------------------------------------------------
+
+BILLING_PERCENTILES = (1, 5, 10, 25, 50, 75, 90, 95, 99)
+
+
+def approx_distinct_patients_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    appts = clean_one(spark, source_dir, "appointments").withColumn("month", month_label("appointment_date"))
+    return sketches.approx_distinct_by(appts, "month", "patient_id").select("month", F.col("n").alias("n_patients"))
+
+
+def approx_billing_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    amounts = clean_one(spark, source_dir, "bills")
+    qs = sketches.approx_quantiles(amounts, "amount", [p / 100 for p in BILLING_PERCENTILES])
+    return spark.createDataFrame(list(zip(BILLING_PERCENTILES, qs)), "p int, amount double")
+
+
+def approx_top_patients_by_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    hits = sketches.heavy_hitters(clean_one(spark, source_dir, "appointments"), "patient_id", k=20)
+    return hits.select("patient_id", F.col("n").alias("visits"))
+
+
+def approx_fill_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = []
+    for name in TABLE_NAMES:
+        spec = SPECS[name]
+        if not spec.median_fill:
+            continue
+        parsed = parse_columns(spec, drop_sparse(spec, read_raw(spark, source_dir, name)))
+        qs = parsed.agg(*[F.percentile_approx(c, 0.5, 10_000).alias(c) for c in spec.median_fill]).first()
+        rows += [(name, c, None if qs[c] is None else float(qs[c])) for c in spec.median_fill]
+    return spark.createDataFrame(rows, "table_name string, column_name string, median_value double")
+
+
+def appointment_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    weekly = forecast.weekly_demand(clean_one(spark, source_dir, "appointments"), clean_one(spark, source_dir, "doctors"))
+    return forecast.demand_forecast(weekly)
