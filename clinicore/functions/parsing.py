@@ -17,10 +17,6 @@ from clinicore.functions.text import _col, strip_unicode
 
 # year-month-day with a four-digit year and one- or two-digit month and day
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-# H:mm or H:mm:ss on a 24-hour clock
-TIME24_SHAPE = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
-# h:mm, one space, then AM or PM in any case
-TIME12_SHAPE = r"^([0-9]{1,2}):([0-9]{2}) ([AaPp][Mm])$"
 # optional sign; digits with an optional fraction, or a point and digits; optional exponent
 NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -29,43 +25,36 @@ DEFAULT_AS_OF = _dt.date(2026, 1, 1)
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def parse_date(c: Column | str) -> Column:
+def parse_date(c: Column | str, trimmed: bool = False) -> Column:
     """Trimmed ``yyyy-M-d`` text naming a real calendar date, else null.
 
     ``'2023-02-30'``, ``'09/08/2023'`` and ``'2023-08-09 00:00:00'`` all give null.
+    Pass ``trimmed=True`` when white space was already stripped.
     """
-    s = strip_unicode(c)
+    s = _col(c) if trimmed else strip_unicode(c)
     return F.when(s.rlike(DATE_SHAPE), F.try_to_date(s, "yyyy-M-d"))
 
 
-def parse_time(c: Column | str) -> Column:
-    """Trimmed ``H:mm[:ss]`` (24-hour) or ``h:mm AM|PM`` text, written ``HH:mm:ss``; else null."""
-    s = strip_unicode(c)
-    h24 = F.regexp_extract(s, TIME24_SHAPE, 1).cast("int")
-    m24 = F.regexp_extract(s, TIME24_SHAPE, 2).cast("int")
-    sec_text = F.regexp_extract(s, TIME24_SHAPE, 4)
-    s24 = F.when(sec_text == "", F.lit(0)).otherwise(sec_text.cast("int"))
-    ok24 = s.rlike(TIME24_SHAPE) & (h24 <= 23) & (m24 <= 59) & (s24 <= 59)
+def parse_time(c: Column | str, trimmed: bool = False) -> Column:
+    """Trimmed ``H:mm[:ss]`` (24-hour) or ``h:mm AM|PM`` text, written ``HH:mm:ss``; else null.
 
-    h12 = F.regexp_extract(s, TIME12_SHAPE, 1).cast("int")
-    m12 = F.regexp_extract(s, TIME12_SHAPE, 2).cast("int")
-    pm = F.upper(F.regexp_extract(s, TIME12_SHAPE, 3)) == "PM"
-    ok12 = s.rlike(TIME12_SHAPE) & (h12 >= 1) & (h12 <= 12) & (m12 <= 59)
-    h12_as_24 = F.when(h12 == 12, F.lit(0)).otherwise(h12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-
-    return (
-        F.when(ok24, F.format_string("%02d:%02d:%02d", h24, m24, s24))
-        .when(ok12, F.format_string("%02d:%02d:00", h12_as_24, m12))
-    )
+    Spark's datetime patterns match exactly these shapes: ``H`` takes one or two
+    digits 0-23, ``h`` 1-12, ``mm`` and ``ss`` two digits, ``a`` AM or PM in
+    any case after exactly one space; ``'25:00'``, ``'9.30'`` and ``'noon'``
+    give null.
+    """
+    s = _col(c) if trimmed else strip_unicode(c)
+    t = F.coalesce(F.try_to_timestamp(s, F.lit("H:mm[:ss]")), F.try_to_timestamp(s, F.lit("h:mm a")))
+    return F.date_format(t, "HH:mm:ss")
 
 
-def parse_number(c: Column | str) -> Column:
+def parse_number(c: Column | str, trimmed: bool = False) -> Column:
     """Trimmed decimal or exponent text as a double, else null.
 
     ``'ERROR'``, ``'unknown'``, ``'$12.00'``, ``'1,234.50'``, ``'12 yrs'`` and ``'inf'``
     give null; negative values stay.
     """
-    s = strip_unicode(c)
+    s = _col(c) if trimmed else strip_unicode(c)
     return F.when(s.rlike(NUMBER_SHAPE), s.try_cast("double"))
 
 

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicore.functions.parsing import parse_date, parse_number, parse_time
-from clinicore.functions.text import normalize_title, normalize_upper
+from clinicore.functions.text import normalize_title, normalize_upper, strip_unicode
 from clinicore.operators.cleaning import drop_incomplete_rows, fill_values, is_sparse, missing_count
-from clinicore.operators.stats import MAX_CANDIDATES, column_modes, exact_medians
+from clinicore.operators.stats import MAX_CANDIDATES, exact_median
 from clinicore.plans.specs import SPECS, TableSpec
-from clinicore.sources.extracts import read_text_table, table_path
+from clinicore.sources.extracts import input_bytes, read_text_table, table_path
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet", with_position: bool = False) -> DataFrame:
@@ -46,19 +46,27 @@ def drop_sparse(spec: TableSpec, raw: DataFrame) -> DataFrame:
 
 
 def parse_columns(spec: TableSpec, df: DataFrame) -> DataFrame:
-    """Rule 2: strict parsing and label normalization; other columns pass unchanged."""
+    """Rule 2: strict parsing and label normalization; other columns pass unchanged.
+
+    Parsed columns are stripped of white space once, in a projection of their
+    own, and the parsers read the stripped text; Catalyst keeps the two
+    projections apart instead of repeating the strip inside every parser.
+    """
+    parsed_cols = [*spec.dates, *spec.times, *spec.numbers]
+    staged = df.withColumns({f"_t_{c}": strip_unicode(c) for c in parsed_cols}) if parsed_cols else df
     exprs = {}
     for c in spec.dates:
-        exprs[c] = parse_date(c)
+        exprs[c] = parse_date(f"_t_{c}", trimmed=True)
     for c in spec.times:
-        exprs[c] = parse_time(c)
+        exprs[c] = parse_time(f"_t_{c}", trimmed=True)
     for c in spec.numbers:
-        exprs[c] = parse_number(c)
+        exprs[c] = parse_number(f"_t_{c}", trimmed=True)
     for c in spec.title_case:
         exprs[c] = normalize_title(c)
     for c in spec.upper_case:
         exprs[c] = normalize_upper(c)
-    return df.withColumns(exprs) if exprs else df
+    out = staged.withColumns(exprs) if exprs else staged
+    return out.drop(*[f"_t_{c}" for c in parsed_cols])
 
 
 @dataclass
@@ -81,10 +89,37 @@ class CleanTable:
         return values
 
 
-def fill_statistics_of(spec: TableSpec, parsed: DataFrame, max_candidates: int = MAX_CANDIDATES) -> tuple[dict, dict]:
-    """Rule 3: exact medians and modes (ties to the earliest value) of the parsed kept rows."""
-    medians = exact_medians(parsed, spec.median_fill, max_candidates=max_candidates) if spec.median_fill else {}
-    modes = column_modes(parsed, spec.mode_fill) if spec.mode_fill else {}
+# Inputs up to this many bytes on disk get all their fill statistics from one
+# aggregate, exact medians included: their distinct values are few enough for
+# one task. Larger inputs use the bounded bracketing search for medians.
+SMALL_INPUT_BYTES = 32 << 20
+
+
+def fill_statistics_of(
+    spec: TableSpec, parsed: DataFrame, max_candidates: int = MAX_CANDIDATES, small_input: bool = False
+) -> tuple[dict, dict]:
+    """Rule 3: exact medians and modes (ties to the earliest value) of the parsed kept rows.
+
+    Modes are taken over dates, whose distinct values are few at any scale, so
+    ``mode`` runs in the same aggregate as the row counts.
+    """
+    if not spec.median_fill and not spec.mode_fill:
+        return {}, {}
+    aggs = [F.count(c).alias(f"n_{c}") for c in spec.median_fill]
+    aggs += [F.mode(c, True).alias(f"mode_{c}") for c in spec.mode_fill]
+    if small_input:
+        aggs += [F.median(c).alias(f"median_{c}") for c in spec.median_fill]
+    row = parsed.agg(*aggs).first()
+    modes = {c: row[f"mode_{c}"] for c in spec.mode_fill}
+    medians: dict[str, float | None] = {}
+    for c in spec.median_fill:
+        n = row[f"n_{c}"]
+        if n == 0:
+            medians[c] = None
+        elif small_input:
+            medians[c] = float(row[f"median_{c}"])
+        else:
+            medians[c] = exact_median(parsed, c, n=n, max_candidates=max_candidates)
     return medians, modes
 
 
@@ -95,7 +130,9 @@ def clean_table(spec: TableSpec, raw: DataFrame, max_candidates: int = MAX_CANDI
     part in the missing-cell rules.
     """
     parsed = parse_columns(spec, drop_sparse(spec, raw))
-    medians, modes = fill_statistics_of(spec, parsed.select(*spec.columns), max_candidates)
+    size = input_bytes(raw)
+    small = size is not None and size <= SMALL_INPUT_BYTES
+    medians, modes = fill_statistics_of(spec, parsed.select(*spec.columns), max_candidates, small_input=small)
     values: dict[str, object] = {**medians, **modes, **spec.constant_fill}
     filled = fill_values(parsed, values)
     table = drop_incomplete_rows(filled, spec.columns) if spec.drop_incomplete else filled

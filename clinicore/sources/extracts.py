@@ -72,3 +72,22 @@ def landing_glob(path: str) -> str:
     """
     path = path.rstrip("/")
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def input_bytes(df: DataFrame, max_files: int = 256) -> int | None:
+    """Total size of the files a DataFrame scans, from file-system metadata.
+
+    Returns None when the plan reads more than ``max_files`` files (then it is
+    not small, and listing every size is not worth it) or has no file input.
+    """
+    files = df.inputFiles()
+    if not files or len(files) > max_files:
+        return None
+    sc = df.sparkSession.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
