@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicore.operators.lineage import checkpoint
+
 MAX_ROUNDS = 100
 
 
@@ -39,29 +41,19 @@ def star_edges(memberships: DataFrame, group_col: str, member_col: str) -> DataF
     )
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
-
-
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(vertex, component) for every vertex that appears in ``edges`` (src, dst).
 
     The component id is the smallest vertex id of the component.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _checkpoint(both.distinct())
-    labels = _checkpoint(
+    both = checkpoint(both.distinct())
+    labels = checkpoint(
         both.groupBy(F.col("src").alias("v")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
     )
     for _ in range(max_rounds):
         proposals = both.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
-        merged = _checkpoint(labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label")))
+        merged = checkpoint(labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label")))
         changed = merged.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") < F.col("_old"))
         if changed.limit(1).count() == 0:
             return merged.withColumnRenamed("v", "vertex").withColumnRenamed("label", "component")

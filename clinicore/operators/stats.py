@@ -112,6 +112,9 @@ def exact_median(df: DataFrame, col: str | Column, n: int | None = None, max_can
         n = df.where(c.isNotNull()).count()
     if n == 0:
         return None
+    if n <= max_candidates:
+        # At most max_candidates values: Spark's exact median fits one task.
+        return float(df.agg(F.median(c)).first()[0])
     lo, hi = (n - 1) // 2, n // 2
     a, b = exact_order_statistics(df, c, [lo, hi], max_candidates=max_candidates, n=n)
     return (a + b) / 2.0
@@ -170,28 +173,36 @@ def grouped_percentiles(
     over a window partitioned by the group keys. Returns the group columns, ``n``
     and one column per entry of ``probs``.
     """
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    return percentiles_from_counts(counts, group_cols, value_col, "_c", probs)
+
+
+def percentiles_from_counts(
+    counts: DataFrame, group_cols: Sequence[str], value_col: str, count_col: str, probs: dict[str, float]
+) -> DataFrame:
+    """Exact interpolated percentiles per group from a (group, value, count) histogram.
+
+    Same definition as :func:`grouped_percentiles`; the histogram is typically
+    small (ages, day counts), so this is cheap at any row count.
+    """
     g = list(group_cols)
-    counts = df.where(F.col(value_col).isNotNull()).groupBy(*g, value_col).agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(*g) if g else Window.partitionBy(F.lit(0))
+    w = Window.partitionBy(*g)
     ranked = (
-        counts.withColumn("_upto", F.sum("_c").over(w.orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_n", F.sum("_c").over(w))
-        .withColumn("_from", F.col("_upto") - F.col("_c"))
+        counts.withColumn("_upto", F.sum(count_col).over(w.orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_n", F.sum(count_col).over(w))
+        .withColumn("_from", F.col("_upto") - F.col(count_col))
     )
     aggs = [F.first("_n").alias("n")]
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("_n") - 1)
-        lo_rank = F.floor(pos)
-        hi_rank = F.ceil(pos)
-        in_lo = (F.col("_from") <= lo_rank) & (lo_rank < F.col("_upto"))
-        in_hi = (F.col("_from") <= hi_rank) & (hi_rank < F.col("_upto"))
+        lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
         aggs += [
-            F.max(F.when(in_lo, F.col(value_col))).alias(f"_{name}_lo"),
-            F.max(F.when(in_hi, F.col(value_col))).alias(f"_{name}_hi"),
+            F.max(F.when((F.col("_from") <= lo_rank) & (lo_rank < F.col("_upto")), F.col(value_col))).alias(f"_{name}_lo"),
+            F.max(F.when((F.col("_from") <= hi_rank) & (hi_rank < F.col("_upto")), F.col(value_col))).alias(f"_{name}_hi"),
             F.first(pos - lo_rank).alias(f"_{name}_frac"),
         ]
     agg = ranked.groupBy(*g).agg(*aggs)
-    out = [*[F.col(c) for c in g], F.col("n")]
+    out = [*[F.col(c) for c in g], F.col("n").cast("long").alias("n")]
     for name in probs:
         lo_v, hi_v, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
         out.append((lo_v + frac * (hi_v - lo_v)).cast("double").alias(name))

@@ -131,7 +131,7 @@ def analysis_view_by_treatment(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.revenue_trend(_view(spark, source_dir))
+    return rep.revenue_trend_direct(clean_tables(spark, source_dir))
 
 
 def new_patients_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,12 +139,11 @@ def new_patients_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_doctors_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.top_doctors_by_revenue(_view(spark, source_dir))
+    return rep.top_doctors_by_revenue_direct(clean_tables(spark, source_dir))
 
 
 def top_doctors_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    tables = clean_tables(spark, source_dir)
-    return rep.top_doctors_by_id(build_view(tables, AS_OF), tables["doctors"])
+    return rep.top_doctors_by_id_direct(clean_tables(spark, source_dir))
 
 
 def appointments_by_specialization(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,11 +167,12 @@ def age_vs_billing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def age_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.age_by_gender(_view(spark, source_dir))
+    patients = rep.age_by_gender_patients_direct(clean_tables(spark, source_dir), AS_OF)
+    return rep.box_stats(patients, "gender", "age")
 
 
 def age_by_gender_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.age_by_gender_patients(_view(spark, source_dir))
+    return rep.age_by_gender_patients_direct(clean_tables(spark, source_dir), AS_OF)
 
 
 # -- quality profiles --------------------------------------------------------------

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from clinicore.functions.parsing import (
     WEEKDAYS,
+    age_years,
+    exact_money,
     hour_of_time,
     month_label,
     sum_money,
@@ -20,7 +22,10 @@ from clinicore.functions.parsing import (
 )
 from clinicore.functions.text import full_name, normalize_upper, recode
 from clinicore.operators.relational import count_matrix_long, first_per_key, keep_top_groups, observed_values, top_k
-from clinicore.operators.stats import exact_median, grouped_percentiles
+from clinicore.operators.stats import exact_median, percentiles_from_counts
+from clinicore.operators.lineage import checkpoint_small
+from clinicore.plans.clean import SMALL_INPUT_BYTES
+from clinicore.sources.extracts import input_bytes
 
 REPORT_NAMES = (
     "revenue_trend",
@@ -118,13 +123,16 @@ def appointment_heatmap(appointments: DataFrame) -> DataFrame:
     """Appointments by weekday and hour; all seven weekdays, Monday first.
 
     Hours are those that occur anywhere. A weekday without appointments has null
-    counts; other empty cells are 0.
+    counts; other empty cells are 0. Appointments are counted per (weekday,
+    hour) in one pass; the small count table is checkpointed and everything
+    else reads it.
     """
     spark = appointments.sparkSession
     slots = appointments.na.drop(subset=["appointment_date", "appointment_time"]).select(
         weekday_name("appointment_date").alias("day_of_week"), hour_of_time("appointment_time").alias("hour")
     )
-    hours = observed_values(slots, "hour", 24)
+    counts = checkpoint_small(slots.groupBy("day_of_week", "hour").agg(F.count(F.lit(1)).alias("_n")))
+    hours = observed_values(counts, "hour", 24)
     day_table = spark.createDataFrame(
         [(i + 1, d) for i, d in enumerate(WEEKDAYS)],
         T.StructType([T.StructField("day_position", T.IntegerType(), False), T.StructField("day_of_week", T.StringType(), False)]),
@@ -132,7 +140,7 @@ def appointment_heatmap(appointments: DataFrame) -> DataFrame:
     if not hours:
         return day_table.select("day_position", "day_of_week", F.lit(None).cast("int").alias("hour"), F.lit(None).cast("long").alias("n")).limit(0)
     names = [f"h{h:02d}" for h in hours]
-    wide = slots.groupBy("day_of_week").pivot("hour", hours).count().toDF("day_of_week", *names).na.fill(0, subset=names)
+    wide = counts.groupBy("day_of_week").pivot("hour", hours).agg(F.sum("_n")).toDF("day_of_week", *names).na.fill(0, subset=names)
     full = day_table.join(F.broadcast(wide), "day_of_week", "left")
     cells = F.explode(F.array(*[F.struct(F.lit(h).alias("hour"), F.col(n).cast("long").alias("n")) for h, n in zip(hours, names)]))
     return (
@@ -142,23 +150,30 @@ def appointment_heatmap(appointments: DataFrame) -> DataFrame:
     )
 
 
-def billing_distribution(bills: DataFrame, bins: int = 40) -> DataFrame:
+def billing_distribution(bills: DataFrame, bins: int = 40, small_input: bool | None = None) -> DataFrame:
     """Equal-width histogram of bill amounts with the overall mean and exact median.
 
     Bin ``b`` covers ``[lo + b*w, lo + (b+1)*w)``; the last bin also holds the
     maximum. A constant column uses ``lo - 0.5`` to ``hi + 0.5``. Empty bins are
-    present.
+    present. Range, count, mean and (for small inputs) the exact median come from
+    one aggregate; the bin counts from a second pass.
     """
     spark = bills.sparkSession
     amounts = bills.select(F.col("amount").cast("double").alias("x")).where(F.col("x").isNotNull())
-    s = amounts.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n"), F.avg("x").alias("mean")).first()
+    if small_input is None:
+        size = input_bytes(bills)
+        small_input = size is not None and size <= SMALL_INPUT_BYTES
+    aggs = [F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n"), F.avg("x").alias("mean")]
+    if small_input:
+        aggs.append(F.median("x").alias("median"))
+    s = amounts.agg(*aggs).first()
     if s["n"] == 0:
         return spark.createDataFrame([], "bin int, bin_lo double, bin_hi double, n bigint, mean double, median double")
     lo, hi = float(s["lo"]), float(s["hi"])
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     w = (hi - lo) / bins
-    median = exact_median(amounts, "x", n=s["n"])
+    median = float(s["median"]) if small_input else exact_median(amounts, "x", n=s["n"])
     raw_bin = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1))
     edge_lo = F.lit(lo) + raw_bin * F.lit(w)
     edge_hi = F.lit(lo) + (raw_bin + 1) * F.lit(w)
@@ -201,28 +216,41 @@ def age_by_gender_patients(view: DataFrame) -> DataFrame:
 
 
 def box_stats(points: DataFrame, group: str, value: str) -> DataFrame:
-    """Quartiles, whiskers (1.5 IQR, never inside the box) and outlier counts per group."""
-    q = grouped_percentiles(points, [group], value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    # One row per group: a small, bounded side for the broadcast join.
-    fences = q.withColumns(
-        {"_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")), "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))}
+    """Quartiles, whiskers (1.5 IQR, never inside the box) and outlier counts per group.
+
+    Everything is derived from the (group, value, count) histogram, built in one
+    pass with partial aggregation and then checkpointed: for values with few
+    distinct levels (ages to one decimal) it is tiny whatever the row count, and
+    the quartiles, whiskers and outlier counts all read it instead of the points.
+    """
+    hist = checkpoint_small(points.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")))
+    q = percentiles_from_counts(hist, [group], value, "_c", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    fences = q.select(
+        F.col(group).alias("_g"),
+        "q1",
+        "q3",
+        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
+        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
-    joined = points.join(F.broadcast(fences), group)
     v = F.col(value)
-    w = joined.groupBy(group).agg(
-        F.min(F.when(v >= F.col("_lo"), v)).alias("_wlo"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("_whi"),
-        F.first("q1").alias("q1"),
-        F.first("q3").alias("q3"),
+    w = (
+        hist.join(fences, hist[group] == fences["_g"])
+        .groupBy(group)
+        .agg(
+            F.min(F.when(v >= F.col("_lo"), v)).alias("_wlo"),
+            F.max(F.when(v <= F.col("_hi"), v)).alias("_whi"),
+            F.first("q1").alias("q1"),
+            F.first("q3").alias("q3"),
+        )
+        .select(F.col(group).alias("_g"), F.least("_wlo", "q1").alias("whisker_lo"), F.greatest("_whi", "q3").alias("whisker_hi"))
     )
-    w = w.select(group, F.least("_wlo", "q1").alias("whisker_lo"), F.greatest("_whi", "q3").alias("whisker_hi"))
     outliers = (
-        points.join(F.broadcast(w), group)
+        hist.join(w, hist[group] == w["_g"])
         .groupBy(group)
-        .agg(F.count_if((v < F.col("whisker_lo")) | (v > F.col("whisker_hi"))).alias("n_outliers"))
+        .agg(F.sum(F.when((v < F.col("whisker_lo")) | (v > F.col("whisker_hi")), F.col("_c")).otherwise(0)).alias("n_outliers"))
     )
     return (
-        q.join(w, group)
+        q.join(w, q[group] == w["_g"])
         .join(outliers, group)
         .select(group, "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", F.col("n_outliers").cast("long"))
         .orderBy(group)
@@ -248,3 +276,123 @@ def build_reports(spark: SparkSession, tables: dict[str, DataFrame], view: DataF
         "age_by_gender": age_by_gender(view),
     }
 
+
+
+# -- the same reports without materializing the bill-by-visit fan-out -------------------
+#
+# In the analysis view a bill of patient p for treatment t appears
+#   V(b) = A(p) * P(p) * T(t)
+# times, where T(t) = max(1, treatment rows with id t), P(p) = max(1, patient
+# rows with id p) and A(p) = the visit-side rows of p: the sum over p's
+# appointments of max(1, doctor rows with that doctor id), or max(1, doctor
+# rows without id) when p has no appointment. Revenue over the view is then the
+# sum of amount * V(b). Every join below is against a table with one row per
+# key, so nothing fans out and a hot patient or doctor is a single row.
+
+
+def _row_counts(df: DataFrame, key: str, alias: str) -> DataFrame:
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(alias))
+
+
+def _visit_side(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Per (patient, doctor id) visit-side row counts, and the doctor rows without id."""
+    docs_per_id = _row_counts(tables["doctors"], "doctor_id", "_docs")
+    visits = tables["appointments"].groupBy("patient_id", "doctor_id").agg(F.count(F.lit(1)).alias("_visits"))
+    per_doctor = visits.join(docs_per_id, "doctor_id", "left").select(
+        "patient_id", "doctor_id", "_visits", F.coalesce("_docs", F.lit(0)).alias("_docs")
+    )
+    idless = tables["doctors"].where(F.col("doctor_id").isNull())
+    return per_doctor, idless
+
+
+def weighted_bills(tables: dict[str, DataFrame]) -> DataFrame:
+    """Clean bills with ``_pt`` = P(p) * T(t), as exact decimal amounts ``_amt``."""
+    p = _row_counts(tables["patients"], "patient_id", "_p")
+    t = _row_counts(tables["treatments"], "treatment_id", "_t")
+    b = tables["bills"].select("patient_id", "treatment_id", "bill_date", exact_money("amount").alias("_amt"))
+    b = b.join(t, "treatment_id", "left").join(p, "patient_id", "left")
+    return b.withColumn("_pt", F.greatest(F.coalesce("_p", F.lit(0)), F.lit(1)) * F.greatest(F.coalesce("_t", F.lit(0)), F.lit(1)))
+
+
+def revenue_trend_direct(tables: dict[str, DataFrame]) -> DataFrame:
+    """:func:`revenue_trend` of the analysis view, computed from per-key counts."""
+    per_doctor, idless = _visit_side(tables)
+    n_idless = idless.count()
+    visit_rows = per_doctor.groupBy("patient_id").agg(
+        F.sum(F.col("_visits") * F.greatest("_docs", F.lit(1))).alias("_a")
+    )
+    b = weighted_bills(tables).join(visit_rows, "patient_id", "left")
+    b = b.withColumn("_a", F.coalesce("_a", F.lit(max(n_idless, 1)).cast("long")))
+    return (
+        b.withColumn("month", month_label("bill_date"))
+        .where(F.col("month").isNotNull())
+        .groupBy("month")
+        .agg(F.sum(F.col("_amt") * F.col("_pt") * F.col("_a")).cast("double").alias("revenue"))
+        .where(F.col("revenue").isNotNull())
+        .orderBy("month")
+    )
+
+
+def _bill_totals_per_patient(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per billed patient: sum of amount * P(p) * T(t) over the patient's bills."""
+    return weighted_bills(tables).groupBy("patient_id").agg(F.sum(F.col("_amt") * F.col("_pt")).alias("_bsum"))
+
+
+def top_doctors_by_revenue_direct(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
+    """:func:`top_doctors_by_revenue` of the analysis view, from per-key counts.
+
+    A patient's bill total is credited to each doctor name once per (appointment,
+    doctor row) of that name; patients without appointments credit the names
+    of the doctors without id.
+    """
+    per_doctor, idless = _visit_side(tables)
+    names = tables["doctors"].where(F.col("doctor_id").isNotNull()).select(
+        "doctor_id", F.col("first_name").alias("f"), F.col("last_name").alias("l")
+    )
+    weights = per_doctor.join(names, "doctor_id").groupBy("patient_id", "f", "l").agg(F.sum("_visits").alias("_w"))
+    totals = _bill_totals_per_patient(tables)
+    with_visits = totals.join(weights, "patient_id").select("f", "l", (F.col("_bsum") * F.col("_w")).alias("_r"))
+    no_visit_total = (
+        totals.join(tables["appointments"].select("patient_id"), "patient_id", "left_anti").agg(F.sum("_bsum")).first()[0]
+    )
+    parts = with_visits
+    if no_visit_total is not None:
+        idless_names = idless.groupBy(F.col("first_name").alias("f"), F.col("last_name").alias("l")).agg(F.count(F.lit(1)).alias("_c"))
+        parts = parts.unionByName(idless_names.select("f", "l", (F.lit(no_visit_total) * F.col("_c")).alias("_r")))
+    sums = (
+        parts.where(F.col("f").isNotNull() & F.col("l").isNotNull())
+        .groupBy(F.col("f").alias("doctor_first_name"), F.col("l").alias("doctor_last_name"))
+        .agg(F.sum("_r").cast("double").alias("revenue"))
+    )
+    top = top_k(sums, k, "revenue", ["doctor_first_name", "doctor_last_name"])
+    return top.select(full_name("doctor_first_name", "doctor_last_name").alias("doctor_name"), "revenue")
+
+
+def top_doctors_by_id_direct(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
+    """:func:`top_doctors_by_id` of the analysis view, from per-key counts."""
+    per_doctor, _ = _visit_side(tables)
+    weights = per_doctor.where(F.col("_docs") > 0).select("patient_id", "doctor_id", (F.col("_visits") * F.col("_docs")).alias("_w"))
+    sums = (
+        _bill_totals_per_patient(tables)
+        .join(weights, "patient_id")
+        .groupBy("doctor_id")
+        .agg(F.sum(F.col("_bsum") * F.col("_w")).cast("double").alias("revenue"))
+    )
+    return top_k(sums, k, "revenue", ["doctor_id"])
+
+
+def age_by_gender_patients_direct(tables: dict[str, DataFrame], as_of=None) -> DataFrame:
+    """:func:`age_by_gender_patients` without the view: billed patient ids joined to patient rows.
+
+    In the view a patient's age and gender come only from the patient rows; the
+    visit fan-out repeats them and the per-patient choice removes the repeats.
+    """
+    billed = tables["bills"].select("patient_id").distinct()
+    people = tables["patients"].join(billed, "patient_id").select("patient_id", "gender", age_years("date_of_birth", as_of).alias("age"))
+    g = normalize_upper("gender")
+    labelled = (
+        people.na.drop(subset=["age", "gender"])
+        .where(g.isin("M", "F"))
+        .select("patient_id", recode(g, {"M": "Male", "F": "Female"}).alias("gender"), "age")
+    )
+    return first_per_key(labelled, ["patient_id"], ["gender", "age"]).select("patient_id", "gender", "age")
