@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinicore.operators.cleaning import is_sparse, missing_count
 from clinicore.plans.clean import CleanTable, audit_counts, clean_table, read_raw_tables
 from clinicore.plans.reports import build_reports
 from clinicore.plans.specs import SPECS, TABLE_NAMES
@@ -67,6 +68,15 @@ LOAD_SCHEMA = T.StructType(
 )
 
 
+def _load_one(warehouse: Warehouse, name: str, df: DataFrame, token: str) -> dict:
+    """Write one clean table; a failure is returned, not raised. Null cells are observed too."""
+    try:
+        obs = warehouse.write_observed(name, df, token, {"nulls": F.sum(missing_count(SPECS[name].columns))})
+        return {"table_name": name, "n_rows": int(obs["n"]), "status": "ok", "error": None, "nulls": int(obs["nulls"] or 0)}
+    except Exception as exc:  # a failed write must not stop the others
+        return {"table_name": name, "n_rows": None, "status": "failed", "error": f"{type(exc).__name__}: {exc}"[:2000], "nulls": None}
+
+
 def load_datasets(spark: SparkSession, warehouse: Warehouse, tables: dict[str, DataFrame], token: str | None = None) -> DataFrame:
     """Replace each warehouse table by its clean table; report every write.
 
@@ -77,16 +87,25 @@ def load_datasets(spark: SparkSession, warehouse: Warehouse, tables: dict[str, D
     if unknown:
         raise ValueError(f"no warehouse table is mapped for: {', '.join(unknown)}")
     token = token or new_token()
-    results = []
-    for name in TABLE_NAMES:
-        if name not in tables:
-            continue
-        try:
-            n = warehouse.write(name, tables[name], token)
-            results.append((name, n, "ok", None))
-        except Exception as exc:  # a failed write must not stop the others
-            results.append((name, None, "failed", f"{type(exc).__name__}: {exc}"[:2000]))
-    return spark.createDataFrame(results, LOAD_SCHEMA)
+    results = [_load_one(warehouse, name, tables[name], token) for name in TABLE_NAMES if name in tables]
+    return spark.createDataFrame([(r["table_name"], r["n_rows"], r["status"], r["error"]) for r in results], LOAD_SCHEMA)
+
+
+def raw_profile(raws: dict[str, DataFrame]) -> DataFrame:
+    """Per raw table in one job: rows, sparse rows and missing cells (no parsing needed)."""
+    frames = []
+    for n in TABLE_NAMES:
+        spec = SPECS[n]
+        frames.append(
+            raws[n]
+            .agg(
+                F.count(F.lit(1)).alias("n_rows"),
+                F.count_if(is_sparse(spec.columns, spec.sparse_threshold)).alias("n_sparse"),
+                F.coalesce(F.sum(missing_count(spec.columns)), F.lit(0)).cast("long").alias("n_missing"),
+            )
+            .select(F.lit(n).alias("table_name"), "n_rows", "n_sparse", "n_missing")
+        )
+    return _union_all(frames)
 
 
 def preview_table(df: DataFrame, name: str, n: int = 5) -> DataFrame:
@@ -122,6 +141,10 @@ def run_reports(
 
 
 REFRESH_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, status string"
+AUDIT_SCHEMA = (
+    "table_name string, rows_in bigint, dropped_sparse bigint, dropped_incomplete bigint, "
+    "rows_out bigint, missing_before bigint, missing_after bigint"
+)
 
 
 def run_full_refresh(
@@ -137,32 +160,41 @@ def run_full_refresh(
 
     ``run_id`` names the run; restarting with the same id resumes it.
     ``after_step`` is called with each finished step's name (``extract``,
-    ``clean``, ``load:<table>``, ``preview``, ``report``), for progress logging.
+    ``clean``, ``load:<table>``, ``audit``, ``preview``, ``report``), for
+    progress logging.
+
+    The row and missing-cell audit costs no extra pass: raw-side counts come
+    from the extract profile, clean-side counts are observed while each table
+    is written.
     """
     run_id = run_id or new_token()
     step = after_step or (lambda _name: None)
     warehouse = Warehouse(spark, warehouse_root)
 
-    raws, counts = extract_datasets(spark, source_dir, fmt)
-    read_counts = {r["table_name"]: r["n_rows"] for r in counts.collect()}
+    raws = read_raw_tables(spark, source_dir, fmt)
+    profile = {r["table_name"]: r for r in raw_profile(raws).collect()}
     step("extract")
 
-    cleaned, audit = clean_datasets(raws)
-    warehouse.write("_clean_audit", audit, run_id)
+    cleaned = {n: clean_table(SPECS[n], raws[n]) for n in TABLE_NAMES}
     step("clean")
 
     results = {}
     for name in TABLE_NAMES:
-        res = load_datasets(spark, warehouse, {name: cleaned[name].table}, run_id).first()
-        results[name] = res
+        results[name] = _load_one(warehouse, name, cleaned[name].table, run_id)
         step(f"load:{name}")
 
     ok = all(r["status"] == "ok" for r in results.values())
     if ok:
+        audit = []
+        for n in TABLE_NAMES:
+            p, r = profile[n], results[n]
+            kept = p["n_rows"] - p["n_sparse"]
+            audit.append((n, p["n_rows"], p["n_sparse"], kept - r["n_rows"], r["n_rows"], p["n_missing"], r["nulls"]))
+        warehouse.write("_clean_audit", spark.createDataFrame(audit, AUDIT_SCHEMA), run_id)
+        step("audit")
         verify_load_preview(warehouse).collect()
         step("preview")
         run_reports(spark, warehouse, run_id, as_of)
         step("report")
-    rows = [(n, read_counts[n], results[n]["n_rows"], results[n]["status"]) for n in TABLE_NAMES]
+    rows = [(n, profile[n]["n_rows"], results[n]["n_rows"], results[n]["status"]) for n in TABLE_NAMES]
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
-

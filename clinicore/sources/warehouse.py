@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
@@ -96,17 +96,26 @@ class Warehouse:
         scanned once. With a token that is already current nothing is written and
         the stored row count is returned.
         """
+        return int(self.write_observed(name, df, token)["n"])
+
+    def write_observed(self, name: str, df: DataFrame, token: str | None = None, metrics: dict[str, Column] | None = None) -> dict:
+        """Like :meth:`write`, also returning aggregate ``metrics`` observed while writing.
+
+        ``n`` (rows written) is always included. When the token is already
+        current the metrics are computed from the stored table instead.
+        """
         token = token or new_token()
+        exprs = [F.count(F.lit(1)).alias("n")] + [e.alias(k) for k, e in (metrics or {}).items()]
         if self.current_token(name) == token:
-            return self.read(name).count()
+            return self.read(name).agg(*exprs).first().asDict()
         # Every attempt writes its own folder, so a retry never touches the
         # leftovers of an interrupted attempt.
         snapshot = f"{token}.{new_token()[:12]}"
         obs = Observation(f"rows_{name}_{snapshot}")
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(self.snapshot_dir(name, snapshot))
-        n = int(obs.get["n"])
+        df.observe(obs, *exprs).write.mode("errorifexists").parquet(self.snapshot_dir(name, snapshot))
+        observed = dict(obs.get)
         self._write_text_atomic(f"{self.table_dir(name)}/{POINTER}", snapshot)
-        return n
+        return observed
 
     def read(self, name: str) -> DataFrame:
         """The committed content of table ``name``."""
