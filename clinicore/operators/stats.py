@@ -51,26 +51,43 @@ def exact_order_statistics(
 ) -> list[float]:
     """Values at the given 0-based ranks of the non-null values of ``col``, ascending.
 
-    Repeats count. Work per round is one scan; memory in any task is bounded by
+    Repeats count. Ranks that lie close together (such as the two middle ranks
+    of a median) are bracketed together; distant ranks are resolved one group
+    at a time. Work per round is one scan; memory in any task is bounded by
     ``max_candidates``.
     """
     c = F.col(col) if isinstance(col, str) else col
     base = df.select(c.alias("v")).where(F.col("v").isNotNull())
     if n is None:
         n = base.count()
-    ranks = sorted(ranks)
-    if not ranks:
+    wanted = sorted(set(ranks))
+    if not wanted:
         return []
-    if ranks[0] < 0 or ranks[-1] >= n:
+    if wanted[0] < 0 or wanted[-1] >= n:
         raise ValueError("rank out of range")
+    groups: list[list[int]] = []
+    for r in wanted:
+        if groups and r - groups[-1][0] <= max_candidates // 4:
+            groups[-1].append(r)
+        else:
+            groups.append([r])
+    found: dict[int, float] = {}
+    for g in groups:
+        found.update(zip(g, _ranks_in_bracket(base, g, n, max_candidates, accuracy)))
+    return [found[r] for r in ranks]
+
+
+_MAX_ACCURACY = 2**31 - 1
+
+
+def _ranks_in_bracket(base: DataFrame, ranks: list[int], n: int, max_candidates: int, accuracy: int) -> list[float]:
+    """Resolve a group of nearby ranks by shrinking one value bracket around them."""
     lo = hi = None
     offset = 0
     n_cand = n
     margin_factor = 4
     for _ in range(64):
-        cand = base
-        if lo is not None:
-            cand = base.where(F.col("v").between(F.lit(lo), F.lit(hi)))
+        cand = base if lo is None else base.where(F.col("v").between(F.lit(lo), F.lit(hi)))
         if n_cand <= max_candidates:
             return _resolve_from_counts(cand, ranks, offset)
         r_lo, r_hi = ranks[0] - offset, ranks[-1] - offset
@@ -98,7 +115,7 @@ def exact_order_statistics(
             if n_distinct <= max_candidates:
                 return _resolve_from_counts(narrowed, ranks, offset + below)
             margin_factor = max(1, margin_factor // 2)
-            accuracy *= 4
+            accuracy = min(accuracy * 4, _MAX_ACCURACY)
         lo, hi = q_lo, q_hi
         offset += below
         n_cand = new_n
