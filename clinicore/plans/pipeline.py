@@ -71,7 +71,7 @@ LOAD_SCHEMA = T.StructType(
 def _load_one(warehouse: Warehouse, name: str, df: DataFrame, token: str) -> dict:
     """Write one clean table; a failure is returned, not raised. Null cells are observed too."""
     try:
-        obs = warehouse.write_observed(name, df, token, {"nulls": F.sum(missing_count(SPECS[name].columns))})
+        obs = warehouse.write_observed(name, df, token, {"nulls": F.sum(missing_count(df.columns))})
         return {"table_name": name, "n_rows": int(obs["n"]), "status": "ok", "error": None, "nulls": int(obs["nulls"] or 0)}
     except Exception as exc:  # a failed write must not stop the others
         return {"table_name": name, "n_rows": None, "status": "failed", "error": f"{type(exc).__name__}: {exc}"[:2000], "nulls": None}
