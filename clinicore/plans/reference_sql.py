@@ -316,3 +316,198 @@ REFERENCE_SQL: dict[str, str] = {
     "bills_appointments_fanout": BILLS_APPOINTMENTS_FANOUT_SQL,
     "exact_duplicate_rows": EXACT_DUPLICATE_ROWS_SQL,
 }
+
+
+def _money_sum(expr: str) -> str:
+    return f"CAST(sum(CAST({expr} AS DECIMAL(38,3))) AS DOUBLE)"
+
+
+_VIEW_BY_TREATMENT = """view_t AS (
+  SELECT b.bill_id, b.patient_id, b.treatment_id, b.bill_date, b.amount, b.payment_method, b.payment_status,
+         t.appointment_id, a.doctor_id, a.appointment_date, a.status, a.reason_for_visit,
+         d.first_name AS doctor_first_name, d.last_name AS doctor_last_name, d.specialization,
+         p.first_name AS patient_first_name, p.last_name AS patient_last_name, p.date_of_birth, p.gender,
+         t.treatment_date, t.treatment_type,
+         strftime(b.bill_date, '%Y-%m') AS month,
+         CASE WHEN round(date_diff('day', p.date_of_birth, DATE '2026-01-01') / 365.25, 1) BETWEEN 0 AND 120
+              THEN round(date_diff('day', p.date_of_birth, DATE '2026-01-01') / 365.25, 1) END AS age
+  FROM clean_bills b
+  LEFT JOIN clean_treatments t ON b.treatment_id = t.treatment_id
+  LEFT JOIN clean_appointments a ON t.appointment_id = a.appointment_id
+  LEFT JOIN clean_doctors d ON a.doctor_id IS NOT DISTINCT FROM d.doctor_id
+  LEFT JOIN clean_patients p ON b.patient_id = p.patient_id
+)"""
+
+ANALYSIS_VIEW_BY_TREATMENT_SQL = _with(*ALL, extra=_VIEW_BY_TREATMENT) + "SELECT * FROM view_t"
+
+TOP_DOCTORS_BY_ID_SQL = _with(*ALL, extra=_VIEW) + (
+    f"SELECT doctor_id, {_money_sum('amount')} AS revenue FROM view "
+    "WHERE doctor_id IN (SELECT doctor_id FROM clean_doctors WHERE doctor_id IS NOT NULL) "
+    "GROUP BY doctor_id ORDER BY revenue DESC, doctor_id LIMIT 10"
+)
+
+_PAID = _money_sum("CASE WHEN payment_status = 'Paid' THEN amount END")
+_PENDING = _money_sum("CASE WHEN payment_status = 'Pending' THEN amount END")
+_FAILED = _money_sum("CASE WHEN payment_status = 'Failed' THEN amount END")
+
+PAYMENT_COLLECTION_BY_MONTH_SQL = _with("bills") + (
+    f"SELECT strftime(bill_date, '%Y-%m') AS month, count(*) AS n_bills, {_money_sum('amount')} AS billed, "
+    f"COALESCE({_PAID}, 0) AS paid, COALESCE({_PENDING}, 0) AS pending, COALESCE({_FAILED}, 0) AS failed "
+    "FROM clean_bills GROUP BY 1"
+)
+
+TREATMENT_COST_VS_BILL_SQL = _with("bills", "treatments") + (
+    "SELECT t.treatment_id, t.cost, COALESCE(b.n, 0) AS n_bills, COALESCE(b.billed, 0) AS billed, "
+    "CAST(COALESCE(b.billed_dec, 0) - CAST(t.cost AS DECIMAL(38,3)) AS DOUBLE) AS difference "
+    "FROM (SELECT treatment_id, min(cost) AS cost FROM clean_treatments WHERE treatment_id IS NOT NULL GROUP BY 1) t "
+    f"LEFT JOIN (SELECT treatment_id, count(*) AS n, {_money_sum('amount')} AS billed, sum(CAST(amount AS DECIMAL(38,3))) AS billed_dec "
+    "FROM clean_bills GROUP BY 1) b ON b.treatment_id = t.treatment_id"
+)
+
+REVENUE_BY_SPECIALIZATION_SQL = _with(*ALL) + (
+    "SELECT spec AS specialization, count(*) AS n_bills, "
+    + _money_sum("amount")
+    + " AS revenue FROM (SELECT b.amount, s.spec FROM clean_bills b LEFT JOIN ("
+    "  SELECT treatment_id, CASE WHEN count(DISTINCT specialization) = 1 THEN min(specialization) END AS spec "
+    "  FROM (SELECT DISTINCT t.treatment_id, d.specialization FROM clean_treatments t "
+    "        JOIN clean_appointments a ON t.appointment_id = a.appointment_id "
+    "        JOIN clean_doctors d ON a.doctor_id = d.doctor_id WHERE d.specialization IS NOT NULL) GROUP BY 1"
+    ") s ON b.treatment_id = s.treatment_id) GROUP BY 1"
+)
+
+NO_SHOW_RATE_BY_SLOT_SQL = _with("appointments") + (
+    "SELECT dayname(appointment_date) AS day_of_week, CAST(substr(appointment_time, 1, 2) AS INT) AS hour, "
+    "count(*) AS n, count(*) FILTER (WHERE status = 'No-Show') AS n_no_show, "
+    "count(*) FILTER (WHERE status = 'No-Show') / count(*) AS rate "
+    "FROM clean_appointments WHERE status IN ('Completed', 'No-Show') GROUP BY 1, 2"
+)
+
+APPOINTMENT_HEATMAP_SQL = _with("appointments") + (
+    "SELECT d.pos AS day_position, d.day AS day_of_week, h.hour, "
+    "CASE WHEN d.day IN (SELECT dayname(appointment_date) FROM clean_appointments) THEN "
+    "(SELECT count(*) FROM clean_appointments a WHERE dayname(a.appointment_date) = d.day "
+    "AND CAST(substr(a.appointment_time, 1, 2) AS INT) = h.hour) END AS n "
+    "FROM (VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'), (5, 'Friday'), (6, 'Saturday'), (7, 'Sunday')) d(pos, day), "
+    "(SELECT DISTINCT CAST(substr(appointment_time, 1, 2) AS INT) AS hour FROM clean_appointments) h"
+)
+
+SPECIALIZATION_MONTHLY_APPOINTMENTS_SQL = _with("appointments", "doctors") + (
+    "SELECT strftime(a.appointment_date, '%Y-%m') AS month, d.specialization, count(DISTINCT a.appointment_id) AS num_appointments "
+    "FROM clean_appointments a JOIN clean_doctors d ON a.doctor_id = d.doctor_id "
+    "WHERE d.specialization IS NOT NULL GROUP BY 1, 2"
+)
+
+DAYS_TO_BILL_SQL = _with("bills", "treatments") + (
+    "SELECT b.payment_method, count(*) AS n, avg(date_diff('day', t.treatment_date, b.bill_date)) AS mean_lag, "
+    "CAST(median(date_diff('day', t.treatment_date, b.bill_date)) AS DOUBLE) AS median_lag, "
+    "CAST(max(date_diff('day', t.treatment_date, b.bill_date)) AS INT) AS max_lag "
+    "FROM clean_bills b JOIN clean_treatments t ON b.treatment_id = t.treatment_id GROUP BY 1"
+)
+
+PATIENT_AGE_BANDS_SQL = _with("patients") + (
+    "SELECT CAST(10 * floor(age / 10) AS INT) AS band, gender, count(*) AS n_patients FROM ("
+    "  SELECT patient_id, arg_min(gender, (date_of_birth, gender)) AS gender, "
+    "  arg_min(CASE WHEN round(date_diff('day', date_of_birth, DATE '2026-01-01') / 365.25, 1) BETWEEN 0 AND 120 "
+    "  THEN round(date_diff('day', date_of_birth, DATE '2026-01-01') / 365.25, 1) END, (date_of_birth, gender)) AS age "
+    "  FROM clean_patients WHERE patient_id IS NOT NULL GROUP BY 1"
+    ") WHERE age IS NOT NULL GROUP BY 1, 2"
+)
+
+BILL_AMOUNT_OUTLIERS_SQL = _with("bills", "treatments") + (
+    "SELECT j.bill_id, j.treatment_type, j.amount, q.q1, q.q3 FROM "
+    "(SELECT b.bill_id, b.amount, t.treatment_type FROM clean_bills b JOIN clean_treatments t ON b.treatment_id = t.treatment_id) j "
+    "JOIN (SELECT t.treatment_type, quantile_cont(b.amount, 0.25) AS q1, quantile_cont(b.amount, 0.75) AS q3 "
+    "      FROM clean_bills b JOIN clean_treatments t ON b.treatment_id = t.treatment_id GROUP BY 1) q "
+    "ON j.treatment_type IS NOT DISTINCT FROM q.treatment_type "
+    "WHERE j.amount < q.q1 - 1.5 * (q.q3 - q.q1) OR j.amount > q.q3 + 1.5 * (q.q3 - q.q1)"
+)
+
+INSURANCE_PROVIDER_MIX_SQL = _with("patients", "bills") + (
+    "SELECT m.insurance_provider, count(*) AS n_patients, COALESCE(sum(b.n), 0) AS n_bills, COALESCE(sum(b.ins), 0) AS n_insurance_bills "
+    "FROM (SELECT DISTINCT insurance_provider, patient_id FROM clean_patients WHERE patient_id IS NOT NULL) m "
+    "LEFT JOIN (SELECT patient_id, count(*) AS n, count(*) FILTER (WHERE payment_method = 'Insurance') AS ins FROM clean_bills GROUP BY 1) b "
+    "ON m.patient_id = b.patient_id GROUP BY 1"
+)
+
+BRANCH_APPOINTMENTS_SQL = _with("appointments", "doctors") + (
+    "SELECT d.hospital_branch, count(*) AS n_appointments, count(*) FILTER (WHERE a.status = 'Completed') AS n_completed "
+    "FROM clean_appointments a JOIN clean_doctors d ON a.doctor_id = d.doctor_id GROUP BY 1"
+)
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = _with(*ALL) + " UNION ALL ".join(
+    f"SELECT '{src}.{col}->{dst}.{dcol}' AS link, count(*) AS n_refs, "
+    f"count(*) FILTER (WHERE {col} NOT IN (SELECT {dcol} FROM clean_{dst} WHERE {dcol} IS NOT NULL)) AS n_orphans "
+    f"FROM clean_{src} WHERE {col} IS NOT NULL"
+    for src, col, dst, dcol in (
+        ("appointments", "patient_id", "patients", "patient_id"),
+        ("appointments", "doctor_id", "doctors", "doctor_id"),
+        ("treatments", "appointment_id", "appointments", "appointment_id"),
+        ("bills", "patient_id", "patients", "patient_id"),
+        ("bills", "treatment_id", "treatments", "treatment_id"),
+    )
+)
+
+CARE_EPISODES_SQL = _with("appointments") + (
+    "SELECT patient_id, CAST(episode_no AS INT) AS episode_no, min(appointment_date) AS start_date, "
+    "max(appointment_date) AS end_date, count(*) AS n_visits FROM ("
+    "  SELECT patient_id, appointment_date, sum(new_ep) OVER (PARTITION BY patient_id ORDER BY appointment_date "
+    "  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode_no FROM ("
+    "    SELECT patient_id, appointment_date, CASE WHEN lag(appointment_date) OVER w IS NULL "
+    "    OR date_diff('day', lag(appointment_date) OVER w, appointment_date) > 14 THEN 1 ELSE 0 END AS new_ep "
+    "    FROM (SELECT DISTINCT patient_id, appointment_date FROM clean_appointments WHERE status = 'Completed') "
+    "    WINDOW w AS (PARTITION BY patient_id ORDER BY appointment_date)"
+    "  )"
+    ") GROUP BY 1, 2"
+)
+
+SPECIALIZATION_SPELLINGS_SQL = _with("doctors") + (
+    f"SELECT specialization AS raw_value, {_title('specialization')} AS normalized, count(*) AS n_rows "
+    "FROM raw_doctors WHERE specialization IS NOT NULL GROUP BY 1"
+)
+
+COERCION_FAILURE_REPORT_SQL = _with(*ALL) + " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, '{c}' AS column_name, count({c}) AS n_present, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({parser(c)}) IS NULL) AS n_failed FROM raw_{n}"
+    for n in ALL
+    for c, parser in (
+        [(c, _date) for c in SPECS[n].dates] + [(c, _time) for c in SPECS[n].times] + [(c, _number) for c in SPECS[n].numbers]
+    )
+)
+
+RESIDUAL_NULL_SUMMARY_SQL = _with(*ALL) + " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, COALESCE(sum({_missing(SPECS[n].columns)}), 0) AS null_cells, "
+    f"COALESCE(sum({_missing(SPECS[n].columns)}), 0) = 0 AS is_clean FROM clean_{n}"
+    for n in ALL
+)
+
+DUPLICATE_KEY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, {SPECS[n].key} AS key_value, sum(c) AS n_rows, count(*) AS n_versions FROM ("
+    f"SELECT {', '.join(SPECS[n].columns)}, count(*) AS c FROM {n} "
+    f"WHERE {SPECS[n].key} IS NOT NULL AND {SPECS[n].key} NOT IN ({_NA_LIST}) GROUP BY ALL) "
+    f"GROUP BY {SPECS[n].key} HAVING sum(c) >= 2"
+    for n in ALL
+)
+
+REFERENCE_SQL.update(
+    {
+        "analysis_view_by_treatment": ANALYSIS_VIEW_BY_TREATMENT_SQL,
+        "top_doctors_by_id": TOP_DOCTORS_BY_ID_SQL,
+        "payment_collection_by_month": PAYMENT_COLLECTION_BY_MONTH_SQL,
+        "treatment_cost_vs_bill": TREATMENT_COST_VS_BILL_SQL,
+        "revenue_by_specialization": REVENUE_BY_SPECIALIZATION_SQL,
+        "no_show_rate_by_slot": NO_SHOW_RATE_BY_SLOT_SQL,
+        "appointment_heatmap": APPOINTMENT_HEATMAP_SQL,
+        "specialization_monthly_appointments": SPECIALIZATION_MONTHLY_APPOINTMENTS_SQL,
+        "days_to_bill": DAYS_TO_BILL_SQL,
+        "patient_age_bands": PATIENT_AGE_BANDS_SQL,
+        "bill_amount_outliers": BILL_AMOUNT_OUTLIERS_SQL,
+        "insurance_provider_mix": INSURANCE_PROVIDER_MIX_SQL,
+        "branch_appointments": BRANCH_APPOINTMENTS_SQL,
+        "referential_integrity_report": REFERENTIAL_INTEGRITY_REPORT_SQL,
+        "care_episodes": CARE_EPISODES_SQL,
+        "specialization_spellings": SPECIALIZATION_SPELLINGS_SQL,
+        "coercion_failure_report": COERCION_FAILURE_REPORT_SQL,
+        "residual_null_summary": RESIDUAL_NULL_SUMMARY_SQL,
+        "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
+    }
+)
