@@ -25,6 +25,7 @@ from clinicore.functions.parsing import parse_date, parse_number, parse_time
 from clinicore.functions.text import normalize_title, normalize_upper, strip_unicode
 from clinicore.operators.cleaning import drop_incomplete_rows, fill_values, is_sparse, missing_count
 from clinicore.operators.stats import MAX_CANDIDATES, exact_median
+from clinicore.plans.concurrent import run_all
 from clinicore.plans.specs import SPECS, TableSpec
 from clinicore.sources.extracts import input_bytes, read_text_table, table_path
 
@@ -153,9 +154,9 @@ def clean_stream_rows(spec: TableSpec, raw: DataFrame) -> DataFrame:
 
 
 def clean_all(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, CleanTable]:
-    """Clean all five extracts of a source folder."""
+    """Clean all five extracts of a source folder; their statistics jobs run side by side."""
     raws = read_raw_tables(spark, source_dir, fmt)
-    return {name: clean_table(SPECS[name], raws[name]) for name in SPECS}
+    return run_all({name: (lambda name=name: clean_table(SPECS[name], raws[name])) for name in SPECS})
 
 
 def clean_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:

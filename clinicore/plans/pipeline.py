@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from clinicore.operators.cleaning import is_sparse, missing_count
 from clinicore.plans.clean import CleanTable, audit_counts, clean_table, read_raw_tables
-from clinicore.plans.reports import build_reports
+from clinicore.plans.concurrent import run_all
+from clinicore.plans.reports import report_builders
 from clinicore.plans.specs import SPECS, TABLE_NAMES
 from clinicore.plans.view import analysis_view
 from clinicore.sources.warehouse import Warehouse, new_token
@@ -53,7 +54,7 @@ def extract_datasets(spark: SparkSession, source_dir: str, fmt: str = "parquet")
 
 def clean_datasets(raws: dict[str, DataFrame]) -> tuple[dict[str, CleanTable], DataFrame]:
     """Clean every extract and report rows and missing cells before and after."""
-    cleaned = {n: clean_table(SPECS[n], raws[n]) for n in TABLE_NAMES}
+    cleaned = run_all({n: (lambda n=n: clean_table(SPECS[n], raws[n])) for n in TABLE_NAMES})
     audit = _union_all([audit_counts(cleaned[n]) for n in TABLE_NAMES])
     return cleaned, audit
 
@@ -87,7 +88,8 @@ def load_datasets(spark: SparkSession, warehouse: Warehouse, tables: dict[str, D
     if unknown:
         raise ValueError(f"no warehouse table is mapped for: {', '.join(unknown)}")
     token = token or new_token()
-    results = [_load_one(warehouse, name, tables[name], token) for name in TABLE_NAMES if name in tables]
+    done = run_all({name: (lambda name=name: _load_one(warehouse, name, tables[name], token)) for name in TABLE_NAMES if name in tables})
+    results = list(done.values())
     return spark.createDataFrame([(r["table_name"], r["n_rows"], r["status"], r["error"]) for r in results], LOAD_SCHEMA)
 
 
@@ -134,10 +136,9 @@ def run_reports(
     tables = {n: warehouse.read(n) for n in TABLE_NAMES}
     warehouse.write(VIEW_TABLE, analysis_view(tables, as_of), token)
     view = warehouse.read(VIEW_TABLE)
-    rows = []
-    for name, df in build_reports(spark, tables, view).items():
-        rows.append((name, warehouse.write(name, df, token)))
-    return spark.createDataFrame(rows, "report_name string, n_rows bigint")
+    builders = report_builders(spark, tables, view)
+    written = run_all({name: (lambda name=name: warehouse.write(name, builders[name](), token)) for name in builders})
+    return spark.createDataFrame(list(written.items()), "report_name string, n_rows bigint")
 
 
 REFRESH_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, status string"
@@ -175,13 +176,15 @@ def run_full_refresh(
     profile = {r["table_name"]: r for r in raw_profile(raws).collect()}
     step("extract")
 
-    cleaned = {n: clean_table(SPECS[n], raws[n]) for n in TABLE_NAMES}
+    cleaned = run_all({n: (lambda n=n: clean_table(SPECS[n], raws[n])) for n in TABLE_NAMES})
     step("clean")
 
-    results = {}
-    for name in TABLE_NAMES:
-        results[name] = _load_one(warehouse, name, cleaned[name].table, run_id)
+    def load(name: str) -> dict:
+        result = _load_one(warehouse, name, cleaned[name].table, run_id)
         step(f"load:{name}")
+        return result
+
+    results = run_all({name: (lambda name=name: load(name)) for name in TABLE_NAMES})
 
     ok = all(r["status"] == "ok" for r in results.values())
     if ok:

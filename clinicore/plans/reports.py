@@ -7,6 +7,8 @@ view count a bill once per appointment of its patient (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -262,21 +264,26 @@ def age_by_gender(view: DataFrame) -> DataFrame:
     return box_stats(age_by_gender_patients(view), "gender", "age")
 
 
-def build_reports(spark: SparkSession, tables: dict[str, DataFrame], view: DataFrame) -> dict[str, DataFrame]:
-    """All nine reports from the clean tables and a (reused) analysis view."""
+def report_builders(spark: SparkSession, tables: dict[str, DataFrame], view: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """One zero-argument builder per report, so each report's own statistics jobs
+    run only when (and where) the report is built."""
     return {
-        "revenue_trend": revenue_trend(view),
-        "new_patients_trend": new_patients_trend(tables["patients"]),
-        "top_doctors_by_revenue": top_doctors_by_revenue(view),
-        "appointments_by_specialization": appointments_by_specialization(view),
-        "payment_status_by_method": payment_status_by_method(tables["bills"]),
-        "appointment_heatmap": appointment_heatmap(tables["appointments"]),
-        "billing_distribution": billing_distribution(tables["bills"]),
-        "age_vs_billing": age_vs_billing(view),
-        "age_by_gender": age_by_gender(view),
+        "revenue_trend": lambda: revenue_trend(view),
+        "new_patients_trend": lambda: new_patients_trend(tables["patients"]),
+        "top_doctors_by_revenue": lambda: top_doctors_by_revenue(view),
+        "appointments_by_specialization": lambda: appointments_by_specialization(view),
+        "payment_status_by_method": lambda: payment_status_by_method(tables["bills"]),
+        "appointment_heatmap": lambda: appointment_heatmap(tables["appointments"]),
+        "billing_distribution": lambda: billing_distribution(tables["bills"]),
+        "age_vs_billing": lambda: age_vs_billing(view),
+        "age_by_gender": lambda: age_by_gender(view),
     }
 
 
+def build_reports(spark: SparkSession, tables: dict[str, DataFrame], view: DataFrame) -> dict[str, DataFrame]:
+    """All nine reports from the clean tables and a (reused) analysis view."""
+    return {name: build() for name, build in report_builders(spark, tables, view).items()}
+
 
 # -- the same reports without materializing the bill-by-visit fan-out -------------------
 #

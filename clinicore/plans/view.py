@@ -14,10 +14,10 @@ Join order is chosen for scale, not the order of the definition: the small
 per-key joins (treatments, patients, doctors) happen before the one-to-many
 fan-out, and doctors attach to appointments before the fan-out so the fanned-
 out rows are never shuffled again. Outer joins on unique-or-duplicated keys
-commute here, so the rows are the same multiset. Null doctor ids match null
-doctor ids, as the definition asks; only bills without any appointment can
-carry one, and they are joined separately against the (small) set of doctors
-without id.
+commute here, so the rows are the same multiset. The left join of bills to
+visits is split into an inner join and an anti join over the same shuffled
+bills: only bills without any appointment carry a null doctor id, which
+matches the (usually few) doctors without id, as null matches null.
 """
 
 from __future__ import annotations
@@ -73,16 +73,22 @@ def attach_doctors(df: DataFrame, doctors: DataFrame) -> DataFrame:
     return df.join(d, df["doctor_id"].eqNullSafe(d["_d_id"]), "left").drop("_d_id")
 
 
-def _fill_idless_doctors(df: DataFrame, doctors: DataFrame) -> DataFrame:
-    """Rows without an appointment carry a null doctor id, which matches doctors without id.
+def _bills_without_visits(billed: DataFrame, visits: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Bills of patients without any appointment: one row each, visit columns null.
 
-    Rows that have an appointment keep the doctor columns they already have.
+    Their null doctor id matches the doctors without id, as null matches null.
     """
-    has_visit = df.where(F.col("_visit")).drop("_visit")
-    no_visit = attach_doctors(
-        df.where(F.col("_visit").isNull()).drop("_visit", *DOCTOR_COLUMNS), doctors.where(F.col("doctor_id").isNull())
+    lonely = billed.join(visits.select("patient_id").distinct(), "patient_id", "left_anti")
+    blank = lonely.withColumns(
+        {
+            "appointment_id": F.lit(None).cast("string"),
+            "doctor_id": F.lit(None).cast("string"),
+            "appointment_date": F.lit(None).cast("date"),
+            "status": F.lit(None).cast("string"),
+            "reason_for_visit": F.lit(None).cast("string"),
+        }
     )
-    return has_visit.unionByName(no_visit)
+    return attach_doctors(blank, doctors.where(F.col("doctor_id").isNull()))
 
 
 def _patient_side(patients: DataFrame) -> DataFrame:
@@ -108,12 +114,12 @@ def analysis_view(tables: dict[str, DataFrame], as_of: _dt.date | None = None, l
     bills = tables["bills"].select("bill_id", "patient_id", "treatment_id", "bill_date", "amount", "payment_method", "payment_status")
     treatments = tables["treatments"].select("treatment_id", "treatment_date", "treatment_type")
     visits = tables["appointments"].select(
-        "patient_id", "appointment_id", "doctor_id", "appointment_date", "status", "reason_for_visit", F.lit(True).alias("_visit")
+        "patient_id", "appointment_id", "doctor_id", "appointment_date", "status", "reason_for_visit"
     )
-    visits = attach_doctors(visits, tables["doctors"])
     billed = bills.join(treatments, "treatment_id", "left").join(_patient_side(tables["patients"]), "patient_id", "left")
-    fanned = billed.join(visits, "patient_id", "left")
-    return _finish(_fill_idless_doctors(fanned, tables["doctors"]), as_of)
+    fanned = billed.join(attach_doctors(visits, tables["doctors"]), "patient_id", "inner")
+    lonely = _bills_without_visits(billed, visits, tables["doctors"])
+    return _finish(fanned.unionByName(lonely), as_of)
 
 
 def analysis_view_by_treatment(tables: dict[str, DataFrame], as_of: _dt.date | None = None) -> DataFrame:

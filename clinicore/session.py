@@ -20,10 +20,21 @@ SCALE_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[8]", app_name: str = "clinicore", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the scale settings above; the web UI stays off."""
+def build_session(
+    master: str = "local[8]",
+    app_name: str = "clinicore",
+    shuffle_partitions: int = 8,
+    extra: dict | None = None,
+    driver_memory: str = "8g",
+) -> SparkSession:
+    """A session with the scale settings above; the web UI stays off.
+
+    In local mode the driver holds every executor thread, so its memory is the
+    memory of the whole run.
+    """
     builder = (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
