@@ -27,13 +27,14 @@ from clinicore.operators.cleaning import drop_incomplete_rows, fill_values, is_s
 from clinicore.operators.stats import MAX_CANDIDATES, exact_median
 from clinicore.plans.concurrent import run_all
 from clinicore.plans.specs import SPECS, TableSpec
-from clinicore.sources.extracts import input_bytes, read_text_table, table_path
+from clinicore.sources.extracts import input_bytes, read_text_table, spread_narrow_scan, table_path
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet", with_position: bool = False) -> DataFrame:
-    """One raw extract, all text, NA tokens already null."""
+    """One raw extract, all text, NA tokens already null, spread over the cores if its scan is narrow."""
     spec = SPECS[table]
-    return read_text_table(spark, table_path(source_dir, table, fmt), spec.columns, fmt=fmt, with_position=with_position)
+    raw = read_text_table(spark, table_path(source_dir, table, fmt), spec.columns, fmt=fmt, with_position=with_position)
+    return spread_narrow_scan(raw)
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:

@@ -70,9 +70,9 @@ LOAD_SCHEMA = T.StructType(
 
 
 def _load_one(warehouse: Warehouse, name: str, df: DataFrame, token: str) -> dict:
-    """Write one clean table; a failure is returned, not raised. Null cells are observed too."""
+    """Write one clean table; a failure is returned, not raised. Null cells are counted too."""
     try:
-        obs = warehouse.write_observed(name, df, token, {"nulls": F.sum(missing_count(df.columns))})
+        obs = warehouse.write_measured(name, df, token, {"nulls": F.sum(missing_count(df.columns))})
         return {"table_name": name, "n_rows": int(obs["n"]), "status": "ok", "error": None, "nulls": int(obs["nulls"] or 0)}
     except Exception as exc:  # a failed write must not stop the others
         return {"table_name": name, "n_rows": None, "status": "failed", "error": f"{type(exc).__name__}: {exc}"[:2000], "nulls": None}
@@ -164,9 +164,9 @@ def run_full_refresh(
     ``clean``, ``load:<table>``, ``audit``, ``preview``, ``report``), for
     progress logging.
 
-    The row and missing-cell audit costs no extra pass: raw-side counts come
-    from the extract profile, clean-side counts are observed while each table
-    is written.
+    The row and missing-cell audit needs no extra pass over the raw data:
+    raw-side counts come from the extract profile, clean-side counts are read
+    back from each written table.
     """
     run_id = run_id or new_token()
     step = after_step or (lambda _name: None)

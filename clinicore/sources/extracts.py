@@ -91,3 +91,28 @@ def input_bytes(df: DataFrame, max_files: int = 256) -> int | None:
         path = jvm.org.apache.hadoop.fs.Path(f)
         total += path.getFileSystem(conf).getFileStatus(path).getLen()
     return total
+
+
+# A scan of at least this many bytes that yields fewer partitions than the
+# cluster has cores is spread before parsing.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def spread_narrow_scan(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread a scan with fewer partitions than cores over all cores.
+
+    Unsplittable inputs (one large row group, a compressed text file) are read
+    by a single task; the strict parsing that follows is CPU-bound, so the rows
+    are redistributed round-robin first. Inputs that already yield enough
+    partitions, as large tables do, are returned unchanged and cost no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if cores <= 1:
+        return df
+    parts = df.rdd.getNumPartitions()
+    if parts >= cores:
+        return df
+    size = input_bytes(df)
+    if size is None or size < min_bytes:
+        return df
+    return df.repartition(cores)

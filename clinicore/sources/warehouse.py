@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
@@ -92,17 +92,18 @@ class Warehouse:
     def write(self, name: str, df: DataFrame, token: str | None = None) -> int:
         """Replace table ``name`` by ``df``; returns the rows written.
 
-        The row count is observed during the write job itself, so the data is
-        scanned once. With a token that is already current nothing is written and
-        the stored row count is returned.
+        The row count comes from the written files. With a token that is already
+        current nothing is written and the stored row count is returned.
         """
-        return int(self.write_observed(name, df, token)["n"])
+        return int(self.write_measured(name, df, token)["n"])
 
-    def write_observed(self, name: str, df: DataFrame, token: str | None = None, metrics: dict[str, Column] | None = None) -> dict:
+    def write_measured(self, name: str, df: DataFrame, token: str | None = None, metrics: dict[str, Column] | None = None) -> dict:
         """Like :meth:`write`, also returning aggregate ``metrics`` observed while writing.
 
-        ``n`` (rows written) is always included. When the token is already
-        current the metrics are computed from the stored table instead.
+        ``n`` (rows written) is always included. The metrics are read back from
+        the written snapshot before it becomes current: a columnar scan of the
+        stored files, not a second evaluation of ``df``. When the token is
+        already current they come from the stored table.
         """
         token = token or new_token()
         exprs = [F.count(F.lit(1)).alias("n")] + [e.alias(k) for k, e in (metrics or {}).items()]
@@ -111,9 +112,9 @@ class Warehouse:
         # Every attempt writes its own folder, so a retry never touches the
         # leftovers of an interrupted attempt.
         snapshot = f"{token}.{new_token()[:12]}"
-        obs = Observation(f"rows_{name}_{snapshot}")
-        df.observe(obs, *exprs).write.mode("errorifexists").parquet(self.snapshot_dir(name, snapshot))
-        observed = dict(obs.get)
+        path = self.snapshot_dir(name, snapshot)
+        df.write.mode("errorifexists").parquet(path)
+        observed = self.spark.read.parquet(path).agg(*exprs).first().asDict()
         self._write_text_atomic(f"{self.table_dir(name)}/{POINTER}", snapshot)
         return observed
 
