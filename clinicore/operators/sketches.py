@@ -46,7 +46,9 @@ def heavy_hitters(df: DataFrame, key: str, k: int = 20, summary_size: int = 5_00
         for batch in batches:
             counts.update(batch[key].dropna().value_counts().to_dict())
         top = counts.most_common(summary_size)
-        yield pd.DataFrame({key: [t[0] for t in top], "n": [int(t[1]) for t in top]})
+        yield pd.DataFrame(
+            {key: pd.Series([t[0] for t in top], dtype="object"), "n": pd.Series([int(t[1]) for t in top], dtype="int64")}
+        )
 
     partial = df.select(key).mapInPandas(summarize, schema)
     merged = partial.groupBy(key).agg(F.sum("n").cast("long").alias("n"))
