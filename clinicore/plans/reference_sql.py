@@ -407,7 +407,7 @@ DAYS_TO_BILL_SQL = _with("bills", "treatments") + (
 PATIENT_AGE_BANDS_SQL = _with("patients") + (
     "SELECT CAST(10 * floor(age / 10) AS INT) AS band, gender, count(*) AS n_patients FROM ("
     "  SELECT patient_id, arg_min(gender, (date_of_birth, gender)) AS gender, "
-    "  arg_min(CASE WHEN round(date_diff('day', date_of_birth, DATE '2026-01-01') / 365.25, 1) BETWEEN 0 AND 120 "
+    "  arg_min_null(CASE WHEN round(date_diff('day', date_of_birth, DATE '2026-01-01') / 365.25, 1) BETWEEN 0 AND 120 "
     "  THEN round(date_diff('day', date_of_birth, DATE '2026-01-01') / 365.25, 1) END, (date_of_birth, gender)) AS age "
     "  FROM clean_patients WHERE patient_id IS NOT NULL GROUP BY 1"
     ") WHERE age IS NOT NULL GROUP BY 1, 2"

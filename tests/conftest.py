@@ -43,11 +43,28 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
+def duck_over(folder: str):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf_dir):
+    con = duck_over(sf_dir)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    con = duck_over(odd_dir)
     yield con
     con.close()
 

@@ -65,3 +65,9 @@ def test_job_matches_reference_sql(name, spark, sf_dir, duck):
     rel = duck.sql(REFERENCE_SQL[name])
     assert [c.lower() for c in rel.columns] == [c.lower() for c in result.columns]
     assert_same_rows(result, rel.fetchall())
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_matches_reference_sql_on_odd_rows(name, spark, odd_dir, duck_odd):
+    result = JOB_OF[name](spark, odd_dir)
+    assert_same_rows(result, duck_odd.sql(REFERENCE_SQL[name]).fetchall())
