@@ -256,11 +256,11 @@ def bill_amount_outliers(bills: DataFrame, treatments: DataFrame) -> DataFrame:
     t = treatments.where(F.col("treatment_id").isNotNull()).select("treatment_id", "treatment_type")
     joined = bills.select("bill_id", "treatment_id", "amount").join(t, "treatment_id")
     q = grouped_percentiles(joined, ["treatment_type"], "amount", {"q1": 0.25, "q3": 0.75})
-    # one row per treatment type: a bounded side
+    # One row per treatment type; adaptive execution broadcasts it once its size is measured.
     fences = q.select(F.col("treatment_type").alias("_type"), "q1", "q3")
     iqr = F.col("q3") - F.col("q1")
     return (
-        joined.join(F.broadcast(fences), joined["treatment_type"].eqNullSafe(fences["_type"]))
+        joined.join(fences, joined["treatment_type"].eqNullSafe(fences["_type"]))
         .where((F.col("amount") < F.col("q1") - 1.5 * iqr) | (F.col("amount") > F.col("q3") + 1.5 * iqr))
         .select("bill_id", "treatment_type", "amount", "q1", "q3")
     )
