@@ -25,7 +25,7 @@ from clinicore.functions.parsing import (
 from clinicore.functions.text import full_name, normalize_upper, recode
 from clinicore.operators.relational import count_matrix_long, first_per_key, keep_top_groups, observed_values, top_k
 from clinicore.operators.stats import exact_median, percentiles_from_counts
-from clinicore.operators.lineage import checkpoint_small
+from clinicore.operators.lineage import checkpoint, checkpoint_small
 from clinicore.plans.clean import SMALL_INPUT_BYTES
 from clinicore.sources.extracts import input_bytes
 
@@ -201,8 +201,12 @@ def billing_distribution(bills: DataFrame, bins: int = 40, small_input: bool | N
 
 
 def age_vs_billing(view: DataFrame, k: int = 6) -> DataFrame:
-    """(specialization, age, amount) points of the ``k`` specializations with the largest sums."""
-    points = view.na.drop(subset=["age", "amount", "specialization"]).select("specialization", "age", "amount")
+    """(specialization, age, amount) points of the ``k`` specializations with the largest sums.
+
+    The points are read twice (to rank specializations, then to keep their rows),
+    so the narrow point set is checkpointed once instead of recomputing the view.
+    """
+    points = checkpoint(view.na.drop(subset=["age", "amount", "specialization"]).select("specialization", "age", "amount"))
     return keep_top_groups(points, "specialization", "amount", k)
 
 
