@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from clinicore.operators.graph import connected_components, star_edges
-from clinicore.operators.sequence import late_rows, running_max_before
+from clinicore.operators.sequence import running_max_before
 from clinicore.plans import jobs
 from clinicore.plans.clean import clean_table, read_raw
 from clinicore.plans.dimension import merge_by_key, duplicate_clusters
 from clinicore.plans.specs import SPECS
-from tests.conftest import assert_same_rows, data_root
+from tests.conftest import assert_same_rows
 
 
 def test_upsert_in_two_halves_equals_one_pass(spark, small_dir):
