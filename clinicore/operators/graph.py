@@ -5,11 +5,12 @@ emitting every pair of ids that share a value, each value links its ids to the
 smallest id holding it (a star), which needs one grouped ``min`` and gives the
 same components with at most one edge per (value, id).
 
-Components are found by minimum-label propagation: every vertex starts with its
-own id as label; each round, labels flow both ways along edges and each vertex
-keeps the smallest label seen. When no label changes, each component carries
-its smallest id. Lineage is cut with reliable checkpoints in the session's
-checkpoint folder, so a lost executor recomputes one round, not all of them.
+Components are found by alternating two steps until nothing changes. The large-star
+step links every larger neighbour of a vertex to the smallest vertex around it, the
+small-star step does the same for the smaller neighbours. Paths shrink at every step,
+so the rounds grow with the logarithm of the longest chain, and no vertex ever needs
+its neighbours in one task: both steps are a grouped ``min`` and a join. Lineage is cut
+with reliable checkpoints in the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 
 from clinicore.operators.lineage import checkpoint
 
-MAX_ROUNDS = 100
-
 
 def star_edges(memberships: DataFrame, group_col: str, member_col: str) -> DataFrame:
     """Edges (src, dst) linking each member of a group to the group's smallest member.
@@ -41,21 +40,36 @@ def star_edges(memberships: DataFrame, group_col: str, member_col: str) -> DataF
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
+    """Link each vertex's larger neighbours to the smallest of the vertex and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("root"))
+    return both.where("dst > src").join(smallest, "src").select(F.col("dst").alias("src"), F.col("root").alias("dst"))
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """Link each vertex and its smaller neighbours to the smallest of them; edges point to smaller ids."""
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("root"))
+    moved = edges.join(smallest, "src").where("dst > root").select(F.col("dst").alias("src"), F.col("root").alias("dst"))
+    return moved.unionByName(smallest.select("src", F.col("root").alias("dst"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component) for every vertex that appears in ``edges`` (src, dst).
 
     The component id is the smallest vertex id of the component.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = checkpoint(both.distinct())
-    labels = checkpoint(
-        both.groupBy(F.col("src").alias("v")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
+    own = edges.where("src = dst").select(F.col("src").alias("vertex"))
+    links = edges.where("src <> dst")
+    stars = checkpoint(links.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    state = None
+    while True:
+        mark = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if mark == state:
+            break
+        state = mark
+        stars = checkpoint(small_star(large_star(stars)))
+    roots = stars.select(F.col("dst").alias("vertex")).unionByName(own).distinct().join(stars, F.col("vertex") == F.col("src"), "left_anti")
+    return stars.select(F.col("src").alias("vertex"), F.col("dst").alias("component")).unionByName(
+        roots.select("vertex", F.col("vertex").alias("component"))
     )
-    for _ in range(max_rounds):
-        proposals = both.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
-        merged = checkpoint(labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label")))
-        changed = merged.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") < F.col("_old"))
-        if changed.limit(1).count() == 0:
-            return merged.withColumnRenamed("v", "vertex").withColumnRenamed("label", "component")
-        labels = merged
-    raise RuntimeError("connected components did not converge")
