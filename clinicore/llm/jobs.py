@@ -8,6 +8,9 @@ from clinicore.llm.decontamination import benchmark_overlap
 from clinicore.llm.exact_dedup import exact_duplicates
 from clinicore.llm.language import fit_profiles, predict_language, training_rows
 from clinicore.llm.mixing import mix_decisions
+from clinicore.llm.near_duplicates import near_duplicates
+from clinicore.llm.token_counts import context_limits, default_rank_path, length_histogram
+from clinicore.llm.toxicity import fit_lexicon, score_toxicity
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -29,3 +32,16 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_language(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read(spark, source_dir, "documents")
     return predict_language(docs, fit_profiles(training_rows(docs)))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    docs = read(spark, source_dir, "documents")
+    return score_toxicity(docs, fit_lexicon(docs, read(spark, source_dir, "labels")))
+
+
+def token_length_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return context_limits(length_histogram(read(spark, source_dir, "documents"), default_rank_path()))
+
+
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return near_duplicates(read(spark, source_dir, "documents"))
