@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from clinicore.session import work_root
+
 
 def ensure_checkpoint_dir(df: DataFrame) -> None:
     """Point the context at ``spark.checkpoint.dir`` when no checkpoint folder is set yet."""
@@ -28,3 +32,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def checkpoint_small(df: DataFrame) -> DataFrame:
     """Checkpoint an aggregate that several later steps read (a histogram, a count table)."""
     return checkpoint(df)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Cut lineage like ``checkpoint``, through a compressed table in the shared folder.
+
+    Much smaller than a checkpoint for tables with many rows; the files stay until the
+    folder's owner clears it.
+    """
+    path = f"{work_root(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
