@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinicore.llm.class_model import language_model_scores
 from clinicore.llm.decontamination import benchmark_overlap
 from clinicore.llm.exact_dedup import exact_duplicates
 from clinicore.llm.language import fit_profiles, predict_language, training_rows
@@ -45,3 +46,7 @@ def token_length_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicates(read(spark, source_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    return language_model_scores(read(spark, source_dir, "documents"))

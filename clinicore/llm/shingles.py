@@ -24,9 +24,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: bytes | None) -> np.ndarray:
-    """One 64-bit hash per word; words are runs of letters, digits and non-ASCII characters, ASCII case ignored."""
-    codes = np.frombuffer((text or b"").translate(FOLD), np.uint8)
+def word_hashes(text: bytes | None, fold: bytes = FOLD) -> np.ndarray:
+    """One 64-bit hash per word; ``fold`` maps the bytes of a text, those between words to spaces.
+
+    By default words are runs of letters, digits and non-ASCII characters, ASCII case ignored.
+    """
+    codes = np.frombuffer((text or b"").translate(fold), np.uint8)
     inside = codes != 32
     turns = np.flatnonzero(np.diff(inside.view(np.int8), prepend=np.int8(0), append=np.int8(0)))
     lengths = turns[1::2] - turns[::2]
