@@ -43,16 +43,17 @@ def without_white_space(text: Column) -> Column:
     return text
 
 
-def index_records(docs: DataFrame) -> DataFrame:
-    """(doc_id, slot, text_sha256, rank): one record per row; the largest rank of a group stays.
+def index_records(docs: DataFrame, *keep: str) -> DataFrame:
+    """(doc_id, slot, text_sha256, rank) and the columns to keep: one record per row; the largest rank of a group stays.
 
     The rank packs the length in code points and the id into one decimal, which the
     hash aggregate can keep in place.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.length(text).alias("n"), without_white_space(text).alias("t"))
+    plain = docs.select(*keep, F.col("doc_id").cast("long").alias("doc_id"), F.length(text).alias("n"), without_white_space(text).alias("t"))
     id_part = F.coalesce(F.lit(LARGEST_ID) - F.col("doc_id").cast("decimal(19,0)") + F.lit(Decimal(1)), F.lit(Decimal(0)))
     return plain.select(
+        *keep,
         "doc_id",
         F.xxhash64("t").alias("slot"),
         F.sha2("t", 256).alias("text_sha256"),
@@ -94,6 +95,20 @@ def write_index(entries: DataFrame, bucket_entries: int, max_depth: int) -> Data
     return entries.sparkSession.read.parquet(path)
 
 
+def text_index(records: DataFrame, bucket_entries: int, max_depth: int) -> DataFrame:
+    """The stored index over the records: one entry per distinct text, with the rank that stays."""
+    entries = records.groupBy("slot", "text_sha256").agg(F.count(F.lit(1)).alias("group_size"), F.max("rank").alias("top"))
+    return write_index(checkpoint(entries), bucket_entries, max_depth)
+
+
+def distinct_documents(docs: DataFrame, bucket_entries: int = 1_000_000, max_depth: int = 12) -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns: exactly one of each group, repeated rows included."""
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text")
+    index = text_index(checkpoint(index_records(docs)), bucket_entries, max_depth)
+    found = index_records(whole, "row").join(index, ["slot", "text_sha256"]).where("rank = top")
+    return found.dropDuplicates(["slot", "text_sha256"]).select("row.*")
+
+
 def exact_duplicates(docs: DataFrame, bucket_entries: int = 1_000_000, max_depth: int = 12) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -101,11 +116,7 @@ def exact_duplicates(docs: DataFrame, bucket_entries: int = 1_000_000, max_depth
 
     """
     records = checkpoint(index_records(docs))
-    entries = checkpoint(
-        records.groupBy("slot", "text_sha256").agg(F.count(F.lit(1)).alias("group_size"), F.max("rank").alias("top"))
-    )
-    index = write_index(entries, bucket_entries, max_depth)
-    found = records.join(index, ["slot", "text_sha256"])
+    found = records.join(text_index(records, bucket_entries, max_depth), ["slot", "text_sha256"])
     id_part = F.col("top") % F.lit(ID_SPAN)
     keep_id = F.when(id_part > 0, (F.lit(LARGEST_ID) + F.lit(Decimal(1)) - id_part).cast("long"))
     return found.select(

@@ -10,6 +10,7 @@ from clinicore.llm.exact_dedup import exact_duplicates
 from clinicore.llm.language import fit_profiles, predict_language, training_rows
 from clinicore.llm.mixing import mix_decisions
 from clinicore.llm.near_duplicates import near_duplicates
+from clinicore.llm.repeated_passages import repeated_passages
 from clinicore.llm.token_counts import context_limits, default_rank_path, length_histogram
 from clinicore.llm.toxicity import fit_lexicon, score_toxicity
 
@@ -50,3 +51,7 @@ def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     return language_model_scores(read(spark, source_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repeated_passages(read(spark, source_dir, "documents"))

@@ -123,15 +123,22 @@ class Classifier:
         return self.langs[best], float(1 - distance[best] / (self.size * len(top)))
 
 
-def predict_language(docs: DataFrame, profiles: dict[str, list[int]], size: int = 300, parts: int = 3, held_out: int = 1) -> DataFrame:
-    """One row per document: doc_id, held_out, lang_pred, score (1: the same ranks as the profile)."""
+def language_of(profiles: dict[str, list[int]], size: int = 300):
+    """A function from a text column to its struct of lang_pred and score."""
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         classify = Classifier(profiles, size)
-        for batch in batches:
-            found = [classify(text) for text in batch["text"].to_pylist()]
-            columns = [batch["doc_id"], batch["held_out"], pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "lang_pred", "score"])
+        for batch in texts:
+            found = [classify(text) for text in batch.to_pylist()]
+            columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+            yield pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+
+    return predict
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), in_part(parts, held_out).alias("held_out"), "text")
-    return rows.mapInArrow(predict, "doc_id long, held_out boolean, lang_pred string, score double")
+
+def predict_language(docs: DataFrame, profiles: dict[str, list[int]], size: int = 300, parts: int = 3, held_out: int = 1) -> DataFrame:
+    """One row per document: doc_id, held_out, lang_pred, score (1: the same ranks as the profile)."""
+    found = language_of(profiles, size)(F.col("text")).alias("found")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), in_part(parts, held_out).alias("held_out"), found)
+    return rows.select("doc_id", "held_out", "found.lang_pred", "found.score")
