@@ -6,15 +6,14 @@ text stays, then the one with the smallest ``doc_id``.
 
 The index works like an extendible hash table whose buckets are key ranges:
 
-1. every row becomes a narrow index record (64-bit hash key, SHA-256 digest,
-   length); whole texts never cross the network;
-2. records are pre-aggregated to one entry per distinct text, so a text shared by
-   a third of all rows is one entry;
+1. every row becomes a narrow index record: 64-bit hash key, SHA-256 digest, length;
+2. texts with the same hash key form a chain, in which their bytes are compared. This
+   leaves one entry per distinct text, so a text shared by a third of all rows is one
+   entry; texts whose key occurs once never cross the network when the rest is small;
 3. the directory starts with one bucket and doubles: a bucket holding more entries
    than ``bucket_entries`` splits on the next hash bit, down to ``max_depth`` bits;
 4. owner tasks write their buckets, in key order, as files in the shared folder;
-5. rows look their entry up. Entries with the same hash key form a chain, in which
-   the bytes of the digests decide.
+5. rows look their entry up by hash key and digest.
 
 Everything is built from Spark's own functions. Null texts count as empty, null
 ids sort last, repeated rows count as often as they occur, an empty table gives an
@@ -29,7 +28,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicore.operators.lineage import checkpoint
+from clinicore.operators.lineage import checkpoint, store
 from clinicore.session import work_root
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -43,20 +42,20 @@ def without_white_space(text: Column) -> Column:
     return text
 
 
-def index_records(docs: DataFrame, *keep: str) -> DataFrame:
+def index_records(docs: DataFrame, *keep: str, keep_text: bool = False) -> DataFrame:
     """(doc_id, slot, text_sha256, rank) and the columns to keep: one record per row; the largest rank of a group stays.
 
     The rank packs the length in code points and the id into one decimal, which the
     hash aggregate can keep in place.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    plain = docs.select(*keep, F.col("doc_id").cast("long").alias("doc_id"), F.length(text).alias("n"), without_white_space(text).alias("t"))
+    plain = docs.select(*keep, F.col("doc_id").cast("long").alias("doc_id"), F.length(text).alias("n"), without_white_space(text).alias("plain"))
     id_part = F.coalesce(F.lit(LARGEST_ID) - F.col("doc_id").cast("decimal(19,0)") + F.lit(Decimal(1)), F.lit(Decimal(0)))
     return plain.select(
         *keep,
         "doc_id",
-        F.xxhash64("t").alias("slot"),
-        F.sha2("t", 256).alias("text_sha256"),
+        F.xxhash64("plain").alias("slot"),
+        F.col("plain") if keep_text else F.sha2("plain", 256).alias("text_sha256"),
         (F.col("n").cast("decimal(10,0)") * F.lit(ID_SPAN) + id_part).cast("decimal(38,0)").alias("rank"),
     )
 
@@ -95,16 +94,24 @@ def write_index(entries: DataFrame, bucket_entries: int, max_depth: int) -> Data
     return entries.sparkSession.read.parquet(path)
 
 
-def text_index(records: DataFrame, bucket_entries: int, max_depth: int) -> DataFrame:
-    """The stored index over the records: one entry per distinct text, with the rank that stays."""
-    entries = records.groupBy("slot", "text_sha256").agg(F.count(F.lit(1)).alias("group_size"), F.max("rank").alias("top"))
+def text_index(docs: DataFrame, records: DataFrame, bucket_entries: int, max_depth: int) -> DataFrame:
+    """The stored index over the records: one entry per distinct text, with the rank that stays.
+
+    Only texts whose hash key occurs again are compared, by grouping their bytes.
+    """
+    chained = store(records.groupBy("slot").count().where("count > 1").select("slot"))
+    texts = index_records(docs.select("doc_id", "text"), keep_text=True).join(chained, "slot", "left_semi")
+    compared = texts.groupBy("slot", "plain").agg(F.count(F.lit(1)).alias("group_size"), F.max("rank").alias("top"))
+    entries = compared.select("slot", F.sha2("plain", 256).alias("text_sha256"), "group_size", "top").unionByName(
+        records.join(chained, "slot", "left_anti").select("slot", "text_sha256", F.lit(1).cast("long").alias("group_size"), F.col("rank").alias("top"))
+    )
     return write_index(checkpoint(entries), bucket_entries, max_depth)
 
 
 def distinct_documents(docs: DataFrame, bucket_entries: int = 1_000_000, max_depth: int = 12) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns: exactly one of each group, repeated rows included."""
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text")
-    index = text_index(checkpoint(index_records(docs)), bucket_entries, max_depth)
+    index = text_index(docs, checkpoint(index_records(docs)), bucket_entries, max_depth)
     found = index_records(whole, "row").join(index, ["slot", "text_sha256"]).where("rank = top")
     return found.dropDuplicates(["slot", "text_sha256"]).select("row.*")
 
@@ -116,7 +123,7 @@ def exact_duplicates(docs: DataFrame, bucket_entries: int = 1_000_000, max_depth
 
     """
     records = checkpoint(index_records(docs))
-    found = records.join(text_index(records, bucket_entries, max_depth), ["slot", "text_sha256"])
+    found = records.join(text_index(docs, records, bucket_entries, max_depth), ["slot", "text_sha256"])
     id_part = F.col("top") % F.lit(ID_SPAN)
     keep_id = F.when(id_part > 0, (F.lit(LARGEST_ID) + F.lit(Decimal(1)) - id_part).cast("long"))
     return found.select(

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicore.operators.lineage import checkpoint
+from clinicore.operators.lineage import checkpoint, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 HASH_STEPS = float(2**53)
@@ -69,12 +69,13 @@ def mix_plan(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, max_repeats)
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_repeats)))).otherwise(0.0)
-    targets = checkpoint(targets.withColumn("rate", rate))
+    # Stored tables have a known size, so that Spark joins them without moving the documents.
+    targets = store(targets.withColumn("rate", rate))
     drawn = with_plan(sized, targets.select("source", "rate"))
     tried = drawn.groupBy("source").agg(*[F.sum(F.col("size") * copies(F.col("rate"), s)).alias(f"s{s}") for s in range(seeds)])
     joined = targets.join(tried.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
     misses = F.array(*[F.struct(F.abs(F.col(f"s{s}") - F.col("target")).alias("miss"), F.lit(s).alias("seed")) for s in range(seeds)])
-    return checkpoint(joined.select("source", "source_size", "target", "rate", F.array_min(misses)["seed"].alias("seed")))
+    return store(joined.select("source", "source_size", "target", "rate", F.array_min(misses)["seed"].alias("seed")))
 
 
 def with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:

@@ -301,7 +301,9 @@ def repeated_passages(docs: DataFrame, length: int = 400, window: int = 256) ->
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", text).alias("row"), text.cast("binary").alias("text"))
     found = store(unit_rows(rows.select("row", "text"), length, window))
     contexts = found.groupBy("context").agg(F.count(F.lit(1)).alias("n"), (F.min("content") == F.max("content")).alias("uniform"))
-    shared = store(found.join(contexts.where("n > 1").drop("n"), "context"))
+    # Stored first, so that Spark sees a plain join and can split a context that many texts share.
+    contexts = store(contexts.where("n > 1").drop("n"))
+    shared = store(found.join(contexts, "context"))
     uniform = F.col("uniform")
     lists = shared.groupBy("row").agg(
         F.collect_set(F.when(uniform, F.col("context"))).alias("whole"), F.collect_set(F.when(~uniform, F.col("context"))).alias("open")
