@@ -19,6 +19,7 @@ from clinicore.llm.exact_dedup import distinct_documents
 from clinicore.llm.language import UNDETERMINED, fit_profiles, language_of, training_rows
 from clinicore.llm.mixing import mixed_documents
 from clinicore.llm.near_duplicates import near_duplicates
+from clinicore.operators.lineage import store
 from clinicore.session import work_root
 
 ROW = F.xxhash64("doc_id", "text")
@@ -32,7 +33,7 @@ def numbered(docs: DataFrame) -> DataFrame:
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose row hash is not among the ``doc_id`` of ``dropped``."""
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), ROW.alias("doc_id"))
-    return whole.join(dropped.select("doc_id"), "doc_id", "left_anti").select("row.*")
+    return whole.join(store(dropped.select("doc_id")), "doc_id", "left_anti").select("row.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
