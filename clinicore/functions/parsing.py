@@ -20,6 +20,10 @@ DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 # optional sign; digits with an optional fraction, or a point and digits; optional exponent
 NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# one or two digits, minutes and optional seconds; with AM or PM there are no seconds
+TIME_SHAPE = r"^[0-9]{1,2}:[0-9]{2}(:[0-9]{2}| [AaPp][Mm])?$"
+LARGEST_EXACT = 1e20
+
 DEFAULT_AS_OF = _dt.date(2026, 1, 1)
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -38,14 +42,15 @@ def parse_date(c: Column | str, trimmed: bool = False) -> Column:
 def parse_time(c: Column | str, trimmed: bool = False) -> Column:
     """Trimmed ``H:mm[:ss]`` (24-hour) or ``h:mm AM|PM`` text, written ``HH:mm:ss``; else null.
 
-    Spark's datetime patterns match exactly these shapes: ``H`` takes one or two
+    The shape is checked first, because Spark's patterns also take further leading
+    zeros. Of what passes, ``H`` takes one or two
     digits 0-23, ``h`` 1-12, ``mm`` and ``ss`` two digits, ``a`` AM or PM in
     any case after exactly one space; ``'25:00'``, ``'9.30'`` and ``'noon'``
     give null.
     """
     s = _col(c) if trimmed else strip_unicode(c)
     t = F.coalesce(F.try_to_timestamp(s, F.lit("H:mm[:ss]")), F.try_to_timestamp(s, F.lit("h:mm a")))
-    return F.date_format(t, "HH:mm:ss")
+    return F.when(s.rlike(TIME_SHAPE), F.date_format(t, "HH:mm:ss"))
 
 
 def parse_number(c: Column | str, trimmed: bool = False) -> Column:
@@ -101,5 +106,11 @@ def exact_money(c: Column | str) -> Column:
 
 
 def sum_money(c: Column | str) -> Column:
-    """Exact sum of a money column, returned as double."""
-    return F.sum(exact_money(c)).cast("double")
+    """Sum of a money column as double; exact over all amounts that a decimal can hold.
+
+    Larger amounts, which are valid numbers too, are added as doubles.
+    """
+    c = _col(c)
+    huge = F.sum(F.when(F.abs(c) >= LARGEST_EXACT, c))
+    exact = F.sum(F.when(F.abs(c) < LARGEST_EXACT, exact_money(c))).cast("double")
+    return F.when(huge.isNull(), exact).otherwise(huge + F.coalesce(exact, F.lit(0.0)))

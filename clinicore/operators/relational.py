@@ -16,10 +16,6 @@ from pyspark.sql import types as T
 
 from clinicore.functions.parsing import sum_money
 
-# Cross-counts collect the distinct values of their column dimension; more than
-# this many is a misuse (a label column is expected), so the job stops.
-MAX_PIVOT_VALUES = 10_000
-
 
 def group_sum_money(df: DataFrame, keys: Sequence[str], value: str, alias: str = "revenue") -> DataFrame:
     """Exact per-group sum of a money column, null keys left out."""
@@ -42,7 +38,7 @@ def keep_top_groups(df: DataFrame, key: str, value: str, k: int) -> DataFrame:
     return df.join(F.broadcast(top), key, "left_semi")
 
 
-def observed_values(df: DataFrame, column: str, limit: int = MAX_PIVOT_VALUES) -> list:
+def observed_values(df: DataFrame, column: str, limit: int) -> list:
     """Sorted distinct non-null values of a label column, bounded by ``limit``."""
     vals = [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().limit(limit + 1).collect()]
     if len(vals) > limit:
@@ -53,20 +49,14 @@ def observed_values(df: DataFrame, column: str, limit: int = MAX_PIVOT_VALUES) -
 def count_matrix_long(df: DataFrame, row: str, col: str, count_name: str = "n") -> DataFrame:
     """Counts for every pair of an occurring ``row`` value and an occurring ``col`` value.
 
-    Missing pairs get 0. Built as a pivot over the observed column values (a
-    bounded list) followed by an unpivot back to long form, so no pair grid is
-    ever joined.
+    Missing pairs get 0: every row label is paired with the list of column labels, which is
+    one row.
     """
-    values = observed_values(df, col)
-    if not values:
-        return df.sparkSession.createDataFrame([], f"{row} {df.schema[row].dataType.simpleString()}, {col} {df.schema[col].dataType.simpleString()}, {count_name} bigint")
-    names = [f"v{i}" for i in range(len(values))]
-    wide = df.groupBy(row).pivot(col, values).count()
-    wide = wide.toDF(row, *names).na.fill(0, subset=names)
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(v).alias(col), F.col(n).cast("long").alias(count_name)) for v, n in zip(values, names)])
-    )
-    return wide.select(row, stacked.alias("_cell")).select(row, f"_cell.{col}", f"_cell.{count_name}")
+    labelled = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+    counts = labelled.groupBy(row, col).agg(F.count(F.lit(1)).alias(count_name))
+    labels = df.agg(F.collect_set(col).alias("_labels"))
+    grid = df.where(F.col(row).isNotNull()).select(row).distinct().crossJoin(labels).select(row, F.explode("_labels").alias(col))
+    return grid.join(counts, [row, col], "left").na.fill(0, [count_name])
 
 
 def reindex_categories(

@@ -1,24 +1,18 @@
-"""Approximate aggregates for the largest tables: one pass, bounded memory per task.
+"""Approximate aggregates for the largest tables: bounded memory per task.
 
 - distinct counts: HyperLogLog++ (``approx_count_distinct``);
 - quantiles: Greenwald-Khanna summaries (``percentile_approx``), rank error at
   most ``n / accuracy``;
-- heavy hitters: each partition keeps only its ``k`` most frequent keys with
-  their local counts, and the partial summaries are summed per key. A key's
-  estimate falls short of its true count by at most the local count it had
-  where it was cut, which is at most ``rows_in_partition / k``; summed over
-  partitions, at most ``N / k``. Only ``partitions * k`` rows are shuffled.
+- heavy hitters: counts per key with partial aggregation, of which each task keeps its
+  ``k`` largest; the counts are exact.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct_by(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
@@ -32,24 +26,7 @@ def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], accuracy
     return list(row["q"]) if row["q"] is not None else [None] * len(probs)
 
 
-def heavy_hitters(df: DataFrame, key: str, k: int = 20, summary_size: int = 5_000) -> DataFrame:
-    """The ``k`` most frequent non-null keys with estimated counts (see module notes).
-
-    ``summary_size`` bounds both the per-partition summary and the error
-    (at most ``N / summary_size`` under the true count).
-    """
-    key_type = df.schema[key].dataType
-    schema = T.StructType([T.StructField(key, key_type, True), T.StructField("n", T.LongType(), False)])
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        for batch in batches:
-            counts.update(batch[key].dropna().value_counts().to_dict())
-        top = counts.most_common(summary_size)
-        yield pd.DataFrame(
-            {key: pd.Series([t[0] for t in top], dtype="object"), "n": pd.Series([int(t[1]) for t in top], dtype="int64")}
-        )
-
-    partial = df.select(key).mapInPandas(summarize, schema)
-    merged = partial.groupBy(key).agg(F.sum("n").cast("long").alias("n"))
-    return merged.orderBy(F.col("n").desc(), F.col(key).asc()).limit(k)
+def heavy_hitters(df: DataFrame, key: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent non-null keys with their counts; ties go to the smaller key."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return counts.orderBy(F.col("n").desc(), F.col(key).asc()).limit(k)

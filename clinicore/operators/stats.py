@@ -1,180 +1,93 @@
-"""Exact statistics that stay distributed: order statistics, medians, modes and
-grouped percentiles.
-
-Spark's exact ``median``/``percentile`` aggregate keeps every distinct value of
-a group in one task's memory. That suits small columns, not a phone-number
-column with billions of rows. :func:`exact_order_statistics` therefore brackets
-the wanted ranks with ``percentile_approx``, checks the bracket with exact
-counts and shrinks it until the candidates fit a fixed bound, and only then
-resolves ranks exactly from the bounded candidate set. Each round is one
-column-pruned scan; the number of rounds grows with log(rows).
+"""Exact statistics that stay distributed: order statistics, medians and grouped percentiles.
+
+Spark's exact ``median``/``percentile`` aggregate keeps every distinct value of a
+group in one task's memory. That suits small columns, not a phone-number column with
+billions of rows. Here the values are counted once per distinct value, and each wanted
+rank is narrowed down by histograms over a shrinking range of values: the bin that holds
+the rank gives the next range, until its smallest and largest value are the same. Every
+input size takes this path, and no task or driver ever holds more than ``bins`` rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Candidate values resolved exactly in one task once the bracket holds at most
-# this many rows (or distinct values when many ties remain).
-MAX_CANDIDATES = 200_000
-APPROX_ACCURACY = 20_000
-
-
-def _resolve_from_counts(cand: DataFrame, ranks: Sequence[int], offset: int) -> list[float]:
-    """Exact values at ``ranks`` from a bounded candidate set, via distinct-value counts."""
-    rows = cand.groupBy("v").count().orderBy("v").collect()
-    out: list[float] = []
-    for r in ranks:
-        target = r - offset
-        seen = 0
-        for row in rows:
-            seen += row["count"]
-            if target < seen:
-                out.append(row["v"])
-                break
-        else:
-            raise RuntimeError("rank outside the candidate set")
-    return out
-
-
-def exact_order_statistics(
-    df: DataFrame,
-    col: str | Column,
-    ranks: Sequence[int],
-    max_candidates: int = MAX_CANDIDATES,
-    accuracy: int = APPROX_ACCURACY,
-    n: int | None = None,
-) -> list[float]:
-    """Values at the given 0-based ranks of the non-null values of ``col``, ascending.
-
-    Repeats count. Ranks that lie close together (such as the two middle ranks
-    of a median) are bracketed together; distant ranks are resolved one group
-    at a time. Work per round is one scan; memory in any task is bounded by
-    ``max_candidates``.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    base = df.select(c.alias("v")).where(F.col("v").isNotNull())
-    if n is None:
-        n = base.count()
-    wanted = sorted(set(ranks))
-    if not wanted:
-        return []
-    if wanted[0] < 0 or wanted[-1] >= n:
+from clinicore.operators.lineage import checkpoint
+
+BINS = 4096
+
+
+def value_counts(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    """(name, v, n): how often each non-null value of each named numeric column occurs."""
+    cells = F.explode(F.array(*[F.struct(F.lit(k).alias("name"), c.cast("double").alias("v")) for k, c in cols.items()]))
+    pairs = df.select(cells.alias("cell")).select("cell.name", "cell.v").where("v is not null")
+    return checkpoint(pairs.groupBy("name", "v").agg(F.count(F.lit(1)).alias("n")))
+
+
+def values_at_ranks(counts: DataFrame, ranks: dict[str, Sequence[int]], ends: dict[str, tuple[float, float]], bins: int = BINS) -> dict[tuple[str, int], float]:
+    """The value at each 0-based rank of each column; ``ends`` holds its smallest and largest value."""
+    found: dict[tuple[str, int], float] = {}
+    wanted = {(name, r): (*ends[name], 0) for name, rs in ranks.items() for r in rs}
+    while wanted:
+        found |= {k: lo for k, (lo, hi, _) in wanted.items() if lo == hi}
+        wanted = {k: w for k, w in wanted.items() if k not in found}
+        ranges = sorted({(name, *w) for (name, _), w in wanted.items()})
+        if not ranges:
+            break
+        parts = []
+        for i, (name, lo, hi, _) in enumerate(ranges):
+            # Halves keep the width finite; the smallest value always falls in the first bin, the largest in the last.
+            half = (hi / 2 - lo / 2) / bins
+            place = F.floor(F.try_divide(F.col("v") / 2 - F.lit(lo / 2), F.lit(half)))
+            place = F.when(F.col("v") == lo, 0).when(F.col("v") == hi, bins - 1).otherwise(F.greatest(F.lit(0), F.least(F.coalesce(place, F.lit(0)), F.lit(bins - 1))))
+            inside = counts.where((F.col("name") == name) & F.col("v").between(lo, hi)).select(F.lit(i).alias("i"), place.cast("int").alias("bin"), "v", "n")
+            parts.append(inside.groupBy("i", "bin").agg(F.sum("n").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")))
+        rows = sorted(reduce(DataFrame.unionByName, parts).collect(), key=lambda r: (r["i"], r["bin"]))
+        for (name, rank), window in list(wanted.items()):
+            i, below = ranges.index((name, *window)), window[2]
+            for r in rows:
+                if r["i"] == i:
+                    if rank < below + r["n"]:
+                        wanted[name, rank] = (r["lo"], r["hi"], below)
+                        break
+                    below += r["n"]
+    return found
+
+
+def column_ranges(counts: DataFrame) -> dict[str, tuple[int, float, float]]:
+    """Values, smallest and largest value per column name."""
+    rows = counts.groupBy("name").agg(F.sum("n").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+    return {r["name"]: (r["n"], r["lo"], r["hi"]) for r in rows}
+
+
+def exact_order_statistics(df: DataFrame, col: str | Column, ranks: Sequence[int], bins: int = BINS) -> list[float]:
+    """Values at the given 0-based ranks of the non-null values of ``col``, ascending. Repeats count."""
+    counts = value_counts(df, {"x": F.col(col) if isinstance(col, str) else col})
+    n, lo, hi = column_ranges(counts).get("x", (0, 0.0, 0.0))
+    if ranks and (min(ranks) < 0 or max(ranks) >= n):
         raise ValueError("rank out of range")
-    groups: list[list[int]] = []
-    for r in wanted:
-        if groups and r - groups[-1][0] <= max_candidates // 4:
-            groups[-1].append(r)
-        else:
-            groups.append([r])
-    found: dict[int, float] = {}
-    for g in groups:
-        found.update(zip(g, _ranks_in_bracket(base, g, n, max_candidates, accuracy)))
-    return [found[r] for r in ranks]
-
-
-_MAX_ACCURACY = 2**31 - 1
-
-
-def _ranks_in_bracket(base: DataFrame, ranks: list[int], n: int, max_candidates: int, accuracy: int) -> list[float]:
-    """Resolve a group of nearby ranks by shrinking one value bracket around them."""
-    lo = hi = None
-    offset = 0
-    n_cand = n
-    margin_factor = 4
-    for _ in range(64):
-        cand = base if lo is None else base.where(F.col("v").between(F.lit(lo), F.lit(hi)))
-        if n_cand <= max_candidates:
-            return _resolve_from_counts(cand, ranks, offset)
-        r_lo, r_hi = ranks[0] - offset, ranks[-1] - offset
-        margin = max(margin_factor * math.ceil(n_cand / accuracy), 1)
-        p_lo = max(r_lo - margin, 0) / (n_cand - 1)
-        p_hi = min(r_hi + margin, n_cand - 1) / (n_cand - 1)
-        q = cand.agg(F.percentile_approx("v", [p_lo, p_hi], accuracy).alias("q")).first()["q"]
-        q_lo, q_hi = q[0], q[1]
-        check = cand.agg(
-            F.count_if(F.col("v") < F.lit(q_lo)).alias("below"),
-            F.count_if(F.col("v") <= F.lit(q_hi)).alias("upto"),
-        ).first()
-        below, upto = check["below"], check["upto"]
-        if not (below <= r_lo and upto > r_hi):
-            margin_factor *= 8
-            continue
-        if q_lo == q_hi:
-            return [q_lo] * len(ranks)
-        new_n = upto - below
-        if new_n >= n_cand:
-            # Heavy ties keep the bracket from shrinking: resolve by distinct values,
-            # whose number is small exactly when ties are heavy.
-            narrowed = base.where(F.col("v").between(F.lit(q_lo), F.lit(q_hi)))
-            n_distinct = narrowed.select("v").distinct().limit(max_candidates + 1).count()
-            if n_distinct <= max_candidates:
-                return _resolve_from_counts(narrowed, ranks, offset + below)
-            margin_factor = max(1, margin_factor // 2)
-            accuracy = min(accuracy * 4, _MAX_ACCURACY)
-        lo, hi = q_lo, q_hi
-        offset += below
-        n_cand = new_n
-    raise RuntimeError("order statistics did not converge")
-
-
-def exact_median(df: DataFrame, col: str | Column, n: int | None = None, max_candidates: int = MAX_CANDIDATES) -> float | None:
-    """Exact median: the middle value, or the mean of the two middle values. None when empty."""
-    c = F.col(col) if isinstance(col, str) else col
-    if n is None:
-        n = df.where(c.isNotNull()).count()
-    if n == 0:
-        return None
-    if n <= max_candidates:
-        # At most max_candidates values: Spark's exact median fits one task.
-        return float(df.agg(F.median(c)).first()[0])
-    lo, hi = (n - 1) // 2, n // 2
-    a, b = exact_order_statistics(df, c, [lo, hi], max_candidates=max_candidates, n=n)
-    return (a + b) / 2.0
-
-
-def exact_medians(df: DataFrame, cols: Sequence[str], max_candidates: int = MAX_CANDIDATES) -> dict[str, float | None]:
-    """Exact medians of several columns, with one counting pass for all of them.
-
-    Columns whose non-null count fits ``max_candidates`` share one exact
-    ``median`` aggregate; larger ones go through the bracketing search.
-    """
-    if not cols:
-        return {}
-    counts = df.agg(*[F.count(c).alias(c) for c in cols]).first().asDict()
-    small = [c for c in cols if 0 < counts[c] <= max_candidates]
-    out: dict[str, float | None] = {c: None for c in cols if counts[c] == 0}
-    if small:
-        row = df.agg(*[F.median(c).alias(c) for c in small]).first().asDict()
-        out.update({c: (None if row[c] is None else float(row[c])) for c in small})
-    for c in cols:
-        if counts[c] > max_candidates:
-            out[c] = exact_median(df, c, n=counts[c], max_candidates=max_candidates)
-    return out
-
-
-def column_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
-    """Most frequent non-null value of each column; ties go to the smallest value.
-
-    One job for all columns: the columns are stacked into (column, value) pairs,
-    counted with map-side partial aggregation, and the winner per column is picked
-    by a ``min`` over (-count, value). Columns must share one type.
-    """
+    found = values_at_ranks(counts, {"x": ranks}, {"x": (lo, hi)}, bins)
+    return [found["x", r] for r in ranks]
+
+
+def exact_medians(df: DataFrame, cols: Sequence[str], bins: int = BINS) -> dict[str, float | None]:
+    """Exact median of each column: the middle value, or the mean of the two middle values. None when empty."""
     if not cols:
         return {}
-    stacked = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])).alias("cell")
-    ).select("cell.column_name", "cell.value")
-    counts = stacked.where(F.col("value").isNotNull()).groupBy("column_name", "value").count()
-    best = counts.groupBy("column_name").agg(
-        F.min(F.struct((-F.col("count")).alias("neg_count"), F.col("value").alias("value"))).alias("best")
-    )
-    found = {r["column_name"]: r["best"]["value"] for r in best.collect()}
-    return {c: found.get(c) for c in cols}
+    counts = value_counts(df, {c: F.col(c) for c in cols})
+    ranges = column_ranges(counts)
+    middle = {c: ((n - 1) // 2, n // 2) for c, (n, _, _) in ranges.items()}
+    found = values_at_ranks(counts, middle, {c: r[1:] for c, r in ranges.items()}, bins)
+    return {c: (found[c, middle[c][0]] + found[c, middle[c][1]]) / 2.0 if c in middle else None for c in cols}
+
+
+def exact_median(df: DataFrame, col: str, bins: int = BINS) -> float | None:
+    """Exact median of one column."""
+    return exact_medians(df, [col], bins)[col]
 
 
 def grouped_percentiles(

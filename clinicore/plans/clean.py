@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from clinicore.functions.parsing import parse_date, parse_number, parse_time
 from clinicore.functions.text import normalize_title, normalize_upper, strip_unicode
 from clinicore.operators.cleaning import drop_incomplete_rows, fill_values, is_sparse, missing_count
-from clinicore.operators.stats import MAX_CANDIDATES, exact_median
+from clinicore.operators.stats import exact_medians
 from clinicore.plans.concurrent import run_all
 from clinicore.plans.specs import SPECS, TableSpec
-from clinicore.sources.extracts import input_bytes, read_text_table, spread_narrow_scan, table_path
+from clinicore.sources.extracts import read_text_table, spread_narrow_scan, table_path
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet", with_position: bool = False) -> DataFrame:
@@ -91,50 +91,26 @@ class CleanTable:
         return values
 
 
-# Inputs up to this many bytes on disk get all their fill statistics from one
-# aggregate, exact medians included: their distinct values are few enough for
-# one task. Larger inputs use the bounded bracketing search for medians.
-SMALL_INPUT_BYTES = 32 << 20
-
-
-def fill_statistics_of(
-    spec: TableSpec, parsed: DataFrame, max_candidates: int = MAX_CANDIDATES, small_input: bool = False
-) -> tuple[dict, dict]:
+def fill_statistics_of(spec: TableSpec, parsed: DataFrame) -> tuple[dict, dict]:
     """Rule 3: exact medians and modes (ties to the earliest value) of the parsed kept rows.
 
-    Modes are taken over dates, whose distinct values are few at any scale, so
-    ``mode`` runs in the same aggregate as the row counts.
+    Modes are taken over dates, whose distinct values are few at any scale.
     """
-    if not spec.median_fill and not spec.mode_fill:
-        return {}, {}
-    aggs = [F.count(c).alias(f"n_{c}") for c in spec.median_fill]
-    aggs += [F.mode(c, True).alias(f"mode_{c}") for c in spec.mode_fill]
-    if small_input:
-        aggs += [F.median(c).alias(f"median_{c}") for c in spec.median_fill]
-    row = parsed.agg(*aggs).first()
-    modes = {c: row[f"mode_{c}"] for c in spec.mode_fill}
-    medians: dict[str, float | None] = {}
-    for c in spec.median_fill:
-        n = row[f"n_{c}"]
-        if n == 0:
-            medians[c] = None
-        elif small_input:
-            medians[c] = float(row[f"median_{c}"])
-        else:
-            medians[c] = exact_median(parsed, c, n=n, max_candidates=max_candidates)
-    return medians, modes
-
-
-def clean_table(spec: TableSpec, raw: DataFrame, max_candidates: int = MAX_CANDIDATES, extra_columns: tuple[str, ...] = ()) -> CleanTable:
+    modes: dict[str, object] = {}
+    if spec.mode_fill:
+        row = parsed.agg(*[F.mode(c, True).alias(c) for c in spec.mode_fill]).first()
+        modes = {c: row[c] for c in spec.mode_fill}
+    return exact_medians(parsed, spec.median_fill), modes
+
+
+def clean_table(spec: TableSpec, raw: DataFrame, extra_columns: tuple[str, ...] = ()) -> CleanTable:
     """Apply a table spec to a raw, NA-normalized extract.
 
     ``extra_columns`` (such as input positions) ride along untouched and take no
     part in the missing-cell rules.
     """
     parsed = parse_columns(spec, drop_sparse(spec, raw))
-    size = input_bytes(raw)
-    small = size is not None and size <= SMALL_INPUT_BYTES
-    medians, modes = fill_statistics_of(spec, parsed.select(*spec.columns), max_candidates, small_input=small)
+    medians, modes = fill_statistics_of(spec, parsed.select(*spec.columns))
     values: dict[str, object] = {**medians, **modes, **spec.constant_fill}
     filled = fill_values(parsed, values)
     table = drop_incomplete_rows(filled, spec.columns) if spec.drop_incomplete else filled

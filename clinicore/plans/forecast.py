@@ -2,8 +2,8 @@
 
 History: distinct appointments per (ISO week start, specialization), reached
 through the appointment's doctor. Forecast: per specialization, a least-squares
-line (``regr_slope``/``regr_intercept``) over the last ``fit_weeks`` observed
-weeks, extended ``horizon`` weeks past the last observed week and floored at 0.
+line (``regr_slope``/``regr_intercept``) over the last ``fit_weeks`` weeks, those
+without appointments counted as 0, extended ``horizon`` weeks past the last observed week and floored at 0.
 Everything is grouped aggregation; no per-series Python.
 """
 
@@ -34,7 +34,9 @@ def demand_forecast(weekly: DataFrame, horizon: int = 8, fit_weeks: int = 26) ->
             [], "specialization string, week_start date, horizon_week int, forecast_appointments double, weekly_trend double, recent_mean double"
         )
     t = (F.datediff("week_start", F.lit(last_week)) / 7).cast("int")
-    recent = weekly.withColumn("t", t).where(F.col("t") > -fit_weeks)
+    weeks = F.explode(F.sequence(F.lit(1 - fit_weeks), F.lit(0))).alias("t")
+    seen = weekly.withColumn("t", t).where(F.col("t") > -fit_weeks).select("specialization", "t", "appointments")
+    recent = weekly.select("specialization").distinct().select("specialization", weeks).join(seen, ["specialization", "t"], "left").na.fill(0, ["appointments"])
     fit = recent.groupBy("specialization").agg(
         F.regr_slope("appointments", "t").alias("slope"),
         F.regr_intercept("appointments", "t").alias("intercept"),

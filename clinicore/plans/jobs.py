@@ -20,6 +20,7 @@ from clinicore.plans import reports as rep
 from clinicore.functions.parsing import month_label
 from clinicore.operators import sketches
 from clinicore.plans import forecast, models
+from clinicore.plans import patient_flow as flow
 from clinicore.plans.clean import clean_all, clean_one, clean_table, clean_tables, drop_sparse, parse_columns, read_raw, read_raw_tables
 from clinicore.plans.dimension import duplicate_clusters, golden_records, upsert_table
 from clinicore.plans.pipeline import (
@@ -424,3 +425,31 @@ def approx_fill_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
 def appointment_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     weekly = forecast.weekly_demand(clean_one(spark, source_dir, "appointments"), clean_one(spark, source_dir, "doctors"))
     return forecast.demand_forecast(weekly)
+
+
+# -- patient flow ------------------------------------------------------------------------
+
+
+def _log(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """One of the typed logs, which need no cleaning."""
+    return spark.read.parquet(table_path(source_dir, table))
+
+
+def appointment_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flow.appointment_journeys(_log(spark, source_dir, "visit_events"))
+
+
+def no_show_by_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flow.no_show_by_lead_time(clean_one(spark, source_dir, "appointments"), appointment_journeys(spark, source_dir))
+
+
+def readmission_within_30_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flow.readmission_within(clean_one(spark, source_dir, "appointments"), clean_one(spark, source_dir, "doctors"))
+
+
+def patient_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flow.patient_lifetime_value(clean_one(spark, source_dir, "bills"), clean_one(spark, source_dir, "appointments"))
+
+
+def doctor_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flow.doctor_utilization(clean_one(spark, source_dir, "appointments"), _log(spark, source_dir, "doctor_schedules"))

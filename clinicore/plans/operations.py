@@ -42,7 +42,7 @@ def payment_collection_by_month(bills: DataFrame) -> DataFrame:
     """Per bill month: bills, amounts billed, paid, pending and failed."""
 
     def status_sum(label: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("payment_status") == label, exact_money("amount"))), F.lit(0)).cast("double")
+        return F.coalesce(sum_money(F.when(F.col("payment_status") == label, F.col("amount"))), F.lit(0.0))
 
     return (
         bills.withColumn("month", month_label("bill_date"))
@@ -50,7 +50,7 @@ def payment_collection_by_month(bills: DataFrame) -> DataFrame:
         .groupBy("month")
         .agg(
             F.count(F.lit(1)).alias("n_bills"),
-            F.coalesce(F.sum(exact_money("amount")), F.lit(0)).cast("double").alias("billed"),
+            F.coalesce(sum_money("amount"), F.lit(0.0)).alias("billed"),
             status_sum("Paid").alias("paid"),
             status_sum("Pending").alias("pending"),
             status_sum("Failed").alias("failed"),

@@ -75,7 +75,7 @@ def _load_one(warehouse: Warehouse, name: str, df: DataFrame, token: str) -> dic
         obs = warehouse.write_measured(name, df, token, {"nulls": F.sum(missing_count(df.columns))})
         return {"table_name": name, "n_rows": int(obs["n"]), "status": "ok", "error": None, "nulls": int(obs["nulls"] or 0)}
     except Exception as exc:  # a failed write must not stop the others
-        return {"table_name": name, "n_rows": None, "status": "failed", "error": f"{type(exc).__name__}: {exc}"[:2000], "nulls": None}
+        return {"table_name": name, "n_rows": None, "status": "failed", "error": f"{type(exc).__name__}: {exc}", "nulls": None}
 
 
 def load_datasets(spark: SparkSession, warehouse: Warehouse, tables: dict[str, DataFrame], token: str | None = None) -> DataFrame:

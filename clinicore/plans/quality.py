@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicore.functions.parsing import parse_date, parse_number, parse_time
-from clinicore.functions.text import is_missing, normalize_title
+from clinicore.functions.text import normalize_title
 from clinicore.operators.cleaning import is_sparse, missing_count, null_share
 from clinicore.plans.clean import CleanTable, audit_counts, parse_columns
 from clinicore.plans.specs import SPECS, TABLE_NAMES, TableSpec
@@ -167,7 +167,7 @@ def duplicate_key_report(untouched: dict[str, DataFrame]) -> DataFrame:
     for n in TABLE_NAMES:
         spec = SPECS[n]
         key = spec.key
-        versions = untouched[n].where(~is_missing(key)).groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_c"))
+        versions = untouched[n].where(F.col(key).isNotNull()).groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_c"))
         per_key = versions.groupBy(key).agg(F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
         frames.append(
             per_key.where(F.col("n_rows") >= 2).select(

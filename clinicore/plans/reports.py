@@ -26,8 +26,6 @@ from clinicore.functions.text import full_name, normalize_upper, recode
 from clinicore.operators.relational import count_matrix_long, first_per_key, keep_top_groups, observed_values, top_k
 from clinicore.operators.stats import exact_median, percentiles_from_counts
 from clinicore.operators.lineage import checkpoint, checkpoint_small
-from clinicore.plans.clean import SMALL_INPUT_BYTES
-from clinicore.sources.extracts import input_bytes
 
 REPORT_NAMES = (
     "revenue_trend",
@@ -152,22 +150,16 @@ def appointment_heatmap(appointments: DataFrame) -> DataFrame:
     )
 
 
-def billing_distribution(bills: DataFrame, bins: int = 40, small_input: bool | None = None) -> DataFrame:
+def billing_distribution(bills: DataFrame, bins: int = 40) -> DataFrame:
     """Equal-width histogram of bill amounts with the overall mean and exact median.
 
     Bin ``b`` covers ``[lo + b*w, lo + (b+1)*w)``; the last bin also holds the
     maximum. A constant column uses ``lo - 0.5`` to ``hi + 0.5``. Empty bins are
-    present. Range, count, mean and (for small inputs) the exact median come from
-    one aggregate; the bin counts from a second pass.
+    present.
     """
     spark = bills.sparkSession
     amounts = bills.select(F.col("amount").cast("double").alias("x")).where(F.col("x").isNotNull())
-    if small_input is None:
-        size = input_bytes(bills)
-        small_input = size is not None and size <= SMALL_INPUT_BYTES
     aggs = [F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n"), F.avg("x").alias("mean")]
-    if small_input:
-        aggs.append(F.median("x").alias("median"))
     s = amounts.agg(*aggs).first()
     if s["n"] == 0:
         return spark.createDataFrame([], "bin int, bin_lo double, bin_hi double, n bigint, mean double, median double")
@@ -175,7 +167,7 @@ def billing_distribution(bills: DataFrame, bins: int = 40, small_input: bool | N
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     w = (hi - lo) / bins
-    median = float(s["median"]) if small_input else exact_median(amounts, "x", n=s["n"])
+    median = exact_median(amounts, "x")
     raw_bin = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1))
     edge_lo = F.lit(lo) + raw_bin * F.lit(w)
     edge_hi = F.lit(lo) + (raw_bin + 1) * F.lit(w)

@@ -41,7 +41,8 @@ def read_text_table(
 ) -> DataFrame:
     """Read one extract with every column as text.
 
-    ``fmt`` is ``parquet`` or ``csv`` (header line, RFC 4180 quoting). A missing
+    ``fmt`` is ``parquet`` or ``csv`` (RFC 4180 quoting, line breaks in quotes
+    included; columns are found by the names in the header line). A missing
     path fails at once. With ``with_position`` the row's source file and row
     index are added as ``src_file`` and ``src_row`` (Parquet only), which gives
     the extract order without sorting the table.
@@ -51,9 +52,12 @@ def read_text_table(
     if fmt == "parquet":
         df = reader.parquet(path)
     elif fmt == "csv":
-        opts = {"header": "true", "escape": '"', "multiLine": "false", "mode": "PERMISSIVE"}
+        opts = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PERMISSIVE", "inferSchema": "false"}
         opts.update(csv_options or {})
-        df = reader.options(**opts).csv(path)
+        df = spark.read.options(**opts).csv(path)
+        missing = [c for c in columns if c not in df.columns]
+        if missing:
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
     else:
         raise ValueError(f"unsupported extract format: {fmt}")
     cols = [na_to_null(F.col(c)).alias(c) if normalize_na else F.col(c) for c in columns]

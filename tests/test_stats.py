@@ -15,22 +15,28 @@ def values(spark):
     return spark.createDataFrame([(float(x),) for x in xs] + [(None,)] * 5, "x double"), np.sort(xs)
 
 
-def test_order_statistics_with_small_candidate_bound(values):
+def test_order_statistics_over_several_rounds(values):
     df, xs = values
     ranks = [0, 1, 1999, 2000, len(xs) - 1]
-    got = exact_order_statistics(df, "x", ranks, max_candidates=200, accuracy=100)
+    got = exact_order_statistics(df, "x", ranks, bins=4)
     assert got == [xs[r] for r in ranks]
 
 
-def test_exact_median_bracketing_equals_numpy(values):
+def test_exact_median_equals_numpy(values):
     df, xs = values
-    assert exact_median(df, "x", max_candidates=150) == pytest.approx(float(np.median(xs)))
+    assert exact_median(df, "x", bins=2) == pytest.approx(float(np.median(xs)))
     assert exact_median(df, "x") == pytest.approx(float(np.median(xs)))
 
 
 def test_heavy_ties_resolve(spark):
     df = spark.createDataFrame([(5.0,)] * 600 + [(6.0,)] * 600 + [(1.0,)], "x double")
-    assert exact_median(df, "x", max_candidates=50) == 5.0
+    assert exact_median(df, "x", bins=2) == 5.0
+
+
+def test_extreme_values_resolve(spark):
+    xs = [-1e308, -5e-324, 0.0, 5e-324, 1e308]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    assert exact_order_statistics(df, "x", range(5), bins=3) == xs
 
 
 def test_grouped_percentiles_match_numpy(spark):
