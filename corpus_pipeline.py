@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicore.llm.decontamination import benchmark_overlap
@@ -22,17 +22,20 @@ from clinicore.llm.near_duplicates import near_duplicates
 from clinicore.operators.lineage import store
 from clinicore.session import work_root
 
-ROW = F.xxhash64("doc_id", "text")
+
+def row_hash() -> Column:
+    """Tells rows apart, whatever their ids."""
+    return F.xxhash64("doc_id", "text")
 
 
 def numbered(docs: DataFrame) -> DataFrame:
     """The texts under their row hash instead of their id."""
-    return docs.select(ROW.alias("doc_id"), "text")
+    return docs.select(row_hash().alias("doc_id"), "text")
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose row hash is not among the ``doc_id`` of ``dropped``."""
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), ROW.alias("doc_id"))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_hash().alias("doc_id"))
     return whole.join(store(dropped.select("doc_id")), "doc_id", "left_anti").select("row.*")
 
 
