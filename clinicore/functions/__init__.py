@@ -13,7 +13,6 @@ from clinicore.functions.parsing import (
     parse_time,
     sum_money,
     weekday_name,
-    weekday_position,
 )
 from clinicore.functions.text import (
     NA_TOKENS,
@@ -47,5 +46,4 @@ __all__ = [
     "strip_unicode",
     "sum_money",
     "weekday_name",
-    "weekday_position",
 ]

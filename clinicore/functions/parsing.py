@@ -73,11 +73,6 @@ def weekday_name(c: Column | str) -> Column:
     return F.date_format(_col(c), "EEEE")
 
 
-def weekday_position(c: Column | str) -> Column:
-    """1 for Monday through 7 for Sunday."""
-    return F.weekday(_col(c)) + 1
-
-
 def hour_of_time(c: Column | str) -> Column:
     """Hour 0-23 of an ``HH:mm:ss`` time string."""
     return F.substring(_col(c), 1, 2).cast("int")

@@ -38,11 +38,6 @@ def drop_incomplete_rows(df: DataFrame, columns: Sequence[str] | None = None) ->
     return df.na.drop(how="any", subset=list(columns) if columns else None)
 
 
-def require_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep rows where every named column is present."""
-    return df.na.drop(how="any", subset=list(columns))
-
-
 def fill_values(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Replace nulls per column by a fixed value of the column's type.
 
@@ -53,14 +48,3 @@ def fill_values(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
         return df
     replaced = {c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in values.items() if v is not None}
     return df.withColumns(replaced) if replaced else df
-
-
-def filter_values(df: DataFrame, column: str, values: Sequence[object]) -> DataFrame:
-    """Keep rows whose ``column`` is one of ``values``."""
-    return df.where(F.col(column).isin(*values))
-
-
-def project_rename(df: DataFrame, columns: Sequence[str], renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Pick columns, renaming the ones that would clash after a join."""
-    renames = dict(renames or {})
-    return df.select(*[F.col(c).alias(renames.get(c, c)) for c in columns])

@@ -59,20 +59,6 @@ def count_matrix_long(df: DataFrame, row: str, col: str, count_name: str = "n")
     return grid.join(counts, [row, col], "left").na.fill(0, [count_name])
 
 
-def reindex_categories(
-    spark: SparkSession, df: DataFrame, key: str, labels: Sequence[str], position: str = "position"
-) -> DataFrame:
-    """Force a fixed list and order of categories: absent ones get null columns.
-
-    The label list is a fixed, small constant table; the data side is joined to it.
-    """
-    cats = spark.createDataFrame(
-        [(i + 1, lab) for i, lab in enumerate(labels)],
-        T.StructType([T.StructField(position, T.IntegerType(), False), T.StructField(key, T.StringType(), False)]),
-    )
-    return cats.join(df, key, "left")
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the first by ``order`` (ascending), via a ``min`` over a struct.
 

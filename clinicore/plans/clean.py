@@ -11,11 +11,13 @@ Order of the rules, which changes results:
 5. for specs that ask for it, drop rows still holding any null.
 
 Statistics are a handful of scalar aggregate jobs; the table itself stays a lazy
-plan of narrow transformations over the scan.
+plan of narrow transformations over the scan. Callers that name the columns they
+read get only those, and only their statistics are computed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +29,14 @@ from clinicore.operators.cleaning import drop_incomplete_rows, fill_values, is_s
 from clinicore.operators.stats import exact_medians
 from clinicore.plans.concurrent import run_all
 from clinicore.plans.specs import SPECS, TableSpec
-from clinicore.sources.extracts import read_text_table, spread_narrow_scan, table_path
+from clinicore.sources.extracts import read_text_table, spread_rows, table_path
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet", with_position: bool = False) -> DataFrame:
-    """One raw extract, all text, NA tokens already null, spread over the cores if its scan is narrow."""
+    """One raw extract, all text, NA tokens already null."""
     spec = SPECS[table]
     raw = read_text_table(spark, table_path(source_dir, table, fmt), spec.columns, fmt=fmt, with_position=with_position)
-    return spread_narrow_scan(raw)
+    return spread_rows(raw)
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
@@ -91,30 +93,42 @@ class CleanTable:
         return values
 
 
-def fill_statistics_of(spec: TableSpec, parsed: DataFrame) -> tuple[dict, dict]:
+def fill_statistics_of(spec: TableSpec, parsed: DataFrame, columns: Sequence[str]) -> tuple[dict, dict]:
     """Rule 3: exact medians and modes (ties to the earliest value) of the parsed kept rows.
 
-    Modes are taken over dates, whose distinct values are few at any scale.
+    Modes are taken over dates, whose distinct values are few at any scale. A column
+    outside ``columns`` gets no statistic. Where it decides which rows are complete, any
+    of its values stands in: only whether there is one matters.
     """
     modes: dict[str, object] = {}
-    if spec.mode_fill:
-        row = parsed.agg(*[F.mode(c, True).alias(c) for c in spec.mode_fill]).first()
-        modes = {c: row[c] for c in spec.mode_fill}
-    return exact_medians(parsed, spec.median_fill), modes
-
-
-def clean_table(spec: TableSpec, raw: DataFrame, extra_columns: tuple[str, ...] = ()) -> CleanTable:
+    wanted = [c for c in spec.mode_fill if c in columns]
+    if wanted:
+        row = parsed.agg(*[F.mode(c, True).alias(c) for c in wanted]).first()
+        modes = {c: row[c] for c in wanted}
+    medians = exact_medians(parsed, [c for c in spec.median_fill if c in columns])
+    if spec.drop_incomplete:
+        for c in set(spec.median_fill) - set(columns):
+            row = parsed.where(F.col(c).isNotNull()).select(c).first()
+            medians[c] = row and row[c]
+    return medians, modes
+
+
+def clean_table(
+    spec: TableSpec, raw: DataFrame, extra_columns: tuple[str, ...] = (), columns: Sequence[str] | None = None
+) -> CleanTable:
     """Apply a table spec to a raw, NA-normalized extract.
 
     ``extra_columns`` (such as input positions) ride along untouched and take no
-    part in the missing-cell rules.
+    part in the missing-cell rules. ``columns`` names the clean columns to return;
+    all by default.
     """
+    columns = spec.columns if columns is None else columns
     parsed = parse_columns(spec, drop_sparse(spec, raw))
-    medians, modes = fill_statistics_of(spec, parsed.select(*spec.columns))
+    medians, modes = fill_statistics_of(spec, parsed.select(*spec.columns), columns)
     values: dict[str, object] = {**medians, **modes, **spec.constant_fill}
     filled = fill_values(parsed, values)
     table = drop_incomplete_rows(filled, spec.columns) if spec.drop_incomplete else filled
-    table = table.select(*spec.columns, *extra_columns)
+    table = table.select(*columns, *extra_columns)
     return CleanTable(spec=spec, raw=raw, kept=parsed, table=table, medians=medians, modes=modes)
 
 
@@ -130,27 +144,36 @@ def clean_stream_rows(spec: TableSpec, raw: DataFrame) -> DataFrame:
     return table.select(*spec.columns)
 
 
-def clean_all(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, CleanTable]:
-    """Clean all five extracts of a source folder; their statistics jobs run side by side."""
+def clean_all(
+    spark: SparkSession, source_dir: str, fmt: str = "parquet", columns: Mapping[str, Sequence[str]] | None = None
+) -> dict[str, CleanTable]:
+    """Clean all five extracts of a source folder; their statistics jobs run side by side.
+
+    ``columns`` names the columns to return per table; all of a table that it leaves out.
+    """
     raws = read_raw_tables(spark, source_dir, fmt)
-    return run_all({name: (lambda name=name: clean_table(SPECS[name], raws[name])) for name in SPECS})
+    wanted = columns or {}
+    return run_all({name: (lambda name=name: clean_table(SPECS[name], raws[name], columns=wanted.get(name))) for name in SPECS})
 
 
-def clean_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """The five clean tables by name."""
-    return {name: ct.table for name, ct in clean_all(spark, source_dir, fmt).items()}
+def clean_tables(
+    spark: SparkSession, source_dir: str, fmt: str = "parquet", columns: Mapping[str, Sequence[str]] | None = None
+) -> dict[str, DataFrame]:
+    """The five clean tables by name, with the named ``columns`` of each (see :func:`clean_all`)."""
+    return {name: ct.table for name, ct in clean_all(spark, source_dir, fmt, columns).items()}
 
 
-def clean_one(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """One clean table read from a source folder."""
-    return clean_table(SPECS[table], read_raw(spark, source_dir, table, fmt)).table
+def clean_one(spark: SparkSession, source_dir: str, table: str, *columns: str) -> DataFrame:
+    """One clean table read from a source folder; its named ``columns``, or all."""
+    return clean_table(SPECS[table], read_raw(spark, source_dir, table), columns=columns or None).table
 
 
 def audit_counts(ct: CleanTable) -> DataFrame:
     """Rows and missing cells before and after cleaning, one row for the table.
 
     One aggregate pass over the raw rows: the sparse flag and raw missing count
-    are taken before parsing, then the parsed and filled cells are checked.
+    are taken before parsing, then the parsed and filled cells are checked. The
+    missing cells after cleaning need ``ct`` to hold the statistics of all columns.
     """
     spec = ct.spec
     flagged = ct.raw.select(

@@ -9,7 +9,7 @@ instead of queueing, which matters whenever one job cannot fill the cluster.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 T = TypeVar("T")
@@ -20,14 +20,12 @@ MAX_CONCURRENT_JOBS = 4
 def run_all(tasks: Mapping[str, Callable[[], T]], max_workers: int = MAX_CONCURRENT_JOBS) -> dict[str, T]:
     """Run named zero-argument callables concurrently; results keep the input order.
 
-    The first exception is raised after all tasks have finished.
+    After an exception no further task starts; it is raised once the running ones have ended.
     """
-    if len(tasks) <= 1 or max_workers <= 1:
-        return {k: f() for k, f in tasks.items()}
-    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
         futures = {k: pool.submit(f) for k, f in tasks.items()}
-        errors = [fut.exception() for fut in futures.values()]
-    for e in errors:
-        if e is not None:
-            raise e
-    return {k: fut.result() for k, fut in futures.items()}
+        _, waiting = wait(futures.values(), return_when=FIRST_EXCEPTION)
+        for future in waiting:
+            future.cancel()
+    failed = [f for f in futures.values() if not f.cancelled() and f.exception()]
+    return {k: f.result() for k, f in futures.items()} if not failed else failed[0].result()

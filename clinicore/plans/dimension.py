@@ -28,6 +28,14 @@ def latest_per_key(rows: DataFrame, key: str, batch: int = 1) -> DataFrame:
     return latest.select(*rows.columns, "_batch")
 
 
+def split_in_order(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows up to the middle of the last source file, and the later ones."""
+    here = F.struct("src_file", "src_row")
+    last = rows.agg(F.max(here).alias("p")).select("p.*").first()
+    cut = F.struct(F.lit(last["src_file"]).alias("src_file"), F.lit((last["src_row"] or 0) // 2).alias("src_row"))
+    return rows.where(here <= cut), rows.where(here > cut)
+
+
 def merge_by_key(existing: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
     """Rows of ``updates`` replace rows of ``existing`` with the same key; others stay.
 

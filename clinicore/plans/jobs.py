@@ -22,7 +22,7 @@ from clinicore.operators import sketches
 from clinicore.plans import forecast, models
 from clinicore.plans import patient_flow as flow
 from clinicore.plans.clean import clean_all, clean_one, clean_table, clean_tables, drop_sparse, parse_columns, read_raw, read_raw_tables
-from clinicore.plans.dimension import duplicate_clusters, golden_records, upsert_table
+from clinicore.plans.dimension import duplicate_clusters, golden_records, split_in_order, upsert_table
 from clinicore.plans.pipeline import (
     clean_datasets,
     extract_datasets,
@@ -44,6 +44,21 @@ from clinicore.sources.warehouse import Warehouse, new_token
 AS_OF = _dt.date(2026, 1, 1)
 
 
+# The columns that jobs over several tables read; fill statistics of others are not computed.
+BILLING_KEYS = {
+    "appointments": ("appointment_id", "patient_id", "doctor_id"),
+    "bills": ("patient_id", "treatment_id", "bill_date", "amount"),
+    "doctors": ("doctor_id", "first_name", "last_name", "specialization"),
+    "patients": ("patient_id",),
+    "treatments": ("treatment_id", "appointment_id"),
+}
+VIEW_INPUTS = {
+    "doctors": BILLING_KEYS["doctors"],
+    "patients": ("patient_id", "first_name", "last_name", "gender", "date_of_birth"),
+    "treatments": ("treatment_id", "appointment_id", "treatment_type", "treatment_date"),
+}
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one job run below the shared work folder."""
     return f"{work_root(spark)}/clinicore/{job}/{new_token()}"
@@ -105,54 +120,52 @@ def run_reports_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clinic_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_full_refresh(spark, source_dir, job_folder(spark, "clinic_full_refresh"), as_of=AS_OF)
+    return run_full_refresh(spark, source_dir, Warehouse(spark, job_folder(spark, "clinic_full_refresh")), as_of=AS_OF)
 
 
 def patient_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = read_raw(spark, source_dir, "patients", with_position=True)
     rows = clean_table(SPECS["patients"], raw, extra_columns=("src_file", "src_row")).table
     wh = Warehouse(spark, job_folder(spark, "patient_dimension_upsert"))
-    stored = upsert_table(wh, "patients", rows, "patient_id")
+    earlier, later = split_in_order(rows)
+    upsert_table(wh, "patients", earlier, "patient_id")
+    stored = upsert_table(wh, "patients", later, "patient_id")
     return stored.select(*SPECS["patients"].columns)
 
 
 # -- analysis view and reports -------------------------------------------------------
 
 
-def _view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_view(clean_tables(spark, source_dir), AS_OF)
-
-
 def analysis_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _view(spark, source_dir)
+    return build_view(clean_tables(spark, source_dir, columns=VIEW_INPUTS), AS_OF)
 
 
 def analysis_view_by_treatment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_view_by_treatment(clean_tables(spark, source_dir), AS_OF)
+    return build_view_by_treatment(clean_tables(spark, source_dir, columns=VIEW_INPUTS), AS_OF)
 
 
 def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.revenue_trend_direct(clean_tables(spark, source_dir))
+    return rep.revenue_trend_direct(clean_tables(spark, source_dir, columns=BILLING_KEYS))
 
 
 def new_patients_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.new_patients_trend(clean_one(spark, source_dir, "patients"))
+    return rep.new_patients_trend(clean_one(spark, source_dir, "patients", "registration_date"))
 
 
 def top_doctors_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.top_doctors_by_revenue_direct(clean_tables(spark, source_dir))
+    return rep.top_doctors_by_revenue_direct(clean_tables(spark, source_dir, columns=BILLING_KEYS))
 
 
 def top_doctors_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.top_doctors_by_id_direct(clean_tables(spark, source_dir))
+    return rep.top_doctors_by_id_direct(clean_tables(spark, source_dir, columns=BILLING_KEYS))
 
 
 def appointments_by_specialization(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.appointments_by_specialization_direct(clean_tables(spark, source_dir))
+    return rep.appointments_by_specialization_direct(clean_tables(spark, source_dir, columns={**BILLING_KEYS, "bills": ("patient_id",)}))
 
 
 def payment_status_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.payment_status_by_method(clean_one(spark, source_dir, "bills"))
+    return rep.payment_status_by_method(clean_one(spark, source_dir, "bills", "payment_method", "payment_status"))
 
 
 def appointment_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,16 +177,19 @@ def billing_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def age_vs_billing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.age_vs_billing(_view(spark, source_dir))
+    return rep.age_vs_billing_direct(clean_tables(spark, source_dir, columns=VIEW_INPUTS), AS_OF)
 
 
 def age_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
-    patients = rep.age_by_gender_patients_direct(clean_tables(spark, source_dir), AS_OF)
-    return rep.box_stats(patients, "gender", "age")
+    return rep.box_stats(age_by_gender_patients(spark, source_dir), "gender", "age")
 
 
 def age_by_gender_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.age_by_gender_patients_direct(clean_tables(spark, source_dir), AS_OF)
+    tables = {
+        "bills": clean_one(spark, source_dir, "bills", "patient_id"),
+        "patients": clean_one(spark, source_dir, "patients", *VIEW_INPUTS["patients"]),
+    }
+    return rep.age_by_gender_patients_direct(tables, AS_OF)
 
 
 # -- quality profiles --------------------------------------------------------------
@@ -192,7 +208,7 @@ def sparse_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.row_count_audit(clean_all(spark, source_dir))
+    return quality.row_count_audit(clean_all(spark, source_dir, columns={n: () for n in TABLE_NAMES}))
 
 
 def residual_null_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -220,11 +236,11 @@ def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bills_appointments_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.bills_appointments_fanout(clean_one(spark, source_dir, "bills"), clean_one(spark, source_dir, "appointments"))
+    return ops.bills_appointments_fanout(clean_one(spark, source_dir, "bills", "patient_id"), clean_one(spark, source_dir, "appointments"))
 
 
 def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.referential_integrity_report(clean_tables(spark, source_dir))
+    return ops.referential_integrity_report(clean_tables(spark, source_dir, columns={**BILLING_KEYS, "bills": ("patient_id", "treatment_id")}))
 
 
 # -- operational reports -------------------------------------------------------------
@@ -243,7 +259,7 @@ def no_show_rate_by_slot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_specialization(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.revenue_by_specialization(clean_tables(spark, source_dir))
+    return ops.revenue_by_specialization(clean_tables(spark, source_dir, columns=BILLING_KEYS))
 
 
 def payment_collection_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -276,7 +292,7 @@ def appointment_status_by_month(spark: SparkSession, source_dir: str) -> DataFra
 
 def specialization_monthly_appointments(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.specialization_monthly_appointments(
-        clean_one(spark, source_dir, "appointments"), clean_one(spark, source_dir, "doctors")
+        clean_one(spark, source_dir, "appointments"), clean_one(spark, source_dir, "doctors", "doctor_id", "specialization")
     )
 
 
@@ -285,7 +301,7 @@ def days_to_bill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def patient_age_bands(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.patient_age_bands(clean_one(spark, source_dir, "patients"), AS_OF)
+    return ops.patient_age_bands(clean_one(spark, source_dir, "patients", *VIEW_INPUTS["patients"]), AS_OF)
 
 
 def bill_amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -297,7 +313,8 @@ def insurance_provider_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def branch_appointments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.branch_appointments(clean_one(spark, source_dir, "appointments"), clean_one(spark, source_dir, "doctors"))
+    doctors = clean_one(spark, source_dir, "doctors", "doctor_id", "hospital_branch")
+    return ops.branch_appointments(clean_one(spark, source_dir, "appointments"), doctors)
 
 
 def late_appointment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -337,6 +354,12 @@ def streaming_doctor_daily_load(spark: SparkSession, source_dir: str) -> DataFra
     return stream.read_doctor_daily_load(spark, paths)
 
 
+def streaming_long_wait_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = StreamPaths(job_folder(spark, "streaming_long_wait_alerts"))
+    stream.watch_waits(spark, _landing(source_dir, "visit_events"), paths)
+    return stream.read_long_waits(spark, paths)
+
+
 def streaming_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = StreamPaths(job_folder(spark, "streaming_null_profile"))
     stream.appointment_null_profile(spark, _landing(source_dir, "appointments"), paths)
@@ -423,7 +446,7 @@ def approx_fill_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def appointment_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    weekly = forecast.weekly_demand(clean_one(spark, source_dir, "appointments"), clean_one(spark, source_dir, "doctors"))
+    weekly = forecast.weekly_demand(clean_one(spark, source_dir, "appointments"), clean_one(spark, source_dir, "doctors", "doctor_id", "specialization"))
     return forecast.demand_forecast(weekly)
 
 
@@ -444,7 +467,7 @@ def no_show_by_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def readmission_within_30_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    return flow.readmission_within(clean_one(spark, source_dir, "appointments"), clean_one(spark, source_dir, "doctors"))
+    return flow.readmission_within(clean_one(spark, source_dir, "appointments"), clean_one(spark, source_dir, "doctors", "doctor_id", "specialization"))
 
 
 def patient_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -453,3 +476,19 @@ def patient_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def doctor_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     return flow.doctor_utilization(clean_one(spark, source_dir, "appointments"), _log(spark, source_dir, "doctor_schedules"))
+
+
+def patient_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flow.retention_cohorts(clean_one(spark, source_dir, "appointments"))
+
+
+def bed_occupancy_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flow.bed_occupancy_by_day(_log(spark, source_dir, "bed_events"))
+
+
+def monthly_kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flow.kpi_scorecard(
+        appointment_journeys(spark, source_dir),
+        bed_occupancy_by_day(spark, source_dir),
+        flow.returned_visits(clean_one(spark, source_dir, "appointments")),
+    )

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from clinicore.functions.parsing import (
     age_years,
-    exact_money,
     hour_of_time,
     month_label,
     sum_money,
@@ -73,7 +72,7 @@ def outstanding_balance_by_patient(bills: DataFrame) -> DataFrame:
 
 
 def _bill_totals_by(bills: DataFrame, key: str) -> DataFrame:
-    return bills.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum(exact_money("amount")).alias("_sum"))
+    return bills.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), sum_money("amount").alias("_sum"))
 
 
 def treatment_cost_vs_bill(treatments: DataFrame, bills: DataFrame) -> DataFrame:
@@ -81,13 +80,13 @@ def treatment_cost_vs_bill(treatments: DataFrame, bills: DataFrame) -> DataFrame
     costs = treatments.where(F.col("treatment_id").isNotNull()).groupBy("treatment_id").agg(F.min("cost").alias("cost"))
     billed = _bill_totals_by(bills.where(F.col("treatment_id").isNotNull()), "treatment_id")
     j = costs.join(billed, "treatment_id", "left")
-    total = F.coalesce(F.col("_sum"), F.lit(0).cast("decimal(38,3)"))
+    total = F.coalesce(F.col("_sum"), F.lit(0.0))
     return j.select(
         "treatment_id",
         "cost",
         F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_bills"),
-        total.cast("double").alias("billed"),
-        (total - exact_money("cost")).cast("double").alias("difference"),
+        total.alias("billed"),
+        F.round(total - F.col("cost"), 3).alias("difference"),
     )
 
 
@@ -102,7 +101,7 @@ def revenue_by_treatment_type(bills: DataFrame, treatments: DataFrame) -> DataFr
     types = treatments.where(F.col("treatment_id").isNotNull()).select(F.col("treatment_id").alias("_t_id"), "treatment_type")
     j = per_id.join(types, per_id["treatment_id"] == types["_t_id"], "left")
     return j.groupBy("treatment_type").agg(
-        F.sum("_n").cast("long").alias("n_rows"), F.sum("_sum").cast("double").alias("revenue")
+        F.sum("_n").cast("long").alias("n_rows"), sum_money("_sum").alias("revenue")
     )
 
 
@@ -130,7 +129,7 @@ def revenue_by_specialization(tables: dict[str, DataFrame]) -> DataFrame:
     j = per_id.join(treat_spec, per_id["treatment_id"] == treat_spec["_t_id"], "left")
     return (
         j.groupBy(F.col("_one").alias("specialization"))
-        .agg(F.sum("_n").cast("long").alias("n_bills"), F.sum("_sum").cast("double").alias("revenue"))
+        .agg(F.sum("_n").cast("long").alias("n_bills"), sum_money("_sum").alias("revenue"))
         .orderBy(F.col("revenue").desc_nulls_last(), "specialization")
     )
 

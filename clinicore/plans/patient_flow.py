@@ -1,4 +1,4 @@
-"""How patients move through the clinics: journeys, lead times, returns, value and use of slots.
+"""How patients move through the clinics: journeys, lead times, returns, value, use of slots and beds.
 
 All reports are grouped aggregates and joins on one row per key; nothing here
 compares a patient's visits pair by pair.
@@ -6,7 +6,9 @@ compares a patient's visits pair by pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicore.functions.parsing import month_label, sum_money
@@ -14,28 +16,45 @@ from clinicore.functions.text import strip_unicode
 
 UNKNOWN = "Unknown"
 
+MOST_BEDS_IN_USE = 0.85
+MICROS_PER_HOUR = 3600e6
+
+
+def known_events(events: DataFrame) -> DataFrame:
+    """Events with an appointment, a time and a ``kind``, whatever its case and padding."""
+    kind = F.lower(strip_unicode("event_type"))
+    return events.withColumn("kind", kind).where("appointment_id is not null and kind is not null and event_at is not null")
+
+
+def first_event(kind: str) -> Column:
+    """Aggregate: the earliest time of an event kind."""
+    return F.min(F.when(F.col("kind") == kind, F.col("event_at")))
+
+
+def wait_minutes() -> Column:
+    """Minutes from check-in to the start of care; null if either is missing or they are out of order."""
+    wait = F.expr("timestampdiff(MICROSECOND, checked_in_at, seen_at)") / 60e6
+    return F.when(wait >= 0, wait)
+
 
 def appointment_journeys(events: DataFrame) -> DataFrame:
     """One row per appointment of the front desk's event log; the earliest event of each kind counts.
 
     The score is that of the latest survey with 1 to 5 points, the lowest of several at that time.
     """
-    kind = F.lower(strip_unicode("event_type"))
-    known = events.withColumn("kind", kind).where("appointment_id is not null and kind is not null and event_at is not null")
-    first = lambda name: F.min(F.when(F.col("kind") == name, F.col("event_at")))
+    known = known_events(events)
     surveyed = F.when((F.col("kind") == "survey") & F.col("score").between(1, 5), F.struct("event_at", (-F.col("score")).alias("score")))
     rows = known.groupBy("appointment_id").agg(
-        first("booked").alias("booked_at"),
+        first_event("booked").alias("booked_at"),
         F.count_distinct(F.when(F.col("kind") == "rescheduled", F.col("event_at"))).alias("n_rescheduled"),
-        first("cancelled").alias("cancelled_at"),
-        first("checked_in").alias("checked_in_at"),
-        first("seen").alias("seen_at"),
+        first_event("cancelled").alias("cancelled_at"),
+        first_event("checked_in").alias("checked_in_at"),
+        first_event("seen").alias("seen_at"),
         F.max(surveyed).alias("survey"),
     )
-    wait = F.expr("timestampdiff(MICROSECOND, checked_in_at, seen_at)") / 60e6
     return rows.select(
         "appointment_id", "booked_at", "n_rescheduled", "cancelled_at", "checked_in_at", "seen_at",
-        F.when(wait >= 0, wait).alias("wait_minutes"), (-F.col("survey.score")).alias("score"),
+        wait_minutes().alias("wait_minutes"), (-F.col("survey.score")).alias("score"),
     )
 
 
@@ -50,8 +69,8 @@ def no_show_by_lead_time(appointments: DataFrame, journeys: DataFrame) -> DataFr
     return counts.withColumn("no_show_rate", F.col("n_no_show") / F.col("n_visits"))
 
 
-def readmission_within(appointments: DataFrame, doctors: DataFrame, days: int = 30) -> DataFrame:
-    """Per month and specialization, completed visits whose patient returned within ``days`` days.
+def returned_visits(appointments: DataFrame, days: int = 30) -> DataFrame:
+    """Completed visits, each with ``returned``: whether its patient came again within ``days`` days.
 
     Whether a patient returned depends on the next day with a visit only, so each patient's
     days are looked at once, in order.
@@ -61,8 +80,13 @@ def readmission_within(appointments: DataFrame, doctors: DataFrame, days: int =
     returned = visits.select("patient_id", "appointment_date").distinct().withColumn(
         "returned", F.coalesce(F.datediff(F.lead("appointment_date").over(by_patient), "appointment_date") <= days, F.lit(False))
     )
+    return visits.join(returned, ["patient_id", "appointment_date"])
+
+
+def readmission_within(appointments: DataFrame, doctors: DataFrame, days: int = 30) -> DataFrame:
+    """Per month and specialization, completed visits whose patient returned within ``days`` days."""
     fields = doctors.where("specialization is not null").select("doctor_id", "specialization").distinct()
-    rows = visits.join(returned, ["patient_id", "appointment_date"]).join(fields, "doctor_id")
+    rows = returned_visits(appointments, days).join(fields, "doctor_id")
     counts = rows.groupBy(month_label("appointment_date").alias("month"), "specialization").agg(
         F.count(F.lit(1)).alias("n_visits"), F.count_if("returned").alias("n_readmitted")
     )
@@ -96,3 +120,63 @@ def doctor_utilization(appointments: DataFrame, schedules: DataFrame) -> DataFra
     rows = offered.join(used, ["doctor_id", "week"], "full").na.fill(0, ["booked", "completed"])
     share = lambda c: F.when(F.col("capacity") > 0, F.col(c) / F.col("capacity"))
     return rows.select("doctor_id", "week", "capacity", "booked", "completed", share("booked").alias("booked_share"), share("completed").alias("completed_share"))
+
+
+def retention_cohorts(appointments: DataFrame) -> DataFrame:
+    """Per month of first completed visits, the patients who come back in each later month."""
+    month = F.trunc("appointment_date", "month").alias("month")
+    active = appointments.where("status = 'Completed'").select("patient_id", month).distinct()
+    since = active.withColumn("cohort", F.min("month").over(Window.partitionBy("patient_id")))
+    months = F.months_between("month", "cohort").cast("int").alias("months_since")
+    counts = since.groupBy("cohort", months).agg(F.count(F.lit(1)).alias("n_patients"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_patients"))).over(Window.partitionBy("cohort"))
+    return counts.select(
+        month_label("cohort").alias("cohort_month"), "months_since", size.alias("cohort_size"), "n_patients", (F.col("n_patients") / size).alias("retention")
+    )
+
+
+def bed_occupancy_by_day(events: DataFrame) -> DataFrame:
+    """Observed and occupied bed hours per branch and day.
+
+    A reading holds until the bed's next one; a bed is not observed before its first and after
+    its last. Of several readings at one time, occupied wins, then the first branch by name.
+    """
+    chosen = F.min(F.struct((~F.col("occupied")).alias("free"), "hospital_branch")).alias("r")
+    readings = events.na.drop().groupBy("bed_id", "reading_at").agg(chosen).select("bed_id", "reading_at", "r.*")
+    until = F.lead("reading_at").over(Window.partitionBy("bed_id").orderBy("reading_at"))
+    spans = readings.withColumn("until", until).where("until is not null")
+    days = spans.withColumn("day", F.explode(F.expr("sequence(to_date(reading_at), to_date(until))")))
+    inside = F.expr(
+        "timestampdiff(MICROSECOND, greatest(reading_at, cast(day as timestamp_ntz)), least(until, cast(date_add(day, 1) as timestamp_ntz)))"
+    )
+    # A span that ends at midnight has no time on the next day.
+    parts = days.withColumn("micros", inside).where("micros > 0")
+    hours = lambda c: F.coalesce(F.sum(c), F.lit(0)) / MICROS_PER_HOUR
+    rows = parts.groupBy("hospital_branch", "day").agg(
+        F.count_distinct("bed_id").alias("n_beds"),
+        hours(F.col("micros")).alias("observed_hours"),
+        hours(F.when(~F.col("free"), F.col("micros"))).alias("occupied_hours"),
+    )
+    rate = F.col("occupied_hours") / F.col("observed_hours")
+    return rows.withColumn("occupancy_rate", rate).withColumn("over_target", F.col("occupancy_rate") > MOST_BEDS_IN_USE)
+
+
+def kpi_scorecard(journeys: DataFrame, occupancy: DataFrame, visits: DataFrame) -> DataFrame:
+    """Monthly waiting time, satisfaction, bed occupancy and readmission against their targets.
+
+    ``journeys``, ``occupancy`` and ``visits`` come from :func:`appointment_journeys`,
+    :func:`bed_occupancy_by_day` and :func:`returned_visits`.
+    """
+
+    def monthly(df: DataFrame, date: str, kpi: str, value: Column, target: float, at_least: bool = False) -> DataFrame:
+        rows = df.where(F.col(date).isNotNull()).groupBy(month_label(date).alias("month")).agg(value.alias("value")).where("value is not null")
+        met = F.col("value") >= target if at_least else F.col("value") <= target
+        return rows.select("month", F.lit(kpi).alias("kpi"), "value", F.lit(target).alias("target"), met.alias("met"))
+
+    parts = [
+        monthly(journeys, "checked_in_at", "average_wait_minutes", F.avg("wait_minutes"), 30.0),
+        monthly(journeys, "checked_in_at", "patient_satisfaction", F.avg("score"), 4.0, at_least=True),
+        monthly(occupancy, "day", "bed_occupancy_rate", F.sum("occupied_hours") / F.sum("observed_hours"), MOST_BEDS_IN_USE),
+        monthly(visits, "appointment_date", "readmission_rate", F.avg(F.col("returned").cast("int")), 0.10),
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from clinicore.operators.cleaning import is_sparse, missing_count
 from clinicore.plans.clean import CleanTable, audit_counts, clean_table, read_raw_tables
 from clinicore.plans.concurrent import run_all
-from clinicore.plans.reports import report_builders
+from clinicore.plans.reports import REPORT_COLUMNS, report_builders
 from clinicore.plans.specs import SPECS, TABLE_NAMES
 from clinicore.plans.view import analysis_view
 from clinicore.sources.warehouse import Warehouse, new_token
@@ -129,12 +129,12 @@ def run_reports(
 ) -> DataFrame:
     """Rebuild the nine report tables from the stored clean tables.
 
-    The analysis view is built once and stored as a work table, which also cuts
-    its lineage; the five reports that need it read it back.
+    The view's columns that reports read are stored once as a work table, which also
+    cuts its lineage; the five reports that need them read them back.
     """
     token = token or new_token()
     tables = {n: warehouse.read(n) for n in TABLE_NAMES}
-    warehouse.write(VIEW_TABLE, analysis_view(tables, as_of), token)
+    warehouse.write(VIEW_TABLE, analysis_view(tables, as_of).select(*REPORT_COLUMNS), token)
     view = warehouse.read(VIEW_TABLE)
     builders = report_builders(spark, tables, view)
     written = run_all({name: (lambda name=name: warehouse.write(name, builders[name](), token)) for name in builders})
@@ -151,7 +151,7 @@ AUDIT_SCHEMA = (
 def run_full_refresh(
     spark: SparkSession,
     source_dir: str,
-    warehouse_root: str,
+    warehouse: Warehouse,
     run_id: str | None = None,
     fmt: str = "parquet",
     as_of: _dt.date | None = None,
@@ -170,7 +170,6 @@ def run_full_refresh(
     """
     run_id = run_id or new_token()
     step = after_step or (lambda _name: None)
-    warehouse = Warehouse(spark, warehouse_root)
 
     raws = read_raw_tables(spark, source_dir, fmt)
     profile = {r["table_name"]: r for r in raw_profile(raws).collect()}

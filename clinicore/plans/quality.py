@@ -197,3 +197,21 @@ def exact_duplicate_rows(untouched: dict[str, DataFrame]) -> DataFrame:
 def parsed_kept(spec: TableSpec, raw: DataFrame) -> DataFrame:
     """Rows kept by the sparse rule, parsed but not filled."""
     return parse_columns(spec, raw.where(~is_sparse(spec.columns, spec.sparse_threshold)))
+
+
+def import_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, present values, different values and their characters, per imported column."""
+    frames = []
+    for name, df in tables.items():
+        columns = df.columns
+        cells = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in columns])).alias("cell"))
+        counts = cells.groupBy("cell.column_name", "cell.v").agg(F.count(F.lit(1)).alias("n"))
+        found = counts.groupBy("column_name").agg(
+            F.sum("n").alias("n_rows"),
+            F.sum(F.when(F.col("v").isNotNull(), F.col("n"))).alias("n_present"),
+            F.count("v").alias("n_distinct"),
+            F.sum(F.char_length("v") * F.col("n")).alias("n_chars"),
+        )
+        listed = df.sparkSession.createDataFrame([(name, c) for c in columns], "table_name string, column_name string")
+        frames.append(listed.join(found, "column_name", "left").na.fill(0).select("table_name", *found.columns))
+    return _union_all(frames)

@@ -7,25 +7,26 @@ view count a bill once per appointment of its patient (see
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinicore.functions.parsing import (
     WEEKDAYS,
     age_years,
-    exact_money,
     hour_of_time,
     month_label,
     sum_money,
     weekday_name,
 )
 from clinicore.functions.text import full_name, normalize_upper, recode
-from clinicore.operators.relational import count_matrix_long, first_per_key, keep_top_groups, observed_values, top_k
+from clinicore.operators.relational import count_matrix_long, first_per_key, group_sum_money, keep_top_groups, observed_values, top_k
 from clinicore.operators.stats import exact_median, percentiles_from_counts
-from clinicore.operators.lineage import checkpoint, checkpoint_small
+from clinicore.operators.lineage import checkpoint_small
+from clinicore.plans.view import analysis_view
 
 REPORT_NAMES = (
     "revenue_trend",
@@ -39,6 +40,11 @@ REPORT_NAMES = (
     "age_by_gender",
 )
 
+# The analysis view's columns that the reports read.
+REPORT_COLUMNS = (
+    "month", "amount", "patient_id", "age", "gender", "appointment_id", "doctor_first_name", "doctor_last_name", "specialization"
+)
+
 
 def revenue_trend(view: DataFrame) -> DataFrame:
     """Revenue per bill month over the analysis view, bill repeats included."""
@@ -195,10 +201,9 @@ def billing_distribution(bills: DataFrame, bins: int = 40) -> DataFrame:
 def age_vs_billing(view: DataFrame, k: int = 6) -> DataFrame:
     """(specialization, age, amount) points of the ``k`` specializations with the largest sums.
 
-    The points are read twice (to rank specializations, then to keep their rows),
-    so the narrow point set is checkpointed once instead of recomputing the view.
+    Reads a stored view twice: to rank specializations, then to keep their rows.
     """
-    points = checkpoint(view.na.drop(subset=["age", "amount", "specialization"]).select("specialization", "age", "amount"))
+    points = view.na.drop(subset=["age", "amount", "specialization"]).select("specialization", "age", "amount")
     return keep_top_groups(points, "specialization", "amount", k)
 
 
@@ -276,11 +281,6 @@ def report_builders(spark: SparkSession, tables: dict[str, DataFrame], view: Dat
     }
 
 
-def build_reports(spark: SparkSession, tables: dict[str, DataFrame], view: DataFrame) -> dict[str, DataFrame]:
-    """All nine reports from the clean tables and a (reused) analysis view."""
-    return {name: build() for name, build in report_builders(spark, tables, view).items()}
-
-
 # -- the same reports without materializing the bill-by-visit fan-out -------------------
 #
 # In the analysis view a bill of patient p for treatment t appears
@@ -308,13 +308,17 @@ def _visit_side(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     return per_doctor, idless
 
 
+def _times(column: str) -> Column:
+    """How often a left join repeats a row: once without a match."""
+    return F.greatest(F.coalesce(column, F.lit(0)), F.lit(1))
+
+
 def weighted_bills(tables: dict[str, DataFrame]) -> DataFrame:
-    """Clean bills with ``_pt`` = P(p) * T(t), as exact decimal amounts ``_amt``."""
+    """Clean bills with ``_amt`` = amount * P(p) * T(t)."""
     p = _row_counts(tables["patients"], "patient_id", "_p")
     t = _row_counts(tables["treatments"], "treatment_id", "_t")
-    b = tables["bills"].select("patient_id", "treatment_id", "bill_date", exact_money("amount").alias("_amt"))
-    b = b.join(t, "treatment_id", "left").join(p, "patient_id", "left")
-    return b.withColumn("_pt", F.greatest(F.coalesce("_p", F.lit(0)), F.lit(1)) * F.greatest(F.coalesce("_t", F.lit(0)), F.lit(1)))
+    b = tables["bills"].join(t, "treatment_id", "left").join(p, "patient_id", "left")
+    return b.select("patient_id", "bill_date", (F.col("amount") * _times("_p") * _times("_t")).alias("_amt"))
 
 
 def revenue_trend_direct(tables: dict[str, DataFrame]) -> DataFrame:
@@ -330,7 +334,7 @@ def revenue_trend_direct(tables: dict[str, DataFrame]) -> DataFrame:
         b.withColumn("month", month_label("bill_date"))
         .where(F.col("month").isNotNull())
         .groupBy("month")
-        .agg(F.sum(F.col("_amt") * F.col("_pt") * F.col("_a")).cast("double").alias("revenue"))
+        .agg(sum_money(F.col("_amt") * F.col("_a")).alias("revenue"))
         .where(F.col("revenue").isNotNull())
         .orderBy("month")
     )
@@ -338,37 +342,46 @@ def revenue_trend_direct(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _bill_totals_per_patient(tables: dict[str, DataFrame]) -> DataFrame:
     """Per billed patient: sum of amount * P(p) * T(t) over the patient's bills."""
-    return weighted_bills(tables).groupBy("patient_id").agg(F.sum(F.col("_amt") * F.col("_pt")).alias("_bsum"))
+    return weighted_bills(tables).groupBy("patient_id").agg(sum_money("_amt").alias("_bsum"))
 
 
-def top_doctors_by_revenue_direct(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
-    """:func:`top_doctors_by_revenue` of the analysis view, from per-key counts.
+def _revenue_by_doctor_label(tables: dict[str, DataFrame], totals: DataFrame, labels: list[str]) -> DataFrame:
+    """View revenue per value of doctor columns ``labels``, from bill totals per patient.
 
-    A patient's bill total is credited to each doctor name once per (appointment,
-    doctor row) of that name; patients without appointments credit the names
-    of the doctors without id.
+    A patient's total is credited to each label once per (appointment, doctor row) that
+    has it; patients without appointments credit the labels of the doctors without id.
     """
     per_doctor, idless = _visit_side(tables)
-    names = tables["doctors"].where(F.col("doctor_id").isNotNull()).select(
-        "doctor_id", F.col("first_name").alias("f"), F.col("last_name").alias("l")
-    )
-    weights = per_doctor.join(names, "doctor_id").groupBy("patient_id", "f", "l").agg(F.sum("_visits").alias("_w"))
-    totals = _bill_totals_per_patient(tables)
-    with_visits = totals.join(weights, "patient_id").select("f", "l", (F.col("_bsum") * F.col("_w")).alias("_r"))
-    no_visit_total = (
-        totals.join(tables["appointments"].select("patient_id"), "patient_id", "left_anti").agg(F.sum("_bsum")).first()[0]
-    )
-    parts = with_visits
+    labelled = tables["doctors"].where(F.col("doctor_id").isNotNull()).select("doctor_id", *labels)
+    weights = per_doctor.join(labelled, "doctor_id").groupBy("patient_id", *labels).agg(F.sum("_visits").alias("_w"))
+    parts = totals.join(weights, "patient_id").select(*labels, (F.col("_bsum") * F.col("_w")).alias("_r"))
+    no_visit = totals.join(tables["appointments"].select("patient_id"), "patient_id", "left_anti")
+    no_visit_total = no_visit.agg(sum_money("_bsum").alias("r")).first()["r"]
     if no_visit_total is not None:
-        idless_names = idless.groupBy(F.col("first_name").alias("f"), F.col("last_name").alias("l")).agg(F.count(F.lit(1)).alias("_c"))
-        parts = parts.unionByName(idless_names.select("f", "l", (F.lit(no_visit_total) * F.col("_c")).alias("_r")))
-    sums = (
-        parts.where(F.col("f").isNotNull() & F.col("l").isNotNull())
-        .groupBy(F.col("f").alias("doctor_first_name"), F.col("l").alias("doctor_last_name"))
-        .agg(F.sum("_r").cast("double").alias("revenue"))
-    )
-    top = top_k(sums, k, "revenue", ["doctor_first_name", "doctor_last_name"])
-    return top.select(full_name("doctor_first_name", "doctor_last_name").alias("doctor_name"), "revenue")
+        counts = idless.groupBy(*labels).agg(F.count(F.lit(1)).alias("_c"))
+        parts = parts.unionByName(counts.select(*labels, (F.lit(no_visit_total) * F.col("_c")).alias("_r")))
+    return group_sum_money(parts, labels, "_r")
+
+
+def top_doctors_by_revenue_direct(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
+    """:func:`top_doctors_by_revenue` of the analysis view, from per-key counts."""
+    names = ["first_name", "last_name"]
+    top = top_k(_revenue_by_doctor_label(tables, _bill_totals_per_patient(tables), names), k, "revenue", names)
+    return top.select(full_name(*names).alias("doctor_name"), "revenue")
+
+
+def age_vs_billing_direct(tables: dict[str, DataFrame], as_of: _dt.date | None = None, k: int = 6) -> DataFrame:
+    """:func:`age_vs_billing` of the analysis view; only doctors of the top specializations take part in its fan-out.
+
+    Only patient rows with a usable age make points, so only they repeat an amount.
+    """
+    aged = tables["patients"].where(age_years("date_of_birth", as_of).isNotNull())
+    billed = tables["bills"].join(aged.select("patient_id").distinct(), "patient_id", "left_semi")
+    totals = _bill_totals_per_patient({**tables, "bills": billed, "patients": aged})
+    ranked = top_k(_revenue_by_doctor_label(tables, totals, ["specialization"]), k, "revenue", ["specialization"])
+    top = F.col("specialization").isin([r["specialization"] for r in ranked.collect()])
+    view = analysis_view({**tables, "patients": aged, "bills": billed, "doctors": tables["doctors"].where(top)}, as_of)
+    return view.where(top).na.drop(subset=["age", "amount"]).select("specialization", "age", "amount")
 
 
 def top_doctors_by_id_direct(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
@@ -379,7 +392,7 @@ def top_doctors_by_id_direct(tables: dict[str, DataFrame], k: int = 10) -> DataF
         _bill_totals_per_patient(tables)
         .join(weights, "patient_id")
         .groupBy("doctor_id")
-        .agg(F.sum(F.col("_bsum") * F.col("_w")).cast("double").alias("revenue"))
+        .agg(sum_money(F.col("_bsum") * F.col("_w")).alias("revenue"))
     )
     return top_k(sums, k, "revenue", ["doctor_id"])
 

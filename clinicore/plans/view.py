@@ -14,17 +14,18 @@ Join order is chosen for scale, not the order of the definition: the small
 per-key joins (treatments, patients, doctors) happen before the one-to-many
 fan-out, and doctors attach to appointments before the fan-out so the fanned-
 out rows are never shuffled again. Outer joins on unique-or-duplicated keys
-commute here, so the rows are the same multiset. The left join of bills to
-visits is split into an inner join and an anti join over the same shuffled
-bills: only bills without any appointment carry a null doctor id, which
-matches the (usually few) doctors without id, as null matches null.
+commute here, so the rows are the same multiset.
+
+A missing doctor id matches the doctors without id, as null matches null. So that
+such rows neither need a join of their own nor meet in one task, each takes one of
+``SPREAD`` stand-in keys, and the doctors without id are listed under all of them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicore.functions.parsing import age_years, month_label
@@ -55,40 +56,34 @@ VIEW_COLUMNS = (
     "age",
 )
 
-DOCTOR_COLUMNS = ("doctor_first_name", "doctor_last_name", "specialization")
+SPREAD = 16
+
+
+def _id_key(column: str) -> Column:
+    """An id as a join key that differs from every stand-in key; null for null."""
+    return F.concat(F.lit("="), F.col(column))
+
+
+def _stand_in(spread_by: str) -> Column:
+    """One of the ``SPREAD`` keys for rows without an id."""
+    return F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("string")
 
 
 def _doctor_side(doctors: DataFrame) -> DataFrame:
+    """Doctors by join key; those without id once under each stand-in key."""
+    keys = F.when(F.col("doctor_id").isNull(), F.array(*[F.lit(str(i)) for i in range(SPREAD)])).otherwise(F.array(_id_key("doctor_id")))
     return doctors.select(
-        F.col("doctor_id").alias("_d_id"),
+        F.explode(keys).alias("_key"),
         F.col("first_name").alias("doctor_first_name"),
         F.col("last_name").alias("doctor_last_name"),
         "specialization",
     )
 
 
-def attach_doctors(df: DataFrame, doctors: DataFrame) -> DataFrame:
-    """Left-join doctors on ``doctor_id`` where null matches null."""
-    d = _doctor_side(doctors)
-    return df.join(d, df["doctor_id"].eqNullSafe(d["_d_id"]), "left").drop("_d_id")
-
-
-def _bills_without_visits(billed: DataFrame, visits: DataFrame, doctors: DataFrame) -> DataFrame:
-    """Bills of patients without any appointment: one row each, visit columns null.
-
-    Their null doctor id matches the doctors without id, as null matches null.
-    """
-    lonely = billed.join(visits.select("patient_id").distinct(), "patient_id", "left_anti")
-    blank = lonely.withColumns(
-        {
-            "appointment_id": F.lit(None).cast("string"),
-            "doctor_id": F.lit(None).cast("string"),
-            "appointment_date": F.lit(None).cast("date"),
-            "status": F.lit(None).cast("string"),
-            "reason_for_visit": F.lit(None).cast("string"),
-        }
-    )
-    return attach_doctors(blank, doctors.where(F.col("doctor_id").isNull()))
+def attach_doctors(df: DataFrame, doctors: DataFrame, spread_by: str) -> DataFrame:
+    """Left-join doctors on ``doctor_id`` where null matches null; ``spread_by`` varies among null rows."""
+    keyed = df.withColumn("_key", F.coalesce(_id_key("doctor_id"), _stand_in(spread_by)))
+    return keyed.join(_doctor_side(doctors), "_key", "left").drop("_key")
 
 
 def _patient_side(patients: DataFrame) -> DataFrame:
@@ -116,10 +111,15 @@ def analysis_view(tables: dict[str, DataFrame], as_of: _dt.date | None = None, l
     visits = tables["appointments"].select(
         "patient_id", "appointment_id", "doctor_id", "appointment_date", "status", "reason_for_visit"
     )
+    seen = visits.select("patient_id", F.lit(True).alias("_seen")).distinct()
     billed = bills.join(treatments, "treatment_id", "left").join(_patient_side(tables["patients"]), "patient_id", "left")
-    fanned = billed.join(attach_doctors(visits, tables["doctors"]), "patient_id", "inner")
-    lonely = _bills_without_visits(billed, visits, tables["doctors"])
-    return _finish(fanned.unionByName(lonely), as_of)
+    # The fan-out has a join key, and so a shuffle, of its own: a hot patient can be split there.
+    billed = billed.join(seen, "patient_id", "left").withColumn(
+        "_key", F.when(F.col("_seen"), _id_key("patient_id")).otherwise(_stand_in("bill_id"))
+    )
+    visit_side = attach_doctors(visits, tables["doctors"], "appointment_id").withColumn("_key", _id_key("patient_id")).drop("patient_id")
+    without_visit = _doctor_side(tables["doctors"].where(F.col("doctor_id").isNull()))
+    return _finish(billed.join(visit_side.unionByName(without_visit, allowMissingColumns=True), "_key", "left"), as_of)
 
 
 def analysis_view_by_treatment(tables: dict[str, DataFrame], as_of: _dt.date | None = None) -> DataFrame:
@@ -129,14 +129,9 @@ def analysis_view_by_treatment(tables: dict[str, DataFrame], as_of: _dt.date | N
     visits = tables["appointments"].select(
         F.col("appointment_id").alias("_a_id"), "doctor_id", "appointment_date", "status", "reason_for_visit"
     )
-    visits = attach_doctors(visits, tables["doctors"])
     billed = bills.join(treatments, "treatment_id", "left")
-    linked = billed.join(visits, billed["appointment_id"] == visits["_a_id"], "left")
     # A bill whose treatment names no appointment, or an unknown one, has a null
     # doctor id; it matches doctors without id like any other null doctor id.
-    matched = linked.where(F.col("_a_id").isNotNull()).drop("_a_id")
-    unmatched = attach_doctors(
-        linked.where(F.col("_a_id").isNull()).drop("_a_id", *DOCTOR_COLUMNS), tables["doctors"].where(F.col("doctor_id").isNull())
-    )
-    with_patient = matched.unionByName(unmatched).join(_patient_side(tables["patients"]), "patient_id", "left")
-    return _finish(with_patient, as_of)
+    linked = billed.join(visits, billed["appointment_id"] == visits["_a_id"], "left")
+    with_doctor = attach_doctors(linked, tables["doctors"], "bill_id")
+    return _finish(with_doctor.join(_patient_side(tables["patients"]), "patient_id", "left"), as_of)

@@ -7,7 +7,10 @@ every other value passes unchanged.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,36 @@ def table_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{table}.{fmt}"
 
 
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files below ``path`` by the column names in their first line."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    # Ids grow in row order within a partition, so a file's first line has the smallest one.
+    first = lines.withColumn("place", F.monotonically_increasing_id()).where("start = 0").groupBy("file").agg(F.min_by("value", "place").alias("line"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in first.groupBy("line").agg(F.collect_list("file").alias("files")).collect():
+        names = next(csv.reader([row["line"].removeprefix("\ufeff")]))
+        found.setdefault(tuple(names), []).extend(sorted(unquote(f) for f in row["files"]))
+    return found
+
+
+def read_csv_by_header(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Comma-separated files as text; each file's own header says where its columns are.
+
+    Files with the same header are read together. Quoted fields keep their commas, quotes
+    (doubled) and line breaks. A file without one of the ``columns`` fails the read.
+    """
+    parts = []
+    for names, files in csv_headers(spark, path).items():
+        missing = [c for c in columns if c not in names]
+        if missing:
+            raise ValueError(f"{files[0]} has no column {', '.join(missing)}")
+        reader = spark.read.schema(text_schema(names)).options(header="true", escape='"', multiLine="true")
+        parts.append(reader.csv(files).select(*columns))
+    if not parts:
+        raise ValueError(f"{path} has no header line")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_text_table(
     spark: SparkSession,
     path: str,
@@ -37,27 +70,19 @@ def read_text_table(
     fmt: str = "parquet",
     with_position: bool = False,
     normalize_na: bool = True,
-    csv_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read one extract with every column as text.
 
     ``fmt`` is ``parquet`` or ``csv`` (RFC 4180 quoting, line breaks in quotes
-    included; columns are found by the names in the header line). A missing
-    path fails at once. With ``with_position`` the row's source file and row
+    included; columns are found by the names in each file's header line). A missing
+    path or column fails at once. With ``with_position`` the row's source file and row
     index are added as ``src_file`` and ``src_row`` (Parquet only), which gives
     the extract order without sorting the table.
     """
-    schema = text_schema(columns)
-    reader = spark.read.schema(schema)
     if fmt == "parquet":
-        df = reader.parquet(path)
+        df = spark.read.schema(text_schema(columns)).parquet(path)
     elif fmt == "csv":
-        opts = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PERMISSIVE", "inferSchema": "false"}
-        opts.update(csv_options or {})
-        df = spark.read.options(**opts).csv(path)
-        missing = [c for c in columns if c not in df.columns]
-        if missing:
-            raise ValueError(f"{path} has no column {', '.join(missing)}")
+        df = read_csv_by_header(spark, path, columns)
     else:
         raise ValueError(f"unsupported extract format: {fmt}")
     cols = [na_to_null(F.col(c)).alias(c) if normalize_na else F.col(c) for c in columns]
@@ -78,45 +103,16 @@ def landing_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def input_bytes(df: DataFrame, max_files: int = 256) -> int | None:
-    """Total size of the files a DataFrame scans, from file-system metadata.
+# Session setting: partitions to spread each raw extract over after its scan.
+READ_PARTITIONS = "spark.clinicore.read.partitions"
 
-    Returns None when the plan reads more than ``max_files`` files (then it is
-    not small, and listing every size is not worth it) or has no file input.
-    """
-    files = df.inputFiles()
-    if not files or len(files) > max_files:
-        return None
-    sc = df.sparkSession.sparkContext
-    jvm = sc._jvm
-    conf = sc._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-# A scan of at least this many bytes that yields fewer partitions than the
-# cluster has cores is spread before parsing.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def spread_narrow_scan(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spread a scan with fewer partitions than cores over all cores.
-
-    Unsplittable inputs (one large row group, a compressed text file) are read
-    by a single task; the strict parsing that follows is CPU-bound, so the rows
-    are redistributed round-robin first. Inputs that already yield enough
-    partitions, as large tables do, are returned unchanged and cost no shuffle.
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread a scan over as many partitions as the session's ``READ_PARTITIONS`` says.
+
+    Worth setting where extracts are few unsplittable files (one large row group, a
+    compressed text file), because the strict parsing after the scan is bound by the CPU.
+    Without the setting the scan keeps its partitions and costs no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if cores <= 1:
-        return df
-    parts = df.rdd.getNumPartitions()
-    if parts >= cores:
-        return df
-    size = input_bytes(df)
-    if size is None or size < min_bytes:
-        return df
-    return df.repartition(cores)
+    partitions = df.sparkSession.conf.get(READ_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -11,10 +11,9 @@ Two kinds of sink:
   own metadata log.
 - Running aggregates keep their totals in the streaming state store (RocksDB
   when configured) with no watermark, so rows arriving however late still count
-  in their own key. Each micro-batch publishes the full aggregate as a new
-  warehouse snapshot tagged with the batch id; a batch replayed after a restart
-  finds its snapshot already current and writes nothing, so totals are never
-  doubled.
+  in their own key. Each micro-batch appends only the keys it changed, marked with
+  the batch id, and readers take the latest row of each key. A batch replayed after
+  a restart appends the same rows again, so totals are never doubled.
 """
 
 from __future__ import annotations
@@ -24,13 +23,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicore.functions.parsing import exact_money, parse_date, parse_number
+from clinicore.functions.parsing import parse_date, parse_number, sum_money
 from clinicore.functions.text import na_to_null
 from clinicore.operators.cleaning import drop_sparse_rows
 from clinicore.plans.clean import clean_stream_rows
+from clinicore.plans.patient_flow import first_event, known_events, wait_minutes
 from clinicore.plans.specs import APPOINTMENTS, BILLS, TableSpec
 from clinicore.sources.extracts import text_schema
-from clinicore.sources.warehouse import Warehouse
+
+VISIT_EVENTS = "event_id bigint, appointment_id string, event_type string, event_at timestamp_ntz, score bigint"
 
 
 @dataclass(frozen=True)
@@ -104,22 +105,19 @@ def dedupe_bills(spark: SparkSession, source: str, paths: StreamPaths, available
     return _run(writer, available_now)
 
 
-def _publish(spark: SparkSession, paths: StreamPaths, table: str):
-    warehouse = Warehouse(spark, paths.tables)
-
+def _aggregate_query(agg: DataFrame, paths: StreamPaths, table: str, available_now: bool):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        warehouse.write(table, batch, token=f"batch{batch_id:012d}")
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{paths.tables}/{table}")
 
-    return publish
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint).foreachBatch(publish)
+    return _run(writer, available_now)
 
 
-def _aggregate_query(spark: SparkSession, agg: DataFrame, paths: StreamPaths, table: str, available_now: bool):
-    writer = (
-        agg.writeStream.outputMode("complete")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_publish(spark, paths, table))
-    )
-    return _run(writer, available_now)
+def _latest(spark: SparkSession, paths: StreamPaths, table: str, *keys: str) -> DataFrame:
+    """The current row of each key of a running aggregate."""
+    log = spark.read.parquet(f"{paths.tables}/{table}")
+    values = F.struct(*[c for c in log.columns if c not in (*keys, "_batch")])
+    return log.groupBy(*keys).agg(F.max_by(values, "_batch").alias("_row")).select(*keys, "_row.*")
 
 
 def billable_rows(raw_bills: DataFrame) -> DataFrame:
@@ -133,9 +131,9 @@ def daily_bill_totals(spark: SparkSession, source: str, paths: StreamPaths, avai
     """Running bill count and exact total per bill date."""
     rows = billable_rows(read_landing(spark, source, BILLS))
     agg = rows.groupBy("bill_date").agg(
-        F.count(F.lit(1)).alias("n_bills"), F.sum(exact_money("amount")).alias("_total")
+        F.count(F.lit(1)).alias("n_bills"), sum_money("amount").alias("total")
     )
-    return _aggregate_query(spark, agg, paths, "daily_bill_totals", available_now)
+    return _aggregate_query(agg, paths, "daily_bill_totals", available_now)
 
 
 def doctor_daily_load(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True):
@@ -144,7 +142,7 @@ def doctor_daily_load(spark: SparkSession, source: str, paths: StreamPaths, avai
     agg = cleaned.groupBy("doctor_id", "appointment_date").agg(
         F.count(F.lit(1)).alias("n_appointments"), F.count_if(F.col("status") == "No-Show").alias("n_no_show")
     )
-    return _aggregate_query(spark, agg, paths, "doctor_daily_load", available_now)
+    return _aggregate_query(agg, paths, "doctor_daily_load", available_now)
 
 
 def appointment_null_profile(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True):
@@ -152,22 +150,37 @@ def appointment_null_profile(spark: SparkSession, source: str, paths: StreamPath
     raw = read_landing(spark, source, APPOINTMENTS)
     aggs = [F.count(F.lit(1)).alias("n_rows")] + [F.count_if(F.col(c).isNull()).alias(c) for c in APPOINTMENTS.columns]
     agg = raw.agg(*aggs)
-    return _aggregate_query(spark, agg, paths, "appointment_null_profile", available_now)
+    return _aggregate_query(agg, paths, "appointment_null_profile", available_now)
+
+
+def watch_waits(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True):
+    """Earliest check-in and start of care per appointment, from the front desk's events."""
+    events = spark.readStream.schema(VISIT_EVENTS).parquet(source)
+    timed = known_events(events).where(F.col("kind").isin("checked_in", "seen"))
+    agg = timed.groupBy("appointment_id").agg(first_event("checked_in").alias("checked_in_at"), first_event("seen").alias("seen_at"))
+    return _aggregate_query(agg, paths, "waits", available_now)
+
+
+def read_long_waits(spark: SparkSession, paths: StreamPaths, minutes: float = 30) -> DataFrame:
+    """Patients who waited longer than ``minutes`` after check-in or were never seen.
+
+    A late event corrects or withdraws an alert, because each read judges the latest times.
+    """
+    waits = _latest(spark, paths, "waits", "appointment_id").withColumn("wait_minutes", wait_minutes())
+    return waits.where(F.col("checked_in_at").isNotNull() & (F.col("seen_at").isNull() | (F.col("wait_minutes") > minutes)))
 
 
 def read_daily_bill_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    t = Warehouse(spark, paths.tables).read("daily_bill_totals")
-    return t.select("bill_date", "n_bills", F.col("_total").cast("double").alias("total"))
+    return _latest(spark, paths, "daily_bill_totals", "bill_date")
 
 
 def read_doctor_daily_load(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return Warehouse(spark, paths.tables).read("doctor_daily_load")
+    return _latest(spark, paths, "doctor_daily_load", "doctor_id", "appointment_date")
 
 
 def read_appointment_null_profile(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    t = Warehouse(spark, paths.tables).read("appointment_null_profile")
+    t = _latest(spark, paths, "appointment_null_profile")
     cols = list(APPOINTMENTS.columns)
     return t.unpivot(["n_rows"], cols, "column_name", "n_missing").select(
         "column_name", "n_rows", F.col("n_missing").cast("long")
     )
-

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
+
 from clinicore.plans.clean import clean_table, read_raw
 from clinicore.plans.specs import SPECS
-from clinicore.sources.extracts import text_schema
+from clinicore.plans.quality import import_profile
+from clinicore.sources.extracts import read_text_table, text_schema
 from tests.conftest import assert_same_rows
 from tests.golden import ROWS, write_golden
 
@@ -21,3 +25,19 @@ def test_csv_and_parquet_extracts_clean_alike(spark):
         from_csv = clean_table(SPECS[name], read_raw(spark, csv_dir, name, fmt="csv")).table
         from_parquet = clean_table(SPECS[name], read_raw(spark, parquet_dir, name)).table
         assert_same_rows(from_csv, from_parquet.collect())
+
+
+def test_each_file_follows_its_own_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    # made-up values with quotes, commas, line breaks and padding
+    files = {"1 a.csv": 'a,b\n1," x, ""y""\r\nz "\n,N/A\n', "2.csv": 'b,extra,"a"\r\n two ,0,2\r\n', "3.csv": "a,b\n3,four\n"}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as out:
+            out.write(text)
+    found = read_text_table(spark, folder, ["a", "b"], fmt="csv")
+    want = [("1", ' x, "y"\r\nz '), ("2", " two "), ("3", "four"), (None, None)]
+    assert_same_rows(found, want)
+    profile = {tuple(r) for r in import_profile({"t": found}).collect()}
+    assert profile == {("t", "a", 4, 3, 3, 3), ("t", "b", 4, 3, 3, 20)}
+    with pytest.raises(ValueError, match="extra"):
+        read_text_table(spark, folder, ["a", "extra"], fmt="csv")

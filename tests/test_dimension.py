@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import duckdb
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from clinicore.operators.graph import connected_components, star_edges
 from clinicore.operators.sequence import running_max_before
 from clinicore.plans import jobs
 from clinicore.plans.clean import clean_table, read_raw
-from clinicore.plans.dimension import merge_by_key, duplicate_clusters
+from clinicore.plans.dimension import duplicate_clusters, merge_by_key, split_in_order, upsert_table
 from clinicore.plans.specs import SPECS
+from clinicore.sources.warehouse import Warehouse
 from tests.conftest import assert_same_rows
 
 
@@ -110,3 +112,14 @@ def test_late_rows_equal_duckdb(spark, small_dir):
         ") WHERE date_diff('day', appointment_date, hw) > 30"
     ).fetchall()
     assert_same_rows(got, want)
+
+
+def test_upsert_into_a_table_that_holds_rows(spark):
+    schema = "patient_id string, city string, src_file string, src_row long"
+    made = spark.createDataFrame([("P1", "old", "f", 0), ("P2", "kept", "f", 1), (None, "x", "f", 2), ("P1", "newer", "f", 3), ("P1", "newest", "f", 4), ("P3", "new", "f", 5)], schema)
+    earlier, later = split_in_order(made)
+    assert (earlier.count(), later.count()) == (3, 3)
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    for part, cities in ((earlier, {"P1": "old", "P2": "kept"}), (later, {"P1": "newest", "P2": "kept", "P3": "new"}), (made, {"P1": "newest", "P2": "kept", "P3": "new"})):
+        stored = upsert_table(warehouse, "patients", part, "patient_id")
+        assert {r["patient_id"]: r["city"] for r in stored.collect()} == cities and stored.count() == len(cities)

@@ -63,6 +63,42 @@ def test_utilization(spark):
     ]
 
 
+def test_retention(spark):
+    made = visits(spark, [
+        ("A1", "P1", "D", "2023-12-31", "Completed"), ("A1", "P1", "D", "2023-12-31", "Completed"), ("A2", "P1", "D", "2024-02-01", "Completed"), ("A3", "P1", "D", "2024-02-09", "Completed"),
+        ("A4", "P2", "D", "2023-12-01", "Completed"), ("A5", "P2", "D", "2024-01-01", "No-Show"), ("A6", "P3", "D", "2024-02-29", "Completed"),
+    ])
+    assert rows(flow.retention_cohorts(made)) == [("2023-12", 0, 2, 2, 1.0), ("2023-12", 2, 2, 1, 0.5), ("2024-02", 0, 1, 1, 1.0)]
+
+
+BEDS = "bed_id long, hospital_branch string, reading_at timestamp_ntz, occupied boolean"
+
+
+def test_bed_occupancy(spark):
+    readings = [
+        (1, "N", T("2024-01-01 18:00"), True), (1, "N", T("2024-01-02 06:00"), False), (1, "N", T("2024-01-03 00:00"), True), (1, "N", T("2024-01-01 18:00"), True),
+        # at one time, occupied comes before free and branch N before S
+        (2, "N", T("2024-01-01 00:00"), False), (2, "S", T("2024-01-01 00:00"), True), (2, "T", T("2024-01-01 00:00"), True), (2, "S", T("2024-01-01 01:30"), False),
+        (3, "N", T("2024-01-01 00:00"), True), (3, None, T("2024-01-01 09:00"), True), (None, "N", T("2024-01-01 09:00"), True),
+    ]
+    found = flow.bed_occupancy_by_day(spark.createDataFrame(readings, BEDS))
+    assert rows(found) == [
+        ("N", D("2024-01-01"), 1, 6.0, 6.0, 1.0, True), ("N", D("2024-01-02"), 1, 24.0, 6.0, 0.25, False), ("S", D("2024-01-01"), 1, 1.5, 1.5, 1.0, True),
+    ]
+
+
+def test_scorecard(spark):
+    seen = [("A1", T("2024-01-05 09:00"), 20.0, 3), ("A2", T("2024-01-06 09:00"), 50.0, None), ("A3", T("2024-02-06 09:00"), None, 4), ("A4", None, 1.0, 1)]
+    journeys = spark.createDataFrame(seen, "appointment_id string, checked_in_at timestamp_ntz, wait_minutes double, score long")
+    beds = spark.createDataFrame([(D("2024-01-01"), 24.0, 24.0), (D("2024-01-02"), 8.0, 0.0)], "day date, observed_hours double, occupied_hours double")
+    made = visits(spark, [("A1", "P1", "D9", "2024-01-05", "Completed"), ("A2", "P1", "D9", "2024-01-06", "Completed")])
+    assert rows(flow.kpi_scorecard(journeys, beds, flow.returned_visits(made))) == [
+        ("2024-01", "average_wait_minutes", 35.0, 30.0, False), ("2024-01", "bed_occupancy_rate", 0.75, 0.85, True),
+        ("2024-01", "patient_satisfaction", 3.0, 4.0, False), ("2024-01", "readmission_rate", 0.5, 0.1, False), ("2024-02", "patient_satisfaction", 4.0, 4.0, True),
+    ]
+
+
 def test_jobs_run_on_odd_tables(spark, odd_dir):
-    for job in (jobs.appointment_journeys, jobs.no_show_by_lead_time, jobs.readmission_within_30_days, jobs.patient_lifetime_value, jobs.doctor_utilization):
+    for job in (jobs.appointment_journeys, jobs.no_show_by_lead_time, jobs.readmission_within_30_days, jobs.patient_lifetime_value, jobs.doctor_utilization,
+                jobs.patient_retention_cohorts, jobs.bed_occupancy_by_day, jobs.monthly_kpi_scorecard):
         assert job(spark, odd_dir).count() > 0

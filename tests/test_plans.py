@@ -51,3 +51,10 @@ def test_stored_tables_take_pushed_filters(spark, small_dir):
     text = plan_text(query)
     assert "PushedFilters: [IsNotNull(bill_date), GreaterThanOrEqual(bill_date,2025-01-01)]" in text
     assert "ReadSchema: struct<bill_id:string,bill_date:date,amount:double>" in text
+
+
+def test_views_join_without_nested_loops_and_read_bills_once(spark, small_dir):
+    for job in (jobs.analysis_view, jobs.analysis_view_by_treatment):
+        text = plan_text(job(spark, small_dir))
+        assert "NestedLoop" not in text and "Cartesian" not in text
+        assert text.count("ReadSchema: struct<bill_id:") == 1

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clinicore.plans import reports as rep
 from clinicore.plans.clean import clean_tables
@@ -45,3 +46,14 @@ def test_age_points_without_fanout(odd_tables, odd_view):
 
 def test_specializations_without_fanout(odd_tables, odd_view):
     assert_same_rows(rep.appointments_by_specialization_direct(odd_tables), rep.appointments_by_specialization(odd_view).collect())
+
+
+def test_age_points_of_top_specializations_without_fanout(odd_tables, odd_view):
+    assert_same_rows(rep.age_vs_billing_direct(odd_tables, AS_OF), rep.age_vs_billing(odd_view).collect())
+    assert_same_rows(rep.age_vs_billing_direct(odd_tables, AS_OF, 2), rep.age_vs_billing(odd_view, 2).collect())
+
+
+def test_one_very_large_amount_stops_no_revenue_report(odd_tables):
+    bills = odd_tables["bills"].withColumn("amount", F.lit(1e40))
+    for report in (rep.revenue_trend_direct, rep.top_doctors_by_revenue_direct, rep.top_doctors_by_id_direct):
+        assert report({**odd_tables, "bills": bills}).agg(F.max("revenue")).first()[0] >= 1e40

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -77,3 +78,29 @@ def test_null_profile_matches_batch_profile(spark, small_dir, work):
     n = raw.count()
     for c in APPOINTMENTS.columns:
         assert got[c] == (n, raw.where(F.col(c).isNull()).count())
+
+
+def test_wait_alerts_are_corrected_by_late_events(spark, work):
+    landing, paths = os.path.join(work, "landing"), stream.StreamPaths(os.path.join(work, "job"))
+    at = lambda text: dt.datetime.fromisoformat(f"2024-01-01 {text}")
+
+    def land(*events):
+        rows = [(i, a, kind, at(time), None) for i, (a, kind, time) in enumerate(events)]
+        spark.createDataFrame(rows, stream.VISIT_EVENTS).write.mode("append").parquet(landing)
+        stream.watch_waits(spark, landing, paths)
+        return sorted(tuple(r) for r in stream.read_long_waits(spark, paths).collect())
+
+    first = land(("A", "checked_in", "09:00"), ("B", " Checked_In", "09:00"), ("C", "checked_in", "09:00"), ("D", "checked_in", "09:00"), ("D", "seen", "08:00"))
+    assert first == [(a, at("09:00"), None, None) for a in "ABC"]
+    second = land(("A", "seen", "09:30"), ("B", "seen", "09:45"), ("B", "seen", "09:45"))
+    assert second == [("B", at("09:00"), at("09:45"), 45.0), ("C", at("09:00"), None, None)]
+    assert land(("B", "seen", "09:10"), ("A", "checked_in", "08:59")) == [("A", at("08:59"), at("09:30"), 31.0), ("C", at("09:00"), None, None)]
+
+
+def test_a_batch_stores_only_the_days_it_changes(spark, work):
+    landing, paths = os.path.join(work, "landing"), stream.StreamPaths(os.path.join(work, "job"))
+    for day in ("2024-01-01", "2024-01-02"):
+        spark.createDataFrame([("B", "P", "T", day, "1e40", "Cash", "Paid")], text_schema(BILLS.columns)).write.mode("append").parquet(landing)
+        stream.daily_bill_totals(spark, landing, paths)
+    assert spark.read.parquet(f"{paths.tables}/daily_bill_totals").count() == 2
+    assert {r["total"] for r in stream.read_daily_bill_totals(spark, paths).collect()} == {1e40}
