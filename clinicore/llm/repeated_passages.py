@@ -201,29 +201,37 @@ def merged_runs(runs: list[list[tuple]]) -> Iterator[tuple[int, bytes, tuple]]:
             node //= 2
 
 
-def repeated_starts(group: list[tuple[bytes, bytes, int]], length: int, window: int) -> list[np.ndarray]:
+def repeated_starts(group: list[tuple[bytes, bytes, int]], length: int, window: int, cells: int = 1_000_000) -> list[np.ndarray]:
     """For each (suffix, left, copies) of one context, which of its strings repeat, first to last.
 
     A string that starts d bytes before the anchor is fixed by the last d bytes of ``left``
-    and the first ``window - 1 - d`` bytes after the context. Both hashes are read from
-    running sums, and equal pairs are counted, a few places at a time.
+    and the first ``window - 1 - d`` bytes after the context. Both hashes are running sums,
+    carried from one block of places to the next, and equal pairs are counted; a block has
+    about ``cells`` hashes, so that a context with many surroundings needs little more than
+    their bytes.
     """
     size, core = len(group), length - window + 1
     powers = POWERS[0].up[:window]
-    before, after = np.zeros((size, window), np.uint64), np.zeros((size, window), np.uint64)
+    before, after = np.zeros((size, window), np.uint8), np.zeros((size, window), np.uint8)
     reach = np.zeros((size, 2), np.int64)
     for i, (suffix, left, _) in enumerate(group):
         reach[i] = window - 1 - (len(suffix) - core), len(left)
-        before[i, 1 : len(left) + 1] = BYTE_VALUE[np.frombuffer(left, np.uint8)[::-1]] * powers[1 : len(left) + 1]
-        after[i, 1 : len(suffix) - core + 1] = BYTE_VALUE[np.frombuffer(suffix, np.uint8)[core:]] * powers[1 : len(suffix) - core + 1]
-    before, after = np.cumsum(before, axis=1), np.cumsum(after, axis=1)
+        before[i, 1 : len(left) + 1] = np.frombuffer(left, np.uint8)[::-1]
+        after[i, 1 : len(suffix) - core + 1] = np.frombuffer(suffix, np.uint8)[core:]
     copies = np.array([n for _, _, n in group])
     found = np.zeros((size, window), bool)
-    for d in range(0, window, step := max(1, 4_000_000 // size)):
-        places = np.arange(d, min(window, d + step))
-        inside = (places >= reach[:, :1]) & (places <= reach[:, 1:])
-        row, column = np.nonzero(inside)
-        keys = mixed(mixed(before[row, places[column]]) + after[row, window - 1 - places[column]] + places[column].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    step = max(1, cells // size)
+    blocks = [np.arange(d, min(window, d + step)) for d in range(0, window, step)]
+    terms = lambda table, columns: BYTE_VALUE[table[:, columns]] * powers[columns]
+    left_sum = np.zeros((size, 1), np.uint64)
+    right_sum = sum(terms(after, b).sum(axis=1, keepdims=True) for b in blocks)
+    for places in blocks:
+        left_sums = left_sum + np.cumsum(terms(before, places), axis=1)
+        shed = np.cumsum(terms(after, window - 1 - places), axis=1)
+        right_sums = right_sum - np.concatenate((np.zeros((size, 1), np.uint64), shed[:, :-1]), axis=1)
+        left_sum, right_sum = left_sums[:, -1:], right_sum - shed[:, -1:]
+        row, column = np.nonzero((places >= reach[:, :1]) & (places <= reach[:, 1:]))
+        keys = mixed(mixed(left_sums[row, column]) + right_sums[row, column] + places[column].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         _, same = np.unique(keys, return_inverse=True)
         found[row, places[column]] = np.bincount(same, copies[row])[same] > 1
     return [found[i, low : high + 1][::-1] for i, (low, high) in enumerate(reach)]

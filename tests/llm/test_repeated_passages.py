@@ -6,7 +6,7 @@ from hashlib import sha256
 
 import pytest
 
-from clinicore.llm.repeated_passages import merged_runs, common_prefix, repeated_passages
+from clinicore.llm.repeated_passages import common_prefix, merged_runs, repeated_passages, repeated_starts, units
 from tests.llm.conftest import documents
 
 
@@ -46,6 +46,27 @@ def test_odd_table(spark, odd_documents):
     assert found(odd_documents) == want
 
 
+@pytest.mark.parametrize("cells", [1, 100, 1_000_000])
+def test_one_context_in_many_surroundings_in_blocks_of_any_size(cells):
+    length, window = 24, 16
+    core = length - window + 1
+    units(b"x" * length, length, window)  # prepares the hash powers
+    pick = random.Random(7)
+    sides = lambda: "".join(pick.choices("ab", k=pick.randint(0, 4))).encode()
+    group = []
+    while len(group) < 60:
+        left, right = b"c" * pick.randint(0, 8) + sides(), sides() + b"d" * pick.randint(0, 12)
+        left, right = left[-(window - 1) :], right[: window - 1]
+        if len(left) + len(right) >= window - 1:
+            group.append((b"k" * core + right, left, pick.choice([1, 1, 1, 2])))
+    strings = [[(left + suffix)[p : p + length] for p in range(len(left + suffix) - length + 1)] for suffix, left, _ in group]
+    # The same string may only start at the same distance from the context.
+    starts = [[(len(left) - p, s) for p, s in enumerate(own)] for (_, left, _), own in zip(group, strings)]
+    seen = Counter(s for own, (_, _, n) in zip(starts, group) for s in own for _ in range(n))
+    found = repeated_starts(group, length, window, cells)
+    assert [f.tolist() for f in found] == [[seen[s] > 1 for s in own] for own in starts]
+
+
 @pytest.mark.parametrize("runs", [1, 2, 5, 8])
 def test_merge_gives_order_and_common_prefixes(runs):
     pick = random.Random(runs)
