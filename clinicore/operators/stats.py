@@ -95,16 +95,37 @@ def grouped_percentiles(
     group_cols: Sequence[str],
     value_col: str,
     probs: dict[str, float],
+    blocks: int = 256,
 ) -> DataFrame:
     """Exact percentiles per group with linear interpolation (position ``p*(n-1)`` from 0).
 
-    Values are first counted per (group, value) with partial aggregation, so a
-    group costs memory by its distinct values, and ranks come from a running sum
-    over a window partitioned by the group keys. Returns the group columns, ``n``
-    and one column per entry of ``probs``.
+    Values are first counted per (group, value) with partial aggregation. A group's
+    distinct values are then cut into ``blocks`` of about equal size, which are ranked by
+    separate tasks and offset by the sizes of the blocks before them. Returns the group
+    columns, ``n`` and one column per entry of ``probs``.
     """
-    counts = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    return percentiles_from_counts(counts, group_cols, value_col, "_c", probs)
+    g = list(group_cols)
+    counts = checkpoint(df.where(F.col(value_col).isNotNull()).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_c")))
+    cuts = counts.groupBy(*g).agg(F.percentile_approx(value_col, [i / blocks for i in range(1, blocks)], 10_000).alias("_cuts"))
+    placed = join_groups(counts, cuts, g).withColumn("_block", F.size(F.filter("_cuts", lambda cut: cut < F.col(value_col)))).drop("_cuts")
+    w = Window.partitionBy(*g)
+    offsets = (
+        placed.groupBy(*g, "_block")
+        .agg(F.sum("_c").alias("_size"))
+        .withColumn("_before", F.sum("_size").over(w.orderBy("_block")) - F.col("_size"))
+        .withColumn("_n", F.sum("_size").over(w))
+        .drop("_size")
+    )
+    so_far = Window.partitionBy(*g, "_block").orderBy(value_col)
+    ranked = join_groups(placed, offsets, [*g, "_block"]).withColumn("_upto", F.col("_before") + F.sum("_c").over(so_far))
+    return interpolated(ranked.withColumn("_from", F.col("_upto") - F.col("_c")), g, value_col, probs)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach one row per group to its members; a null key is a group like any other."""
+    named = groups.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+    return rows.join(named, same).drop(*[f"_key_{k}" for k in keys])
 
 
 def percentiles_from_counts(
@@ -122,6 +143,11 @@ def percentiles_from_counts(
         .withColumn("_n", F.sum(count_col).over(w))
         .withColumn("_from", F.col("_upto") - F.col(count_col))
     )
+    return interpolated(ranked, g, value_col, probs)
+
+
+def interpolated(ranked: DataFrame, g: list[str], value_col: str, probs: dict[str, float]) -> DataFrame:
+    """Percentiles from values that know the ranks they take, ``_from`` up to ``_upto`` of ``_n``."""
     aggs = [F.first("_n").alias("n")]
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("_n") - 1)

@@ -41,9 +41,11 @@ def test_extreme_values_resolve(spark):
 
 def test_grouped_percentiles_match_numpy(spark):
     rows = [("a", float(v)) for v in [1, 2, 3, 4, 10]] + [("b", float(v)) for v in [7, 7, 8]] + [("b", None)]
+    many = [float(v * v % 1013) for v in range(3000)]
+    rows += [(None, v) for v in many]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: r for r in grouped_percentiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}).collect()}
-    for g, vals in {"a": [1, 2, 3, 4, 10], "b": [7, 7, 8]}.items():
+    for g, vals in {"a": [1, 2, 3, 4, 10], "b": [7, 7, 8], None: many}.items():
         q1, med, q3 = np.percentile(vals, [25, 50, 75])
         assert (got[g]["q1"], got[g]["med"], got[g]["q3"]) == pytest.approx((q1, med, q3))
         assert got[g]["n"] == len(vals)
