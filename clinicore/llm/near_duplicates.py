@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicore.llm.shingles import mixed, seeded, shingles
@@ -64,8 +64,13 @@ def set_key(found: np.ndarray) -> int:
     return int(mixed(np.array([mixed(found).sum(dtype=np.uint64) + np.uint64(len(found))]))[0].astype(np.int64)) if len(found) else 0
 
 
+def row_name() -> Column:
+    """A hash of id and text, by which a row's text is found again whatever its id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+
+
 def signatures(docs: DataFrame, width: int, trees: int, length: int) -> DataFrame:
-    """(doc_id, key, n_bytes, nodes, sketch) per row; nodes are the trie nodes the text falls in."""
+    """(doc_id, row, key, n_bytes, nodes, sketch) per row; nodes are the trie nodes the text falls in."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, tree = seeded(length, 5), seeded(trees, 6)
@@ -83,11 +88,11 @@ def signatures(docs: DataFrame, width: int, trees: int, length: int) -> DataFram
                 else:
                     nodes.append([])
                     sketches.append(b"")
-            columns = [batch["doc_id"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n_bytes", "nodes", "sketch"])
+            columns = [batch["doc_id"], batch["row"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "key", "n_bytes", "nodes", "sketch"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, key long, n_bytes long, nodes array<long>, sketch binary")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_name().alias("row"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(run, "doc_id long, row long, key long, n_bytes long, nodes array<long>, sketch binary")
 
 
 def candidate_links(texts: DataFrame) -> DataFrame:
@@ -147,12 +152,9 @@ def roots(found: np.ndarray) -> np.ndarray:
 
 def compare(rows: list[dict], width: int, threshold: float) -> Iterator[tuple[int, int, int]]:
     """(key, root, links) for the texts of one pair of parts that have links."""
-    rows = list({r["key"]: r for r in rows}.values())
-    found = [shingles(r["text"], width) for r in rows]
-    kept = [i for i, s in enumerate(found) if set_key(s) == rows[i]["key"]]  # a repeated id can bring another text
-    rows, found = [rows[i] for i in kept], [found[i] for i in kept]
     if len(rows) < 2:
         return
+    found = [shingles(r["text"], width) for r in rows]
     sketches = np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint8).reshape(len(rows), SKETCH)
     across = rows[0]["low"] != rows[0]["high"]
     for group in separate(sketches, threshold - SKETCH_SLACK):
@@ -199,8 +201,8 @@ def exact_links(docs: DataFrame, texts: DataFrame, components: DataFrame, width:
         F.ceil(F.greatest(F.sum("n_bytes") / PART_BYTES, F.count(F.lit(1)) / PART_TEXTS)).cast("int").alias("parts")
     )
     members = members.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
-    body = docs.select(F.col("doc_id").cast("long").alias("first_id"), F.col("text").cast("binary").alias("text"))
-    members = body.join(members.withColumnRenamed("first_id", "_id"), F.col("first_id").eqNullSafe(F.col("_id")))
+    body = docs.select(row_name().alias("row"), F.col("text").cast("binary").alias("text"))
+    members = body.join(members, "row").dropDuplicates(["row"])  # rows that repeat id and text bring it once
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     paired = members.select("component", "parts", "part", "key", "copies", "sketch", "text", other)
     placed = paired.select(
@@ -221,6 +223,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, tre
         rows.groupBy("key").agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("doc_id").alias("first_id"),
+            F.min("row").alias("row"),
             F.first("n_bytes").alias("n_bytes"),
             F.first("nodes").alias("nodes"),
             F.first("sketch").alias("sketch"),

@@ -70,5 +70,16 @@ def test_null_ids_and_empty_table(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+def test_near_copies_with_null_and_repeated_ids(spark):
+    words = [f"w{i}" for i in range(120)]
+    near = [" ".join([*words[:i], f"own{i}", *words[i:]]) for i in range(12)]
+    other = [" ".join([*words[:i:-1], f"own{i}", *words[i::-1]]) for i in range(3)]
+    ids = [None] * 6 + [3, 3, 3, 4, 5, 6] + [3, None, 7]
+    df = documents(spark, [(i, t, "en", "s") for i, t in zip(ids + [None], [*near, *other, near[0]])])
+    got = sorted(((r.doc_id or 0, r.class_id, r.n_links, r.class_size) for r in near_duplicates(df).collect()))
+    first = [(i or 0, 3, 12, 13) for i in [*ids[:12], None]]
+    assert got == sorted(first + [(i or 0, 3, 2, 3) for i in ids[12:]])
+
+
 def test_prefixes_shorten_until_the_recall_is_reached():
     assert prefix_length(0.8, 0.999, 48) == 9 and prefix_length(0.8, 0.99999, 48) < 9
