@@ -40,9 +40,11 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
-    find = language_of(fit_profiles(training_rows(docs)))
-    return docs.where(find(F.col("text"))["lang_pred"] != UNDETERMINED)
+    """Drop documents without a recognisable language; when no language can be learned, those without a letter."""
+    profiles = fit_profiles(training_rows(docs))
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(profiles)(F.col("text"))["lang_pred"] != UNDETERMINED)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
