@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicore.llm.language import in_part
@@ -34,6 +34,8 @@ LOOK_ALIKES = dict(zip("авеіјкмнорстухѕԁԛԝαβεικνορτυ
 #: Digits and signs, and the letters they stand for. The letter l is folded to i, because 1 stands for both.
 STAND_INS = dict(zip("013457@$l", "oieastasi", strict=True))
 BEGINNINGS = range(4, 10)
+#: A task passes its counts on when it holds so many terms.
+FLUSH_TERMS = 500_000
 
 
 class Folding(dict):
@@ -98,28 +100,44 @@ def phrases_of(automaton) -> Callable[[str | None], set[str]]:
     return phrases
 
 
-def document_counts(rows: DataFrame, extract: Callable[[str | None], Iterable[str]], keep: set[str] | None = None) -> DataFrame:
+def document_counts(rows: DataFrame, extract: Callable[[str | None], Iterable[str]]) -> DataFrame:
     """(term, toxic, clean): in how many texts of each label a term occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0: Counter(), 1: Counter()}
+
+        def flush() -> pa.RecordBatch:
+            terms = list(seen[0].keys() | seen[1].keys())
+            columns = [pa.array(terms, pa.string()), *(pa.array([seen[k][t] for t in terms], pa.int64()) for k in (1, 0))]
+            for counter in seen.values():
+                counter.clear()
+            return pa.RecordBatch.from_arrays(columns, ["term", "toxic", "clean"])
+
         for batch in batches:
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                found = extract(text)
-                seen[label].update(found if keep is None else keep.intersection(found))
-        terms = list(seen[0].keys() | seen[1].keys())
-        columns = [pa.array(terms, pa.string()), *(pa.array([seen[k][t] for t in terms], pa.int64()) for k in (1, 0))]
-        yield pa.RecordBatch.from_arrays(columns, ["term", "toxic", "clean"])
+                seen[label].update(extract(text))
+                if len(seen[0]) + len(seen[1]) > FLUSH_TERMS:
+                    yield flush()
+        yield flush()
 
     counted = rows.mapInArrow(count, "term string, toxic long, clean long")
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def evidence(t: int, c: int, n_t: int, n_c: int) -> float:
-    """Log-likelihood ratio that a term's rate differs between toxic and clean texts."""
-    part = lambda k, n, p: (k * math.log(p) if k else 0) + ((n - k) * math.log(1 - p) if n > k else 0)
+def log_odds(n_t: int, n_c: int) -> Column:
+    """How much more frequent a counted term is in toxic than in clean texts."""
+    return F.log((F.col("toxic") + 0.5) / (n_t + 1) / ((F.col("clean") + 0.5) / (n_c + 1)))
+
+
+def evidence(n_t: int, n_c: int) -> Column:
+    """Log-likelihood ratio that a counted term's rate differs between toxic and clean texts."""
+    t, c = F.col("toxic"), F.col("clean")
     both = (t + c) / (n_t + n_c)
-    return 2 * (part(t, n_t, t / n_t) + part(c, n_c, c / n_c) - part(t, n_t, both) - part(c, n_c, both)) if n_t and n_c else 0.0
+
+    def part(k: Column, n: int, p: Column) -> Column:
+        return F.when(k > 0, k * F.log(p)).otherwise(0.0) + F.when(k < n, (n - k) * F.log(1 - p)).otherwise(0.0)
+
+    return 2 * (part(t, n_t, t / n_t) + part(c, n_c, c / n_c) - part(t, n_t, both) - part(c, n_c, both))
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[float, ...]:
@@ -141,24 +159,20 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, parts: int, held_out: int,
     return docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["id"]).select(docs["text"], "label")
 
 
-def fit_lexicon(
-    docs: DataFrame, labels: DataFrame, parts: int = 5, held_out: int = 0, max_labelled: int = 20_000, max_terms: int = 20_000
-) -> Lexicon:
+def fit_lexicon(docs: DataFrame, labels: DataFrame, parts: int = 5, held_out: int = 0, max_labelled: int = 20_000) -> Lexicon:
     """Learn terms, exceptions and the score curve from the labelled rows outside the held-out part."""
     rows = checkpoint(labelled_rows(docs, labels, parts, held_out, max_labelled))
     size = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     n_t, n_c = size.get(1, 0), size.get(0, 0)
     if not n_t or not n_c:
         return Lexicon()
-    frequent = document_counts(rows.where("label = 1"), terms_of).where("toxic >= 3").orderBy(F.col("toxic").desc(), "term").limit(max_terms)
-    candidates = {r["term"] for r in frequent.collect()}
-    counted = document_counts(rows, terms_of, candidates).collect()
-    least = 2 * math.log(max(len(counted), 2)) + 2
-    odds = lambda r: math.log((r["toxic"] + 0.5) / (n_t + 1) / ((r["clean"] + 0.5) / (n_c + 1)))
-    weights = {r["term"]: odds(r) for r in counted if odds(r) > math.log(4) and evidence(r["toxic"], r["clean"], n_t, n_c) > least}
-    lexicon = Lexicon(weights)
-    phrases = document_counts(rows, phrases_of(lexicon_automaton(lexicon))).where("clean >= 3").orderBy(F.col("clean").desc(), "term").limit(max_terms)
-    lexicon.weights |= {r["term"]: 0.0 for r in phrases.collect() if odds(r) < 0}
+    odds = log_odds(n_t, n_c)
+    counted = checkpoint(document_counts(rows, terms_of).where("toxic >= 3"))
+    least = 2 * math.log(max(counted.count(), 2)) + 2
+    telling = counted.where((odds > math.log(4)) & (evidence(n_t, n_c) > least))
+    lexicon = Lexicon({r["term"]: r["weight"] for r in telling.select("term", odds.alias("weight")).collect()})
+    phrases = document_counts(rows, phrases_of(lexicon_automaton(lexicon))).where((F.col("clean") >= 3) & (odds < 0))
+    lexicon.weights |= {r["term"]: 0.0 for r in phrases.select("term").collect()}
     measured = [(r["strength"], r["density"], r["label"]) for r in measure(rows, lexicon, "label").collect()]
     data = np.array(measured, float)
     lexicon.curve = fit_curve(data[:, :2], data[:, 2])

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import zlib
 
 from clinicore.llm.toxicity import fit_lexicon, folded_words, score_toxicity
@@ -29,5 +30,17 @@ def test_folding_and_exceptions(spark):
     assert not any(r.predicted for r in score_toxicity(df, fit_lexicon(df, labels.limit(0))).collect())
 
 
+def test_rare_toxic_words_beside_many_common_ones(spark):
+    pick = random.Random(5)
+    common = " ".join("".join(pick.choices("abcdefghkmnpqr", k=10)) for _ in range(4_000))
+    ids = [i for i in range(400) if zlib.crc32(str(i).encode()) % 5][:250]
+    toxic, clean = ids[:50], ids[50:]
+    texts = {i: "some stones" for i in ids} | {i: common for i in [*toxic[:20], *clean[:80]]}
+    texts |= {i: "you vrelk" for i in toxic[-12:]}  # an insult made up for the test
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in ids], "doc_id long, toxic long")
+    lexicon = fit_lexicon(documents(spark, [(i, t, "en", "s") for i, t in texts.items()]), labels)
+    assert lexicon.weights[" vreik "] > 0
+
+
 def test_folded_words():
     assert folded_words("Cáfé l1l​y") == ["cafe", "iiiy"]
