@@ -1,10 +1,10 @@
-"""Exact duplicate texts, found through an extendible-hash index on shared files.
+"""Exact duplicate texts, grouped by hash key and bytes and stored as an index on shared files.
 
 Two texts are equal when they are identical after deleting ASCII white space.
 Of each group of equal texts the row with the most code points in its original
 text stays, then the one with the smallest ``doc_id``.
 
-The index works like an extendible hash table whose buckets are key ranges:
+The groups are stored like an extendible hash table whose buckets are key ranges:
 
 1. every row becomes a narrow index record: 64-bit hash key, SHA-256 digest, length;
 2. texts with the same hash key form a chain, in which their bytes are compared. This
