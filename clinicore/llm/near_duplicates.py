@@ -1,13 +1,13 @@
-"""Near-duplicate documents: an n-gram Jaccard join over a MinHash LSH forest.
+"""Near-duplicate documents: an n-gram Jaccard join over banded MinHash signatures.
 
 Two texts are linked when their sets of five-word shingles have a Jaccard similarity of
 0.8 or more. Links are found in four steps:
 
 1. Every text gets a key (a hash of its shingle set), so that copies are one vertex, and
-   a MinHash signature, cut into the labels of ``trees`` prefix tries. Matched prefixes
-   start long and are shortened until a pair at the threshold meets in some trie with
-   the target recall (``prefix_length``).
-2. Texts that meet in a trie node are linked to the node's smallest key; connected
+   a MinHash signature, cut into ``trees`` bands. All bands have the greatest length with
+   which a pair at the threshold agrees in some band with the target recall
+   (``prefix_length``); by default about 1 in 1,000 such pairs is missed.
+2. Texts that agree in a band (a node) are linked to the node's smallest key; connected
    components of these links hold all candidates for each other.
 3. The texts of a component are brought together, in pairs of parts when they are many,
    and compared: a sketch of the signature separates what is far apart, and the exact
@@ -70,7 +70,7 @@ def row_name() -> Column:
 
 
 def signatures(docs: DataFrame, width: int, trees: int, length: int) -> DataFrame:
-    """(doc_id, row, key, n_bytes, nodes, sketch) per row; nodes are the trie nodes the text falls in."""
+    """(doc_id, row, key, n_bytes, nodes, sketch) per row; nodes are hashes of the text's bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, tree = seeded(length, 5), seeded(trees, 6)
@@ -96,7 +96,7 @@ def signatures(docs: DataFrame, width: int, trees: int, length: int) -> DataFram
 
 
 def candidate_links(texts: DataFrame) -> DataFrame:
-    """(src, dst): every text of a trie node linked to the node's smallest key."""
+    """(src, dst): every text of a node linked to the node's smallest key."""
     nodes = texts.select("key", F.explode("nodes").alias("node"))
     shared = nodes.groupBy("node").agg(F.min("key").alias("root"), F.max("key").alias("last")).where("root < last").drop("last")
     return nodes.join(shared, "node").where("key <> root").select(F.col("key").alias("src"), F.col("root").alias("dst")).distinct()
