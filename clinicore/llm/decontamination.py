@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicore.operators.lineage import checkpoint
+from clinicore.operators.lineage import checkpoint, store
 
 #: ASCII letters in lower case, digits and non-ASCII bytes stay; everything else separates words.
 FOLD = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
@@ -113,7 +113,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, width: int = 10, bl
         frequency = document_frequencies(docs, {x for w in own for x in w.split(b" ")})
         held = context.broadcast((join_tokens(own, frequency), own))
         rows = rows.mapInArrow(search(held, last=block == blocks - 1), "doc_id long, text binary, spans array<int>, items array<string>, n_words long, n_hit long")
-        rows = rows if block == blocks - 1 else rows.drop("n_words", "n_hit")
+        # Stored between blocks, so that no task holds more than one of them.
+        rows = rows if block == blocks - 1 else store(rows.drop("n_words", "n_hit"))
     items = F.array_sort("items")
     return rows.select(
         "doc_id",

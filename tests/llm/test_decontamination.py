@@ -46,6 +46,12 @@ def test_matches_brute_force(spark, block):
     assert sorted((tuple(r) for r in got), key=str) == expected([d[:2] for d in DOCS], ITEMS)
 
 
+def test_a_task_searches_one_block(spark, capsys):
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    benchmark_overlap(documents(spark, DOCS), items, block_windows=4).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_odd_tables(spark, odd_documents, odd_dir):
     items = spark.read.parquet(f"{odd_dir}/benchmark.parquet")
     want = expected([(r.doc_id, r.text) for r in odd_documents.collect()], [(r.item_id, r.text) for r in items.collect()])
