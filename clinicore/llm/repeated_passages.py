@@ -25,6 +25,7 @@ empty result; columns other than ``doc_id`` and ``text`` are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from hashlib import sha256
 
 import numpy as np
@@ -52,7 +53,10 @@ class Powers:
         self.up, self.down = (np.multiply.accumulate(s) for s in steps)
 
 
-POWERS: list[Powers] = []
+@cache
+def powers() -> Powers:
+    """The table of this process, filled on first use."""
+    return Powers(SEGMENT + 4096)
 
 
 def units(data: bytes, length: int, window: int) -> tuple[np.ndarray, ...]:
@@ -62,9 +66,7 @@ def units(data: bytes, length: int, window: int) -> tuple[np.ndarray, ...]:
 
 
 def part_units(data: bytes, offset: int, length: int, window: int) -> tuple[np.ndarray, ...]:
-    if not POWERS:
-        POWERS.append(Powers(SEGMENT + 4096))
-    up, down, n = POWERS[0].up, POWERS[0].down, len(data)
+    up, down, n = powers().up, powers().down, len(data)
     padded, grams = data + bytes(16), np.empty(n, np.uint64)
     for k in range(min(8, n)):
         grams[k::8] = np.frombuffer(padded, "<u8", (n - k + 7) // 8, k)
@@ -211,7 +213,7 @@ def repeated_starts(group: list[tuple[bytes, bytes, int]], length: int, window:
     their bytes.
     """
     size, core = len(group), length - window + 1
-    powers = POWERS[0].up[:window]
+    up = powers().up[:window]
     before, after = np.zeros((size, window), np.uint8), np.zeros((size, window), np.uint8)
     reach = np.zeros((size, 2), np.int64)
     for i, (suffix, left, _) in enumerate(group):
@@ -222,7 +224,7 @@ def repeated_starts(group: list[tuple[bytes, bytes, int]], length: int, window:
     found = np.zeros((size, window), bool)
     step = max(1, cells // size)
     blocks = [np.arange(d, min(window, d + step)) for d in range(0, window, step)]
-    terms = lambda table, columns: BYTE_VALUE[table[:, columns]] * powers[columns]
+    terms = lambda table, columns: BYTE_VALUE[table[:, columns]] * up[columns]
     left_sum = np.zeros((size, 1), np.uint64)
     right_sum = sum(terms(after, b).sum(axis=1, keepdims=True) for b in blocks)
     for places in blocks:
@@ -242,8 +244,6 @@ def resolve(runs: DataFrame, length: int, window: int) -> DataFrame:
     core = length - window + 1
 
     def merge(table: pa.Table) -> pa.Table:
-        if not POWERS:
-            POWERS.append(Powers(SEGMENT + 4096))
         by_run: dict[int, list[tuple]] = {}
         for r in zip(*(table[c].to_pylist() for c in ("run", "place", "shared", "tail", "left", "context", "content", "copies"))):
             by_run.setdefault(r[0], []).append(r[1:])

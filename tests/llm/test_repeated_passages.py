@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 from collections import Counter
 from hashlib import sha256
 
 import pytest
 
-from clinicore.llm.repeated_passages import common_prefix, merged_runs, repeated_passages, repeated_starts, units
+from clinicore.llm.repeated_passages import common_prefix, merged_runs, repeated_passages, repeated_starts
 from tests.llm.conftest import documents
 
 
@@ -50,7 +52,6 @@ def test_odd_table(spark, odd_documents):
 def test_one_context_in_many_surroundings_in_blocks_of_any_size(cells):
     length, window = 24, 16
     core = length - window + 1
-    units(b"x" * length, length, window)  # prepares the hash powers
     pick = random.Random(7)
     sides = lambda: "".join(pick.choices("ab", k=pick.randint(0, 4))).encode()
     group = []
@@ -82,3 +83,21 @@ def test_merge_gives_order_and_common_prefixes(runs):
     out = [(shared, suffix) for shared, suffix, _ in merged_runs(coded)]
     assert [s for _, s in out] == sorted(every)
     assert all(shared == common_prefix(a, b) for (_, a), (shared, b) in zip(out, out[1:]))
+
+
+FRESH_WORKERS = """
+import sys
+from clinicore.llm.repeated_passages import repeated_passages
+from clinicore.session import build_session
+
+work = {"spark.checkpoint.dir": sys.argv[1], "spark.python.worker.reuse": "false"}
+spark = build_session(master="local[2]", shuffle_partitions=2, extra=work, driver_memory="1g")
+rows = [(i, end * 3 + "0123456789" * 4 + end) for i, end in enumerate("abcdef")]
+found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), length=24, window=16).collect()
+print(sorted((r.doc_id, r.n_removed, r.n_spans) for r in found))
+"""
+
+
+def test_every_task_in_a_new_python_worker(tmp_path):
+    run = subprocess.run([sys.executable, "-c", FRESH_WORKERS, str(tmp_path)], capture_output=True, text=True, timeout=300)
+    assert run.stdout.strip() == str([(i, 40, 1) for i in range(6)]), run.stderr[-2000:]
