@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicore.llm.class_model import language_model_scores
 from clinicore.llm.decontamination import benchmark_overlap
+from clinicore.llm.divergence import source_divergence
 from clinicore.llm.exact_dedup import exact_duplicates
 from clinicore.llm.language import fit_profiles, predict_language, training_rows
 from clinicore.llm.mixing import mix_decisions
 from clinicore.llm.near_duplicates import near_duplicates
 from clinicore.llm.repeated_passages import repeated_passages
+from clinicore.llm.sharding import shard_documents
 from clinicore.llm.token_counts import context_limits, default_rank_path, length_histogram
 from clinicore.llm.toxicity import fit_lexicon, score_toxicity
 
@@ -55,3 +57,11 @@ def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     return repeated_passages(read(spark, source_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shard_documents(read(spark, source_dir, "documents"))
+
+
+def source_word_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return source_divergence(read(spark, source_dir, "documents"))
