@@ -13,6 +13,7 @@ from clinicore.llm.mixing import mix_decisions
 from clinicore.llm.near_duplicates import near_duplicates
 from clinicore.llm.repeated_passages import repeated_passages
 from clinicore.llm.sharding import shard_documents
+from clinicore.llm.token_alignment import default_paths, token_alignment
 from clinicore.llm.token_counts import context_limits, default_rank_path, length_histogram
 from clinicore.llm.toxicity import fit_lexicon, score_toxicity
 
@@ -65,3 +66,7 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_word_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_divergence(read(spark, source_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return token_alignment(read(spark, source_dir, "documents"), *default_paths())
