@@ -1,16 +1,12 @@
 """Approximate aggregates for the largest tables: bounded memory per task.
 
 - distinct counts: HyperLogLog++ (``approx_count_distinct``);
-- quantiles: Greenwald-Khanna summaries (``percentile_approx``), rank error at
-  most ``n / accuracy``;
 - heavy hitters: counts per key with partial aggregation, of which each task keeps its
   ``k`` largest; the counts are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +16,6 @@ def approx_distinct_by(df: DataFrame, group: str, value: str, rsd: float = 0.01)
     return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("n"))
 
 
-def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], accuracy: int = 10_000) -> list[float | None]:
-    """Quantiles of ``value`` with rank error at most ``count / accuracy``, in one pass."""
-    row = df.agg(F.percentile_approx(value, list(probs), accuracy).alias("q")).first()
-    return list(row["q"]) if row["q"] is not None else [None] * len(probs)
-
-
 def heavy_hitters(df: DataFrame, key: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent non-null keys with their counts; ties go to the smaller key."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))

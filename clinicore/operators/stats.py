@@ -76,13 +76,23 @@ def exact_order_statistics(df: DataFrame, col: str | Column, ranks: Sequence[int
 
 def exact_medians(df: DataFrame, cols: Sequence[str], bins: int = BINS) -> dict[str, float | None]:
     """Exact median of each column: the middle value, or the mean of the two middle values. None when empty."""
-    if not cols:
-        return {}
-    counts = value_counts(df, {c: F.col(c) for c in cols})
+    return medians_of_counts(value_counts(df, {c: F.col(c) for c in cols}), cols, bins) if cols else {}
+
+
+def medians_of_counts(counts: DataFrame, names: Sequence[str], bins: int = BINS) -> dict[str, float | None]:
+    """Exact median per column name from stored counts (see :func:`value_counts`)."""
     ranges = column_ranges(counts)
     middle = {c: ((n - 1) // 2, n // 2) for c, (n, _, _) in ranges.items()}
     found = values_at_ranks(counts, middle, {c: r[1:] for c, r in ranges.items()}, bins)
-    return {c: (found[c, middle[c][0]] + found[c, middle[c][1]]) / 2.0 if c in middle else None for c in cols}
+    return {c: (found[c, middle[c][0]] + found[c, middle[c][1]]) / 2.0 if c in middle else None for c in names}
+
+
+def percentiles_of_counts(counts: DataFrame, name: str, percents: Sequence[int]) -> list[float | None]:
+    """For each percentage, the smallest value with that share of all values at or below it, from stored counts."""
+    n, lo, hi = column_ranges(counts).get(name, (0, 0.0, 0.0))
+    ranks = [max(0, -(-p * n // 100) - 1) for p in percents]
+    found = values_at_ranks(counts, {name: ranks}, {name: (lo, hi)}) if n else {}
+    return [found.get((name, r)) for r in ranks]
 
 
 def exact_median(df: DataFrame, col: str, bins: int = BINS) -> float | None:

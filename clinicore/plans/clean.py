@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from clinicore.functions.parsing import parse_date, parse_number, parse_time
 from clinicore.functions.text import normalize_title, normalize_upper, strip_unicode
 from clinicore.operators.cleaning import drop_incomplete_rows, fill_values, is_sparse, missing_count
-from clinicore.operators.stats import exact_medians
+from clinicore.operators.lineage import checkpoint
+from clinicore.operators.stats import exact_medians, medians_of_counts
 from clinicore.plans.concurrent import run_all
 from clinicore.plans.specs import SPECS, TableSpec
 from clinicore.sources.extracts import read_text_table, spread_rows, table_path
@@ -168,6 +169,22 @@ def clean_one(spark: SparkSession, source_dir: str, table: str, *columns: str) -
     return clean_table(SPECS[table], read_raw(spark, source_dir, table), columns=columns or None).table
 
 
+def clean_value_counts(spec: TableSpec, raw: DataFrame, column: str) -> DataFrame:
+    """(name, v, n): how often each value of a median-filled column occurs in the clean table.
+
+    For reports on that column alone. The raw rows are read once: counting them per parsed
+    value, all and those that are complete but for this column, gives both the
+    median and what it fills.
+    """
+    parsed = fill_values(parse_columns(spec, drop_sparse(spec, raw)), spec.constant_fill)
+    complete = missing_count([c for c in spec.columns if c != column]) == 0 if spec.drop_incomplete else F.lit(True)
+    counts = checkpoint(parsed.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("kept"), F.count_if(complete).alias("n")))
+    name = F.lit(column).alias("name")
+    median = medians_of_counts(counts.where("v is not null").select(name, "v", F.col("kept").alias("n")), [column])[column]
+    filled = counts.where("n > 0").select(name, F.coalesce("v", F.lit(median).cast("double")).alias("v"), "n").where("v is not null")
+    return checkpoint(filled.groupBy("name", "v").agg(F.sum("n").alias("n")))
+
+
 def audit_counts(ct: CleanTable) -> DataFrame:
     """Rows and missing cells before and after cleaning, one row for the table.
 

@@ -19,9 +19,10 @@ from clinicore.plans import quality
 from clinicore.plans import reports as rep
 from clinicore.functions.parsing import month_label
 from clinicore.operators import sketches
+from clinicore.operators.stats import percentiles_of_counts
 from clinicore.plans import forecast, models
 from clinicore.plans import patient_flow as flow
-from clinicore.plans.clean import clean_all, clean_one, clean_table, clean_tables, drop_sparse, parse_columns, read_raw, read_raw_tables
+from clinicore.plans.clean import clean_all, clean_one, clean_table, clean_tables, clean_value_counts, drop_sparse, parse_columns, read_raw, read_raw_tables
 from clinicore.plans.dimension import duplicate_clusters, golden_records, split_in_order, upsert_table
 from clinicore.plans.pipeline import (
     clean_datasets,
@@ -173,11 +174,12 @@ def appointment_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def billing_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.billing_distribution(clean_one(spark, source_dir, "bills"))
+    return rep.amount_distribution(clean_value_counts(SPECS["bills"], read_raw(spark, source_dir, "bills"), "amount"))
 
 
 def age_vs_billing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.age_vs_billing_direct(clean_tables(spark, source_dir, columns=VIEW_INPUTS), AS_OF)
+    columns = {**BILLING_KEYS, "patients": ("patient_id", "date_of_birth")}
+    return rep.age_vs_billing_direct(clean_tables(spark, source_dir, columns=columns), AS_OF)
 
 
 def age_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -423,8 +425,8 @@ def approx_distinct_patients_by_month(spark: SparkSession, source_dir: str) -> D
 
 
 def approx_billing_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    amounts = clean_one(spark, source_dir, "bills")
-    qs = sketches.approx_quantiles(amounts, "amount", [p / 100 for p in BILLING_PERCENTILES])
+    counts = clean_value_counts(SPECS["bills"], read_raw(spark, source_dir, "bills"), "amount")
+    qs = percentiles_of_counts(counts, "amount", BILLING_PERCENTILES)
     return spark.createDataFrame(list(zip(BILLING_PERCENTILES, qs)), "p int, amount double")
 
 

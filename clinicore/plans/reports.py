@@ -24,9 +24,9 @@ from clinicore.functions.parsing import (
 )
 from clinicore.functions.text import full_name, normalize_upper, recode
 from clinicore.operators.relational import count_matrix_long, first_per_key, group_sum_money, keep_top_groups, observed_values, top_k
-from clinicore.operators.stats import exact_median, percentiles_from_counts
-from clinicore.operators.lineage import checkpoint_small
-from clinicore.plans.view import analysis_view
+from clinicore.operators.stats import medians_of_counts, percentiles_from_counts, value_counts
+from clinicore.operators.lineage import checkpoint_small, store
+from clinicore.plans.concurrent import run_all
 
 REPORT_NAMES = (
     "revenue_trend",
@@ -157,41 +157,44 @@ def appointment_heatmap(appointments: DataFrame) -> DataFrame:
 
 
 def billing_distribution(bills: DataFrame, bins: int = 40) -> DataFrame:
-    """Equal-width histogram of bill amounts with the overall mean and exact median.
+    """Equal-width histogram of bill amounts with the overall mean and exact median."""
+    return amount_distribution(value_counts(bills, {"amount": F.col("amount")}), bins)
+
+
+def amount_distribution(counts: DataFrame, bins: int = 40) -> DataFrame:
+    """:func:`billing_distribution` from stored counts of the amounts (columns ``name``, ``v``, ``n``).
 
     Bin ``b`` covers ``[lo + b*w, lo + (b+1)*w)``; the last bin also holds the
     maximum. A constant column uses ``lo - 0.5`` to ``hi + 0.5``. Empty bins are
     present.
     """
-    spark = bills.sparkSession
-    amounts = bills.select(F.col("amount").cast("double").alias("x")).where(F.col("x").isNotNull())
-    aggs = [F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n"), F.avg("x").alias("mean")]
-    s = amounts.agg(*aggs).first()
-    if s["n"] == 0:
+    spark = counts.sparkSession
+    s = counts.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("n"), sum_money(F.col("v") * F.col("n")).alias("total")).first()
+    if not s["n"]:
         return spark.createDataFrame([], "bin int, bin_lo double, bin_hi double, n bigint, mean double, median double")
     lo, hi = float(s["lo"]), float(s["hi"])
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     w = (hi - lo) / bins
-    median = exact_median(amounts, "x")
-    raw_bin = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1))
+    median = medians_of_counts(counts, ["amount"])["amount"]
+    raw_bin = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1))
     edge_lo = F.lit(lo) + raw_bin * F.lit(w)
     edge_hi = F.lit(lo) + (raw_bin + 1) * F.lit(w)
     fixed = (
-        F.when(F.col("x") < edge_lo, raw_bin - 1)
-        .when((F.col("x") >= edge_hi) & (raw_bin < bins - 1), raw_bin + 1)
+        F.when(F.col("v") < edge_lo, raw_bin - 1)
+        .when((F.col("v") >= edge_hi) & (raw_bin < bins - 1), raw_bin + 1)
         .otherwise(raw_bin)
     )
-    counts = amounts.select(F.greatest(F.least(fixed, F.lit(bins - 1)), F.lit(0)).alias("bin")).groupBy("bin").count()
+    held = counts.groupBy(F.greatest(F.least(fixed, F.lit(bins - 1)), F.lit(0)).alias("bin")).agg(F.sum("n").alias("n"))
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (
-        grid.join(counts, "bin", "left")
+        grid.join(held, "bin", "left")
         .select(
             "bin",
             (F.lit(lo) + F.col("bin") * F.lit(w)).alias("bin_lo"),
             (F.lit(lo) + (F.col("bin") + 1) * F.lit(w)).alias("bin_hi"),
-            F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("n"),
-            F.lit(float(s["mean"])).alias("mean"),
+            F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+            F.lit(float(s["total"]) / s["n"]).alias("mean"),
             F.lit(median).cast("double").alias("median"),
         )
         .orderBy("bin")
@@ -297,10 +300,15 @@ def _row_counts(df: DataFrame, key: str, alias: str) -> DataFrame:
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(alias))
 
 
+def _visit_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Appointments per patient and doctor id."""
+    return tables["appointments"].groupBy("patient_id", "doctor_id").agg(F.count(F.lit(1)).alias("_visits"))
+
+
 def _visit_side(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Per (patient, doctor id) visit-side row counts, and the doctor rows without id."""
     docs_per_id = _row_counts(tables["doctors"], "doctor_id", "_docs")
-    visits = tables["appointments"].groupBy("patient_id", "doctor_id").agg(F.count(F.lit(1)).alias("_visits"))
+    visits = _visit_counts(tables)
     per_doctor = visits.join(docs_per_id, "doctor_id", "left").select(
         "patient_id", "doctor_id", "_visits", F.coalesce("_docs", F.lit(0)).alias("_docs")
     )
@@ -345,43 +353,63 @@ def _bill_totals_per_patient(tables: dict[str, DataFrame]) -> DataFrame:
     return weighted_bills(tables).groupBy("patient_id").agg(sum_money("_amt").alias("_bsum"))
 
 
-def _revenue_by_doctor_label(tables: dict[str, DataFrame], totals: DataFrame, labels: list[str]) -> DataFrame:
-    """View revenue per value of doctor columns ``labels``, from bill totals per patient.
+def _doctor_weights(doctors: DataFrame, visits: DataFrame, labels: list[str]) -> tuple[DataFrame, DataFrame]:
+    """How often the view repeats a bill with each value of doctor columns ``labels``.
 
-    A patient's total is credited to each label once per (appointment, doctor row) that
-    has it; patients without appointments credit the labels of the doctors without id.
+    Per patient with appointments, once for each appointment and doctor row that has the value (``_w``); and for
+    any other patient, whose bills meet the doctors without id.
     """
-    per_doctor, idless = _visit_side(tables)
-    labelled = tables["doctors"].where(F.col("doctor_id").isNotNull()).select("doctor_id", *labels)
-    weights = per_doctor.join(labelled, "doctor_id").groupBy("patient_id", *labels).agg(F.sum("_visits").alias("_w"))
+    labelled = doctors.where(F.col("doctor_id").isNotNull()).select("doctor_id", *labels)
+    weights = visits.join(labelled, "doctor_id").groupBy("patient_id", *labels).agg(F.sum("_visits").alias("_w"))
+    others = doctors.where(F.col("doctor_id").isNull()).groupBy(*labels).agg(F.count(F.lit(1)).alias("_w"))
+    return weights, others
+
+
+def _stored_with_visits(tables: dict[str, DataFrame], billed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``billed`` and the appointments per patient and doctor, stored side by side as both are read twice."""
+    stored = run_all({"billed": lambda: store(billed), "visits": lambda: store(_visit_counts(tables))})
+    return stored["billed"], stored["visits"]
+
+
+def _revenue_by_doctor_label(tables: dict[str, DataFrame], labels: list[str]) -> DataFrame:
+    """View revenue per value of doctor columns ``labels``, from bill totals per patient."""
+    totals, visits = _stored_with_visits(tables, _bill_totals_per_patient(tables))
+    weights, others = _doctor_weights(tables["doctors"], visits, labels)
     parts = totals.join(weights, "patient_id").select(*labels, (F.col("_bsum") * F.col("_w")).alias("_r"))
-    no_visit = totals.join(tables["appointments"].select("patient_id"), "patient_id", "left_anti")
-    no_visit_total = no_visit.agg(sum_money("_bsum").alias("r")).first()["r"]
+    no_visit_total = totals.join(visits, "patient_id", "left_anti").agg(sum_money("_bsum").alias("r")).first()["r"]
     if no_visit_total is not None:
-        counts = idless.groupBy(*labels).agg(F.count(F.lit(1)).alias("_c"))
-        parts = parts.unionByName(counts.select(*labels, (F.lit(no_visit_total) * F.col("_c")).alias("_r")))
+        parts = parts.unionByName(others.select(*labels, (F.lit(no_visit_total) * F.col("_w")).alias("_r")))
     return group_sum_money(parts, labels, "_r")
 
 
 def top_doctors_by_revenue_direct(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
     """:func:`top_doctors_by_revenue` of the analysis view, from per-key counts."""
     names = ["first_name", "last_name"]
-    top = top_k(_revenue_by_doctor_label(tables, _bill_totals_per_patient(tables), names), k, "revenue", names)
+    top = top_k(_revenue_by_doctor_label(tables, names), k, "revenue", names)
     return top.select(full_name(*names).alias("doctor_name"), "revenue")
 
 
 def age_vs_billing_direct(tables: dict[str, DataFrame], as_of: _dt.date | None = None, k: int = 6) -> DataFrame:
-    """:func:`age_vs_billing` of the analysis view; only doctors of the top specializations take part in its fan-out.
+    """:func:`age_vs_billing` of the analysis view, from per-key counts.
 
-    Only patient rows with a usable age make points, so only they repeat an amount.
+    Every clean table is read once. Amounts with an age are stored with the number of their
+    treatment's rows; ranking and result join them to the doctors' specializations, and
+    only the points of the top specializations are repeated as the view repeats them.
     """
-    aged = tables["patients"].where(age_years("date_of_birth", as_of).isNotNull())
-    billed = tables["bills"].join(aged.select("patient_id").distinct(), "patient_id", "left_semi")
-    totals = _bill_totals_per_patient({**tables, "bills": billed, "patients": aged})
-    ranked = top_k(_revenue_by_doctor_label(tables, totals, ["specialization"]), k, "revenue", ["specialization"])
-    top = F.col("specialization").isin([r["specialization"] for r in ranked.collect()])
-    view = analysis_view({**tables, "patients": aged, "bills": billed, "doctors": tables["doctors"].where(top)}, as_of)
-    return view.where(top).na.drop(subset=["age", "amount"]).select("specialization", "age", "amount")
+    aged = tables["patients"].select("patient_id", age_years("date_of_birth", as_of).alias("age")).where("age is not null")
+    rows = _row_counts(tables["treatments"], "treatment_id", "_t")
+    amounts = tables["bills"].join(aged, "patient_id").join(rows, "treatment_id", "left").select("patient_id", "age", "amount", _times("_t").alias("_t"))
+    amounts, visits = _stored_with_visits(tables, amounts)
+    weights, others = _doctor_weights(tables["doctors"], visits, ["specialization"])
+    # One row: the specializations of doctors without id.
+    listed = others.agg(F.collect_list(F.struct("specialization", "_w")).alias("_others"))
+    no_visit = amounts.join(visits, "patient_id", "left_anti").crossJoin(listed).select("age", "amount", "_t", F.inline("_others"))
+    points = amounts.join(weights, "patient_id").select("age", "amount", "_t", "specialization", "_w").unionByName(no_visit)
+    points = points.where("specialization is not null").select("specialization", "age", "amount", (F.col("_t") * F.col("_w")).alias("_n"))
+    sums = points.groupBy("specialization").agg(sum_money(F.col("amount") * F.col("_n")).alias("revenue"))
+    top = [r["specialization"] for r in top_k(sums, k, "revenue", ["specialization"]).collect()]
+    repeated = points.where(F.col("specialization").isin(top)).withColumn("_n", F.explode(F.sequence(F.lit(1).cast("long"), "_n")))
+    return repeated.select("specialization", "age", "amount")
 
 
 def top_doctors_by_id_direct(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:

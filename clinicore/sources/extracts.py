@@ -33,30 +33,43 @@ def table_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{table}.{fmt}"
 
 
+def first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a text file, compressed or not; nothing after it is decoded."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return jvm.java.io.BufferedReader(text).readLine()
+    finally:
+        stream.close()
+
+
 def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files below ``path`` by the column names in their first line."""
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-    # Ids grow in row order within a partition, so a file's first line has the smallest one.
-    first = lines.withColumn("place", F.monotonically_increasing_id()).where("start = 0").groupBy("file").agg(F.min_by("value", "place").alias("line"))
+    """The files below ``path`` by the column names in their first line; empty files have none."""
     found: dict[tuple[str, ...], list[str]] = {}
-    for row in first.groupBy("line").agg(F.collect_list("file").alias("files")).collect():
-        names = next(csv.reader([row["line"].removeprefix("\ufeff")]))
-        found.setdefault(tuple(names), []).extend(sorted(unquote(f) for f in row["files"]))
+    for file in sorted(unquote(f) for f in spark.read.text(path).inputFiles()):
+        line = first_line(spark, file)
+        if line is not None:
+            found.setdefault(tuple(next(csv.reader([line.removeprefix("\ufeff")]))), []).append(file)
     return found
 
 
-def read_csv_by_header(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str, columns: Sequence[str], line_breaks: bool = True) -> DataFrame:
     """Comma-separated files as text; each file's own header says where its columns are.
 
     Files with the same header are read together. Quoted fields keep their commas, quotes
-    (doubled) and line breaks. A file without one of the ``columns`` fails the read.
+    (doubled) and line breaks. A file without one of the ``columns`` fails the read. Files with line
+    breaks in quotes cannot be split: for large files known to have none, ``line_breaks=False``
+    lets many tasks read each of them.
     """
     parts = []
     for names, files in csv_headers(spark, path).items():
         missing = [c for c in columns if c not in names]
         if missing:
             raise ValueError(f"{files[0]} has no column {', '.join(missing)}")
-        reader = spark.read.schema(text_schema(names)).options(header="true", escape='"', multiLine="true")
+        reader = spark.read.schema(text_schema(names)).options(header="true", escape='"', multiLine=str(line_breaks).lower())
         parts.append(reader.csv(files).select(*columns))
     if not parts:
         raise ValueError(f"{path} has no header line")
