@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from clinicore.plans import operations as ops
 from clinicore.plans import quality
 from clinicore.plans import reports as rep
-from clinicore.functions.parsing import month_label
+from clinicore.functions.parsing import month_label, parse_date
 from clinicore.operators import sketches
 from clinicore.operators.stats import percentiles_of_counts
-from clinicore.plans import forecast, models
+from clinicore.plans import bed_load, forecast, models
 from clinicore.plans import patient_flow as flow
 from clinicore.plans.clean import clean_all, clean_one, clean_table, clean_tables, clean_value_counts, drop_sparse, parse_columns, read_raw, read_raw_tables
 from clinicore.plans.dimension import duplicate_clusters, golden_records, split_in_order, upsert_table
+from clinicore.plans.patient_history import HISTORY_COLUMNS, statements, update_history
 from clinicore.plans.pipeline import (
     clean_datasets,
     extract_datasets,
@@ -36,6 +37,7 @@ from clinicore.plans.specs import SPECS, TABLE_NAMES
 from clinicore.plans.view import analysis_view as build_view
 from clinicore.plans.view import analysis_view_by_treatment as build_view_by_treatment
 from clinicore.session import work_root
+from clinicore.operators.lineage import store
 from clinicore.operators.sequence import late_rows
 from clinicore.sources.extracts import landing_glob, table_path, text_schema
 from clinicore.streaming import jobs as stream
@@ -134,6 +136,22 @@ def patient_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored.select(*SPECS["patients"].columns)
 
 
+def patient_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history after two loads: the earlier half of the extract, then the later one."""
+    raw = read_raw(spark, source_dir, "patients", with_position=True).withColumn("dated", parse_date("registration_date"))
+    rows = store(clean_table(SPECS["patients"], raw, extra_columns=("dated", "src_file", "src_row")).table)
+    wh = Warehouse(spark, job_folder(spark, "patient_history"))
+    for load in split_in_order(rows):
+        history = update_history(wh, "patient_history", statements(load, "dated"))
+    return history.select(*HISTORY_COLUMNS)
+
+
+def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, job_folder(spark, "rejected_rows"))
+    wh.write("rejected_rows", quality.all_rejected_rows({n: quality.read_untouched(spark, source_dir, n) for n in TABLE_NAMES}))
+    return wh.read("rejected_rows")
+
+
 # -- analysis view and reports -------------------------------------------------------
 
 
@@ -494,3 +512,28 @@ def monthly_kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
         bed_occupancy_by_day(spark, source_dir),
         flow.returned_visits(clean_one(spark, source_dir, "appointments")),
     )
+
+
+def bed_peak_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bed_load.bed_peak_load(_log(spark, source_dir, "bed_events"))
+
+
+def occupancy_at_check_in(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bed_load.occupancy_at_check_in(
+        appointment_journeys(spark, source_dir),
+        clean_one(spark, source_dir, "appointments"),
+        clean_one(spark, source_dir, "doctors", "doctor_id", "hospital_branch"),
+        _log(spark, source_dir, "bed_events"),
+    )
+
+
+def return_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flow.return_curve(clean_one(spark, source_dir, "appointments"))
+
+
+def kpi_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flow.kpi_drift(
+        appointment_journeys(spark, source_dir),
+        bed_occupancy_by_day(spark, source_dir),
+        flow.returned_visits(clean_one(spark, source_dir, "appointments")),
+    )

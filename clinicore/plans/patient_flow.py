@@ -6,8 +6,10 @@ compares a patient's visits pair by pair.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,8 +137,8 @@ def retention_cohorts(appointments: DataFrame) -> DataFrame:
     )
 
 
-def bed_occupancy_by_day(events: DataFrame) -> DataFrame:
-    """Observed and occupied bed hours per branch and day.
+def bed_days(events: DataFrame) -> DataFrame:
+    """Observed bed time, cut at midnight: bed_id, hospital_branch, free, day, starts_at, ends_at.
 
     A reading holds until the bed's next one; a bed is not observed before its first and after
     its last. Of several readings at one time, occupied wins, then the first branch by name.
@@ -146,11 +148,15 @@ def bed_occupancy_by_day(events: DataFrame) -> DataFrame:
     until = F.lead("reading_at").over(Window.partitionBy("bed_id").orderBy("reading_at"))
     spans = readings.withColumn("until", until).where("until is not null")
     days = spans.withColumn("day", F.explode(F.expr("sequence(to_date(reading_at), to_date(until))")))
-    inside = F.expr(
-        "timestampdiff(MICROSECOND, greatest(reading_at, cast(day as timestamp_ntz)), least(until, cast(date_add(day, 1) as timestamp_ntz)))"
-    )
+    starts, ends = F.expr("greatest(reading_at, cast(day as timestamp_ntz))"), F.expr("least(until, cast(date_add(day, 1) as timestamp_ntz))")
+    parts = days.select("bed_id", "hospital_branch", "free", "day", starts.alias("starts_at"), ends.alias("ends_at"))
     # A span that ends at midnight has no time on the next day.
-    parts = days.withColumn("micros", inside).where("micros > 0")
+    return parts.where("starts_at < ends_at")
+
+
+def bed_occupancy_by_day(events: DataFrame) -> DataFrame:
+    """Observed and occupied bed hours per branch and day."""
+    parts = bed_days(events).withColumn("micros", F.expr("timestampdiff(MICROSECOND, starts_at, ends_at)"))
     hours = lambda c: F.coalesce(F.sum(c), F.lit(0)) / MICROS_PER_HOUR
     rows = parts.groupBy("hospital_branch", "day").agg(
         F.count_distinct("bed_id").alias("n_beds"),
@@ -161,22 +167,92 @@ def bed_occupancy_by_day(events: DataFrame) -> DataFrame:
     return rows.withColumn("occupancy_rate", rate).withColumn("over_target", F.col("occupancy_rate") > MOST_BEDS_IN_USE)
 
 
-def kpi_scorecard(journeys: DataFrame, occupancy: DataFrame, visits: DataFrame) -> DataFrame:
-    """Monthly waiting time, satisfaction, bed occupancy and readmission against their targets.
+def return_curve(appointments: DataFrame) -> DataFrame:
+    """Chance that a patient is back within so many days of a visit (Kaplan-Meier estimate).
+
+    A visit is a patient's day with a completed appointment. One without a next visit counts as at risk
+    for as long as it could be watched, until the latest visit of all.
+    """
+    visits = appointments.where("status = 'Completed'").select("patient_id", "appointment_date").distinct()
+    gap = F.datediff(F.lead("appointment_date").over(Window.partitionBy("patient_id").orderBy("appointment_date")), "appointment_date")
+    # From here on there is one row per gap, and one per date of visits without a next one.
+    counts = visits.withColumn("gap", gap).groupBy("gap", F.expr("if(gap is null, appointment_date, null)").alias("last_seen")).agg(F.count(F.lit(1)).alias("n"))
+    every = Window.partitionBy()
+    watched = F.datediff(F.max("last_seen").over(every), "last_seen")
+    days = counts.select(F.coalesce("gap", watched).alias("days"), "n", F.expr("if(gap is null, 0, n)").alias("back"))
+    totals = days.groupBy("days").agg(F.sum("n").alias("n"), F.sum("back").alias("n_returned"))
+    at_risk = totals.withColumn("n_at_risk", F.sum("n").over(every.orderBy(F.desc("days")))).where("n_returned > 0")
+    stayed = F.product(1 - F.col("n_returned") / F.col("n_at_risk")).over(every.orderBy("days"))
+    return at_risk.select("days", "n_at_risk", "n_returned", (1 - stayed).alias("p_returned"))
+
+
+# Each KPI with its target; satisfaction should reach it, the others stay within it.
+SATISFACTION = "patient_satisfaction"
+KPI_TARGETS = {"average_wait_minutes": 30.0, SATISFACTION: 4.0, "bed_occupancy_rate": MOST_BEDS_IN_USE, "readmission_rate": 0.10}
+
+
+def kpi_values(journeys: DataFrame, occupancy: DataFrame, visits: DataFrame, name: str, period: Callable[[str], Column]) -> DataFrame:
+    """Waiting time, satisfaction, bed occupancy and readmission per period: columns ``name``, kpi, value.
 
     ``journeys``, ``occupancy`` and ``visits`` come from :func:`appointment_journeys`,
-    :func:`bed_occupancy_by_day` and :func:`returned_visits`.
+    :func:`bed_occupancy_by_day` and :func:`returned_visits`; ``period`` makes the period from a date column.
     """
 
-    def monthly(df: DataFrame, date: str, kpi: str, value: Column, target: float, at_least: bool = False) -> DataFrame:
-        rows = df.where(F.col(date).isNotNull()).groupBy(month_label(date).alias("month")).agg(value.alias("value")).where("value is not null")
-        met = F.col("value") >= target if at_least else F.col("value") <= target
-        return rows.select("month", F.lit(kpi).alias("kpi"), "value", F.lit(target).alias("target"), met.alias("met"))
+    def values(df: DataFrame, date: str, kpi: str, value: Column) -> DataFrame:
+        rows = df.where(F.col(date).isNotNull()).groupBy(period(date).alias(name)).agg(value.alias("value")).where("value is not null")
+        return rows.select(name, F.lit(kpi).alias("kpi"), "value")
 
     parts = [
-        monthly(journeys, "checked_in_at", "average_wait_minutes", F.avg("wait_minutes"), 30.0),
-        monthly(journeys, "checked_in_at", "patient_satisfaction", F.avg("score"), 4.0, at_least=True),
-        monthly(occupancy, "day", "bed_occupancy_rate", F.sum("occupied_hours") / F.sum("observed_hours"), MOST_BEDS_IN_USE),
-        monthly(visits, "appointment_date", "readmission_rate", F.avg(F.col("returned").cast("int")), 0.10),
+        values(journeys, "checked_in_at", "average_wait_minutes", F.avg("wait_minutes")),
+        values(journeys, "checked_in_at", SATISFACTION, F.avg("score")),
+        values(occupancy, "day", "bed_occupancy_rate", F.sum("occupied_hours") / F.sum("observed_hours")),
+        values(visits, "appointment_date", "readmission_rate", F.avg(F.col("returned").cast("int"))),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def kpi_scorecard(journeys: DataFrame, occupancy: DataFrame, visits: DataFrame) -> DataFrame:
+    """The four KPIs per month against their targets (see :func:`kpi_values`)."""
+    target = F.coalesce(*(F.when(F.col("kpi") == kpi, F.lit(t)) for kpi, t in KPI_TARGETS.items()))
+    scored = kpi_values(journeys, occupancy, visits, "month", month_label).withColumn("target", target)
+    met = F.when(F.col("kpi") == SATISFACTION, F.col("value") >= F.col("target")).otherwise(F.col("value") <= F.col("target"))
+    return scored.select("month", "kpi", "value", "target", met.alias("met"))
+
+
+BASELINE_DAYS = 56
+DRIFT_SLACK, DRIFT_LIMIT = 0.5, 5.0
+
+
+def drifts(days: pd.DataFrame) -> pd.DataFrame:
+    """Shifts of one KPI by cumulative sums (CUSUM) over its days in order; see :func:`kpi_drift`."""
+    days = days.sort_values("day", ignore_index=True)
+    found, start = [], 0
+    while start + BASELINE_DAYS < len(days):
+        usual = days["value"][start : start + BASELINE_DAYS]
+        mean, spread = usual.mean(), 0.0 if usual.min() == usual.max() else usual.std()
+        sums = {"up": 0.0, "down": 0.0}
+        since = dict.fromkeys(sums, start + BASELINE_DAYS)
+        start = len(days)
+        for i in range(since["up"], len(days)):
+            z = (days["value"][i] - mean) / spread if spread else 0.0
+            for direction, shift in (("up", z), ("down", -z)):
+                sums[direction] = max(0.0, sums[direction] + shift - DRIFT_SLACK)
+                if not sums[direction]:
+                    since[direction] = i + 1
+            drifted = [d for d in sums if sums[d] > DRIFT_LIMIT]
+            if drifted:
+                found.append((days["kpi"][0], days["day"][i], drifted[0], days["day"][since[drifted[0]]], mean))
+                start = i + 1
+                break
+    return pd.DataFrame(found, columns=["kpi", "detected_on", "direction", "drift_start", "baseline_mean"])
+
+
+def kpi_drift(journeys: DataFrame, occupancy: DataFrame, visits: DataFrame) -> DataFrame:
+    """Days on which one of the four KPIs has shifted from its usual level.
+
+    The first 56 days with a value set the level and its spread. Later deviations, in standard deviations less
+    0.5, are added up, upwards and downwards, never below 0; above 5 the KPI has drifted since the sum was last 0, and
+    the next 56 days set a new level. Each KPI is one group with one row per day.
+    """
+    daily = kpi_values(journeys, occupancy, visits, "day", lambda date: F.to_date(date))
+    return daily.groupBy("kpi").applyInPandas(drifts, "kpi string, detected_on date, direction string, drift_start date, baseline_mean double")

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicore.functions.parsing import parse_date, parse_number, parse_time
-from clinicore.functions.text import normalize_title
-from clinicore.operators.cleaning import is_sparse, missing_count, null_share
-from clinicore.plans.clean import CleanTable, audit_counts, parse_columns
+from clinicore.functions.text import na_to_null, normalize_title
+from clinicore.operators.cleaning import fill_values, is_sparse, missing_count, null_share
+from clinicore.plans.clean import CleanTable, audit_counts, fill_statistics_of, parse_columns
 from clinicore.plans.specs import SPECS, TABLE_NAMES, TableSpec
 from clinicore.sources.extracts import read_text_table, table_path
 
@@ -194,9 +194,26 @@ def exact_duplicate_rows(untouched: dict[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
-def parsed_kept(spec: TableSpec, raw: DataFrame) -> DataFrame:
-    """Rows kept by the sparse rule, parsed but not filled."""
-    return parse_columns(spec, raw.where(~is_sparse(spec.columns, spec.sparse_threshold)))
+def rejected_rows(spec: TableSpec, untouched: DataFrame) -> DataFrame:
+    """The raw rows that cleaning drops, exactly as they arrived, with the reasons.
+
+    ``sparse``, or the columns still null after the fills, whether missing or unreadable.
+    """
+    raw = untouched.select(F.array(*spec.columns).alias("raw_row"), *[na_to_null(c).alias(c) for c in spec.columns])
+    sparse = is_sparse(spec.columns, spec.sparse_threshold)
+    parsed = parse_columns(spec, raw.withColumn("_sparse", sparse))
+    reasons = F.lit(None).cast("array<string>")
+    if spec.drop_incomplete:
+        medians, modes = fill_statistics_of(spec, parsed.where(~F.col("_sparse")), ())
+        parsed = fill_values(parsed, {**medians, **modes, **spec.constant_fill})
+        reasons = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.columns]))
+    rows = parsed.select(F.lit(spec.name).alias("table_name"), F.when(F.col("_sparse"), F.array(F.lit("sparse"))).otherwise(reasons).alias("reasons"), "raw_row")
+    return rows.where(F.size("reasons") > 0)
+
+
+def all_rejected_rows(untouched: dict[str, DataFrame]) -> DataFrame:
+    """:func:`rejected_rows` of all five tables."""
+    return _union_all([rejected_rows(SPECS[n], untouched[n]) for n in TABLE_NAMES])
 
 
 def import_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -8,7 +8,11 @@ import tempfile
 import pytest
 
 from clinicore.plans import jobs
-from tests.golden import write_golden
+from clinicore.plans.clean import clean_tables
+from clinicore.plans.pipeline import load_datasets, run_reports, verify_load_preview
+from clinicore.plans.reports import box_stats
+from clinicore.sources.warehouse import Warehouse
+from tests.golden import ROWS, write_golden
 
 D = dt.date
 
@@ -145,3 +149,49 @@ def test_full_refresh(spark, golden):
         ("patients", 4, 4, "ok"),
         ("treatments", 4, 4, "ok"),
     ]
+
+
+def test_stored_reports(spark, golden):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="reports-", dir="/tmp"))
+    load_datasets(spark, warehouse, clean_tables(spark, golden))
+    counts = dict(rows(run_reports(spark, warehouse, as_of=D(2026, 1, 1)), "report_name", "n_rows"))
+    stored = lambda name, *cols: rows(warehouse.read(name), *cols)
+    want = {
+        "revenue_trend": [("2023-08", 600.0), ("2023-09", 800.0)],
+        "new_patients_trend": [("2022-01", 1), ("2022-02", 3)],
+        "top_doctors_by_revenue": [("Ana Reyes", 200.0), ("Bo Kim", 400.0)],
+        "appointments_by_specialization": [("Cardiology", 1), ("Ear-Nose", 1), ("Neurology", 1)],
+        "payment_status_by_method": [("Card", "Paid", 1), ("Card", "Pending", 1), ("Cash", "Paid", 2), ("Cash", "Pending", 0)],
+        "age_vs_billing": [("Cardiology", 36.0, 100.0), ("Ear-Nose", 46.0, 400.0), ("Neurology", 36.0, 100.0)],
+        "age_by_gender": [("Female", 1, *[36.0] * 5, 0), ("Male", 1, *[46.0] * 5, 0)],
+    }
+    assert {name: stored(name, *warehouse.read(name).columns) for name in want} == want
+    assert {name: counts[name] for name in want} == {name: len(found) for name, found in want.items()}
+    assert (counts["appointment_heatmap"], counts["billing_distribution"]) == (14, 40)
+    busy = warehouse.read("appointment_heatmap").where("n > 0")
+    assert rows(busy, "day_position", "hour", "n") == [(1, 9, 2), (3, 9, 1), (3, 15, 1)]
+    assert rows(warehouse.read("billing_distribution").where("n > 0"), "bin", "n", "mean", "median") == [(b, 1, 325.0, 350.0) for b in (0, 20, 30, 39)]
+
+
+def test_box_whiskers_and_outliers(spark):
+    ages = {"Female": [10, 20, 30, 40, 100, None], "Male": [120, 56, 1, 54, 50, 52], "Other": [7, 7]}
+    points = spark.createDataFrame([(g, a and float(a)) for g, own in ages.items() for a in own], "gender string, age double")
+    assert [tuple(r) for r in box_stats(points, "gender", "age").collect()] == [
+        ("Female", 5, 20.0, 30.0, 40.0, 10.0, 40.0, 1), ("Male", 6, 50.5, 53.0, 55.5, 50.0, 56.0, 2), ("Other", 2, 7.0, 7.0, 7.0, 7.0, 7.0, 0),
+    ]
+
+
+def test_preview_of_stored_tables(spark):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="preview-", dir="/tmp"))
+    keys = {"long": ["b", "é", "a", "B", "a", None, "c"], "short": ["2", None, "10"], "empty": []}
+    for name, own in keys.items():
+        warehouse.write(name, spark.createDataFrame([(k, 1) for k in own], "id string, x int"))
+    found = [tuple(r) for r in verify_load_preview(warehouse, tuple(keys)).collect()]
+    want = {"long": ["B", "a", "a", "b", "c"], "short": ["10", "2", None]}
+    assert sorted(found, key=lambda r: r[:2]) == [(name, i, k) for name, own in want.items() for i, k in enumerate(own, 1)]
+
+
+def test_rejected_rows(spark, golden):
+    found = sorted((r.table_name, r.reasons, r.raw_row) for r in jobs.rejected_rows(spark, golden).collect())
+    dropped = [("appointments", 4, ["appointment_date"]), ("appointments", 5, ["sparse"]), ("bills", 4, ["payment_method"]), ("doctors", 3, ["sparse"])]
+    assert found == sorted((t, why, list(ROWS[t][i])) for t, i, why in dropped)

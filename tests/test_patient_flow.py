@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from clinicore.plans import jobs
 from clinicore.plans import patient_flow as flow
 
@@ -98,7 +100,26 @@ def test_scorecard(spark):
     ]
 
 
+def test_return_curve(spark):
+    days = {"P1": ["2024-01-01", "2024-01-03", "2024-01-08"], "P2": ["2024-01-02", "2024-01-04"], "P3": ["2024-01-11"], "P4": ["2024-01-05"]}
+    made = visits(spark, [("A", p, "D", d, "Completed") for p, ds in days.items() for d in ds] * 2 + [("A", "P1", "D", "2024-01-02", "No-Show")])
+    # gaps 2, 2 and 5; watched until January 11: 3, 7, 0 and 6 days
+    assert rows(flow.return_curve(made)) == [(2, 6, 2, pytest.approx(1 / 3)), (5, 3, 1, pytest.approx(5 / 9))]
+    assert rows(flow.return_curve(made.limit(0))) == []
+
+
+def test_kpi_drift(spark):
+    # 56 usual days between 9 and 11, a quiet one, three high ones, then a level without spread
+    waits = [10.0 + (-1) ** i for i in range(56)] + [10.0, 13.0, 13.0, 13.0] + [20.0] * 60
+    day = lambda i: T("2024-01-01 09:00") + dt.timedelta(days=i)
+    journeys = spark.createDataFrame([(day(i), w, None) for i, w in enumerate(waits)] * 2, "checked_in_at timestamp_ntz, wait_minutes double, score long")
+    beds = spark.createDataFrame([], "day date, observed_hours double, occupied_hours double")
+    seen = spark.createDataFrame([], "appointment_date date, returned boolean")
+    assert rows(flow.kpi_drift(journeys, beds, seen)) == [("average_wait_minutes", day(59).date(), "up", day(57).date(), 10.0)]
+
+
 def test_jobs_run_on_odd_tables(spark, odd_dir):
     for job in (jobs.appointment_journeys, jobs.no_show_by_lead_time, jobs.readmission_within_30_days, jobs.patient_lifetime_value, jobs.doctor_utilization,
-                jobs.patient_retention_cohorts, jobs.bed_occupancy_by_day, jobs.monthly_kpi_scorecard):
+                jobs.patient_retention_cohorts, jobs.bed_occupancy_by_day, jobs.monthly_kpi_scorecard,
+                jobs.bed_peak_load, jobs.occupancy_at_check_in, jobs.return_curve, jobs.kpi_drift, jobs.patient_history):
         assert job(spark, odd_dir).count() > 0
