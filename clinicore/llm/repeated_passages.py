@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicore.llm.shingles import BYTE_VALUE, mixed, seeded
+from clinicore.llm.word_runs import repeated_runs
 from clinicore.operators.lineage import store
 
 SEGMENT = 1 << 20
@@ -302,7 +303,11 @@ def cut_texts(work: DataFrame, length: int, window: int) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, length: int = 400, window: int = 256) -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
+    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, n_repeated_runs.
+
+    The last one also tells of passages shorter than ``length`` bytes, or with other white space or
+    punctuation: runs of 50 words that start anywhere else too. They are counted, not removed.
+    """
     if window & (window - 1) or window + 8 > length:
         raise ValueError("window must be a power of two, at least 8 below length")
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -329,11 +334,13 @@ def repeated_passages(docs: DataFrame, length: int = 400, window: int = 256) ->
         .agg(F.collect_list(F.struct("context", "content", "repeats")).alias("marks"))
     )
     cut = cut_texts(work.drop("open").join(marks, "row", "left"), length, window).dropDuplicates(["row"])
+    runs = repeated_runs(rows.select("row", "text"))
     whole = rows.select("doc_id", "row", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("all_sha256"))
-    return whole.join(cut, "row", "left").select(
+    return whole.join(cut, "row", "left").join(runs, "row", "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
         F.coalesce("kept_sha256", "all_sha256").alias("kept_sha256"),
+        F.coalesce("n_repeated_runs", F.lit(0)).alias("n_repeated_runs"),
     )

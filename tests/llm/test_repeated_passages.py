@@ -27,7 +27,7 @@ def expected(rows, length):
 
 
 def found(df, **options):
-    return sorted((tuple(r) for r in repeated_passages(df, **options).collect()), key=str)
+    return sorted((tuple(r) for r in repeated_passages(df, **options).drop("n_repeated_runs").collect()), key=str)
 
 
 def test_short_strings_against_brute_force(spark):
