@@ -1,9 +1,9 @@
 """Runs of words that occur more than once in a corpus, whatever lies between the words.
 
 Of the parts that a run of ``words`` words holds, half as long, the one with the smallest hash is its
-anchor, and equal runs have equal anchors. Neighbouring runs mostly share one, so a text has few anchors.
-Only texts with an anchor that occurs again are looked at once more, and only their runs with
-such an anchor are counted.
+anchor, and equal runs have equal anchors. Neighbouring runs that share one form a unit. Where an anchor
+occurs once, no run of its unit repeats; where all its units hold the same runs, all of them do.
+Single runs are compared for the other anchors only.
 """
 
 from __future__ import annotations
@@ -42,10 +42,12 @@ def anchored_runs(text: bytes | None, words: int) -> tuple[np.ndarray, np.ndarra
     return parts[place].view(np.int64), place, mixed(parts[:count] * WORD_VALUE[0] + parts[half:]).view(np.int64)
 
 
-def anchor_counts(text: bytes | None, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct anchors of a text and at how many places each stands."""
-    anchor, place, _ = anchored_runs(text, words)
-    return np.unique(anchor[np.diff(place, prepend=-1) > 0], return_counts=True)
+def units(text: bytes | None, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor, content, runs) of each unit: a hash of its runs, and their number."""
+    anchor, place, run = anchored_runs(text, words)
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    content = np.add.reduceat(run, first) if len(first) else run
+    return anchor[first], content, np.diff(np.append(first, len(run)))
 
 
 def repeated_runs(rows: DataFrame, words: int = 50) -> DataFrame:
@@ -54,24 +56,31 @@ def repeated_runs(rows: DataFrame, words: int = 50) -> DataFrame:
     ``rows`` has a ``row`` key, equal for equal rows only, and the text as bytes.
     """
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def all_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["row", "anchor", "content", "runs"]
         for batch in batches:
-            found = [anchor_counts(t, words) for t in batch["text"].to_pylist()]
+            found = [units(t, words) for t in batch["text"].to_pylist()]
             if found:
-                row = np.repeat(batch["row"].to_numpy(), [len(a) for a, _ in found])
-                yield pa.RecordBatch.from_arrays([pa.array(row), *(pa.array(np.concatenate([f[i] for f in found])) for i in (0, 1))], ["row", "anchor", "n"])
+                row = np.repeat(batch["row"].to_numpy(), [len(f[0]) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(row), *(pa.array(np.concatenate([f[i] for f in found]), pa.int64()) for i in range(3))], names)
+                # One row for each text tells how often equal rows occur.
+                yield pa.RecordBatch.from_arrays([batch["row"], *[pa.nulls(len(found), pa.int64())] * 3], names)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text, shared in zip(*(batch[c] for c in ("row", "text", "shared"))):
+            for row, text, anchors in zip(*(batch[c] for c in ("row", "text", "open"))):
                 anchor, _, run = anchored_runs(text.as_py(), words)
-                run, n = np.unique(run[np.isin(anchor, shared.values.to_numpy())], return_counts=True)
+                run, n = np.unique(run[np.isin(anchor, anchors.values.to_numpy())], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(run), row.as_py(), np.int64)), pa.array(run), pa.array(n, pa.int64())], ["row", "run", "n"])
 
-    found = store(rows.mapInArrow(anchors, "row long, anchor long, n long"))
-    again = found.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
-    shared = found.join(again, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("shared"))
-    runs = store(rows.join(shared, "row").mapInArrow(counted, "row long, run long, n long"))
+    found = store(rows.mapInArrow(all_units, "row long, anchor long, content long, runs long"))
+    anchors = found.where("anchor is not null").groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") == F.max("content")).alias("uniform"))
+    shared = found.join(anchors.where("n > 1").drop("n"), "anchor")
+    per_row = store(shared.groupBy("row").agg(F.sum(F.when(F.col("uniform"), F.col("runs"))).alias("whole"), F.collect_set(F.when(~F.col("uniform"), F.col("anchor"))).alias("open")))
+    runs = store(rows.join(per_row.where("size(open) > 0").select("row", "open"), "row").mapInArrow(open_runs, "row long, run long, n long"))
     repeated = runs.groupBy("run").agg(F.sum("n").alias("n")).where("n > 1").select("run")
-    # Equal rows have counted for each other, and each has its own runs only.
-    return runs.distinct().join(repeated, "run").groupBy("row").agg(F.sum("n").alias("n_repeated_runs"))
+    # Equal rows have counted for each other; from here on they are one.
+    single = runs.distinct().join(repeated, "run").groupBy("row").agg(F.sum("n").alias("single"))
+    copies = found.where("anchor is null").groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
+    total = F.expr("coalesce(whole, 0) div copies + coalesce(single, 0)")
+    return per_row.join(copies, "row").join(single, "row", "left").select("row", total.alias("n_repeated_runs"))
