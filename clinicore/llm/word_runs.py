@@ -75,7 +75,8 @@ def repeated_runs(rows: DataFrame, words: int = 50) -> DataFrame:
 
     found = store(rows.mapInArrow(all_units, "row long, anchor long, content long, runs long"))
     anchors = found.where("anchor is not null").groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") == F.max("content")).alias("uniform"))
-    shared = found.join(anchors.where("n > 1").drop("n"), "anchor")
+    # Stored first, so that Spark sees a plain join and can split an anchor that many texts share.
+    shared = found.join(store(anchors.where("n > 1").drop("n")), "anchor")
     per_row = store(shared.groupBy("row").agg(F.sum(F.when(F.col("uniform"), F.col("runs"))).alias("whole"), F.collect_set(F.when(~F.col("uniform"), F.col("anchor"))).alias("open")))
     runs = store(rows.join(per_row.where("size(open) > 0").select("row", "open"), "row").mapInArrow(open_runs, "row long, run long, n long"))
     repeated = runs.groupBy("run").agg(F.sum("n").alias("n")).where("n > 1").select("run")
