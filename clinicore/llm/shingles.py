@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from clinicore.llm.decontamination import FOLD
-
+#: ASCII letters in lower case, digits and non-ASCII bytes stay; everything else separates words.
+FOLD = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 OFFSETS = 1 << 16
 
 
@@ -40,14 +40,19 @@ def word_hashes(text: bytes | None, fold: bytes = FOLD) -> np.ndarray:
     return mixed(np.add.reduceat(BYTE_VALUE[codes[inside]] * PLACE_VALUE[place % OFFSETS], starts))
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each run of ``width`` words, at most as many as there are."""
+    count = len(words) - width + 1
+    total = np.zeros(count, np.uint64)
+    for i in range(width):
+        total += words[i : i + count] * WORD_VALUE[i]
+    return mixed(total)
+
+
 def shingles(text: bytes | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``width`` words; a shorter text is one shingle, an empty one none."""
     words = word_hashes(text)
     width = min(width, len(words))
     if not width:
         return words
-    count = len(words) - width + 1
-    total = np.zeros(count, np.uint64)
-    for i in range(width):
-        total += words[i : i + count] * WORD_VALUE[i]
-    return np.unique(mixed(total))
+    return np.unique(run_hashes(words, width))

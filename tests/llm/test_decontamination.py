@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from clinicore.llm.decontamination import benchmark_overlap
+from clinicore.llm.decontamination import benchmark_overlap, item_windows, join_tokens
+from clinicore.llm.shingles import word_hashes
 from tests.llm.conftest import documents
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -17,7 +18,7 @@ def expected(docs, items):
     windows = set()
     for item, text in items:
         w = cut(text)
-        windows |= {(str(item), tuple(w[i : i + 10])) for i in range(max(1, len(w) - 9)) if w and item is not None}
+        windows |= {(item, tuple(w[i : i + 10])) for i in range(max(1, len(w) - 9)) if w}
     out = []
     for doc_id, text in docs:
         w, hit, names = cut(text), set(), set()
@@ -25,7 +26,7 @@ def expected(docs, items):
             for i in range(len(w) - len(window) + 1):
                 if w[i] == window[0] and tuple(w[i : i + len(window)]) == window:
                     hit.update(range(i, i + len(window)))
-                    names.add(item)
+                    names |= {str(item)} - {"None"}
         out.append((doc_id, len(w), len(hit), len(names), hashlib.sha256(",".join(sorted(names)).encode()).hexdigest(), bool(hit)))
     return sorted(out, key=str)
 
@@ -39,17 +40,26 @@ DOCS = [
 ]
 
 
-@pytest.mark.parametrize("block", [1_000_000, 4])
-def test_matches_brute_force(spark, block):
+@pytest.mark.parametrize("bits", [1 << 25, 8])
+def test_matches_brute_force(spark, bits):
+    """Also with bitmaps so small that they let nearly everything through."""
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
-    got = benchmark_overlap(documents(spark, DOCS), items, block_windows=block).collect()
+    got = benchmark_overlap(documents(spark, DOCS), items, bits=bits).collect()
     assert sorted((tuple(r) for r in got), key=str) == expected([d[:2] for d in DOCS], ITEMS)
 
 
-def test_a_task_searches_one_block(spark, capsys):
-    items = spark.createDataFrame(ITEMS, "item_id long, text string")
-    benchmark_overlap(documents(spark, DOCS), items, block_windows=4).explain()
-    assert capsys.readouterr().out.count("MapInArrow") == 1
+def test_repeated_rows_and_shared_ids(spark):
+    docs = [(1, "short item", "en", "s"), (1, "short item", "en", "s"), (1, "another text", "en", "s"), (None, "free text", "en", "s"), (None, None, "en", "s")]
+    items = spark.createDataFrame(ITEMS + ITEMS, "item_id long, text string")
+    got = benchmark_overlap(documents(spark, docs), items).collect()
+    assert sorted((tuple(r) for r in got), key=str) == expected([d[:2] for d in docs], ITEMS)
+
+
+def test_join_token_is_the_rarest_word(spark):
+    windows = item_windows(spark.createDataFrame([("a", "the old mill"), ("b", "the mill")], "item_id string, text string"), 10)
+    the, old, mill = word_hashes(b"the old mill").view("int64").tolist()
+    counts = spark.createDataFrame([(the, 9), (mill, 5), (old, 2)], "word long, n long")
+    assert {r.word for r in join_tokens(windows, counts).collect()} == {old, mill}
 
 
 def test_odd_tables(spark, odd_documents, odd_dir):
