@@ -24,8 +24,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: bytes | None, fold: bytes = FOLD) -> np.ndarray:
-    """One 64-bit hash per word; ``fold`` maps the bytes of a text, those between words to spaces.
+def placed_words(text: bytes | None, fold: bytes = FOLD) -> tuple[np.ndarray, np.ndarray]:
+    """(first byte, 64-bit hash) of every word; ``fold`` maps the bytes of a text, those between words to spaces.
 
     By default words are runs of letters, digits and non-ASCII characters, ASCII case ignored.
     """
@@ -34,10 +34,15 @@ def word_hashes(text: bytes | None, fold: bytes = FOLD) -> np.ndarray:
     turns = np.flatnonzero(np.diff(inside.view(np.int8), prepend=np.int8(0), append=np.int8(0)))
     lengths = turns[1::2] - turns[::2]
     if not len(lengths):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     starts = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum())) - np.repeat(starts, lengths)
-    return mixed(np.add.reduceat(BYTE_VALUE[codes[inside]] * PLACE_VALUE[place % OFFSETS], starts))
+    return turns[::2], mixed(np.add.reduceat(BYTE_VALUE[codes[inside]] * PLACE_VALUE[place % OFFSETS], starts))
+
+
+def word_hashes(text: bytes | None, fold: bytes = FOLD) -> np.ndarray:
+    """The hashes of ``placed_words``."""
+    return placed_words(text, fold)[1]
 
 
 def run_hashes(words: np.ndarray, width: int) -> np.ndarray:

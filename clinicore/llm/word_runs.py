@@ -15,39 +15,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicore.llm.shingles import WORD_VALUE, mixed, word_hashes
+from clinicore.llm.shingles import WORD_VALUE, mixed, placed_words, run_hashes
 from clinicore.operators.lineage import store
 
 
 PLACE = np.uint64(32)
+#: Short texts are hashed together, up to so many bytes at once.
+TOGETHER = 1 << 18
 
 
-def anchored_runs(text: bytes | None, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, its place, hash) of every run of ``words`` words, an even number up to 128."""
-    half, own = words // 2, word_hashes(text)
+def neighbours(texts: list[bytes | None], size: int = TOGETHER) -> Iterator[slice]:
+    """Cut a list of texts into slices of about ``size`` bytes; a longer text is alone or the last of its slice."""
+    first = held = 0
+    for i, text in enumerate(texts):
+        held += len(text or b"")
+        if held >= size or i == len(texts) - 1:
+            yield slice(first, i + 1)
+            first, held = i + 1, 0
+
+
+def anchored_runs(texts: list[bytes | None], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(index of the text, anchor, its place, hash) of every run of ``words`` words, an even number up to 128."""
+    half = words // 2
+    byte, own = placed_words(b" ".join(t or b"" for t in texts))
     count = len(own) - words + 1
     if count < 1:
-        return (np.empty(0, np.int64),) * 3
-    parts = np.zeros(count + half, np.uint64)
-    for i in range(half):
-        parts += own[i : i + count + half] * WORD_VALUE[i]
-    parts = mixed(parts)
+        return (np.empty(0, np.int64),) * 4
+    text = np.searchsorted(np.cumsum([len(t or b"") + 1 for t in texts]), byte, "right")
+    parts = run_hashes(own, half)
     # The place in the low bits makes the first of equal hashes the smallest.
     least, reach = (parts >> PLACE << PLACE) | np.arange(len(parts), dtype=np.uint64), 1
     while reach < half + 1:
         step = min(reach, half + 1 - reach)
         least = np.minimum(least[:-step], least[step:])
         reach += step
-    place = (least & np.uint64(2**32 - 1)).astype(np.int64)
-    return parts[place].view(np.int64), place, mixed(parts[:count] * WORD_VALUE[0] + parts[half:]).view(np.int64)
+    # A run that reaches into the next text is none.
+    inside = np.flatnonzero(text[:count] == text[words - 1 :])
+    place = (least[inside] & np.uint64(2**32 - 1)).astype(np.int64)
+    run = mixed(parts[inside] * WORD_VALUE[0] + parts[inside + half])
+    return text[inside], parts[place].view(np.int64), place, run.view(np.int64)
 
 
-def units(text: bytes | None, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, content, runs) of each unit: a hash of its runs, and their number."""
-    anchor, place, run = anchored_runs(text, words)
+def units(texts: list[bytes | None], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(index of the text, anchor, content, runs) of each unit: a hash of its runs, and their number."""
+    text, anchor, place, run = anchored_runs(texts, words)
     first = np.flatnonzero(np.diff(place, prepend=-1))
     content = np.add.reduceat(run, first) if len(first) else run
-    return anchor[first], content, np.diff(np.append(first, len(run)))
+    return text[first], anchor[first], content, np.diff(np.append(first, len(run)))
+
+
+def counted(text: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, run, n): how often each run occurs in each text."""
+    order = np.lexsort((run, text))
+    text, run = text[order], run[order]
+    first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (run[1:] != run[:-1]))[: len(run)])
+    return text[first], run[first], np.diff(np.append(first, len(run)))
 
 
 def repeated_runs(rows: DataFrame, words: int = 50) -> DataFrame:
@@ -59,19 +81,23 @@ def repeated_runs(rows: DataFrame, words: int = 50) -> DataFrame:
     def all_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["row", "anchor", "content", "runs"]
         for batch in batches:
-            found = [units(t, words) for t in batch["text"].to_pylist()]
-            if found:
-                row = np.repeat(batch["row"].to_numpy(), [len(f[0]) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(row), *(pa.array(np.concatenate([f[i] for f in found]), pa.int64()) for i in range(3))], names)
-                # One row for each text tells how often equal rows occur.
-                yield pa.RecordBatch.from_arrays([batch["row"], *[pa.nulls(len(found), pa.int64())] * 3], names)
+            row, texts = batch["row"].to_numpy(), batch["text"].to_pylist()
+            for part in neighbours(texts):
+                text, *found = units(texts[part], words)
+                yield pa.RecordBatch.from_arrays([pa.array(row[part][text]), *map(pa.array, found)], names)
+            # One row for each text tells how often equal rows occur.
+            yield pa.RecordBatch.from_arrays([batch["row"], *[pa.nulls(len(texts), pa.int64())] * 3], names)
 
     def open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text, anchors in zip(*(batch[c] for c in ("row", "text", "open"))):
-                anchor, _, run = anchored_runs(text.as_py(), words)
-                run, n = np.unique(run[np.isin(anchor, anchors.values.to_numpy())], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(run), row.as_py(), np.int64)), pa.array(run), pa.array(n, pa.int64())], ["row", "run", "n"])
+            row, texts = batch["row"].to_numpy(), batch["text"].to_pylist()
+            for part in neighbours(texts):
+                # An anchor is open in all texts or in none, so texts can share their lists.
+                anchors = batch["open"].slice(part.start, part.stop - part.start).flatten().to_numpy()
+                text, anchor, _, run = anchored_runs(texts[part], words)
+                is_open = np.isin(anchor, anchors)
+                text, run, n = counted(text[is_open], run[is_open])
+                yield pa.RecordBatch.from_arrays([pa.array(row[part][text]), pa.array(run), pa.array(n)], ["row", "run", "n"])
 
     found = store(rows.mapInArrow(all_units, "row long, anchor long, content long, runs long"))
     anchors = found.where("anchor is not null").groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") == F.max("content")).alias("uniform"))

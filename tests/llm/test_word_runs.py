@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from clinicore.llm.repeated_passages import repeated_passages
-from clinicore.llm.word_runs import repeated_runs
+from clinicore.llm.word_runs import anchored_runs, neighbours, repeated_runs
 from tests.llm.conftest import documents
 
 
@@ -30,6 +30,16 @@ def test_runs_against_brute_force(spark, words):
     assert [found.get(i, 0) for i in range(len(texts))] == expected(texts, words)
 
 
+def test_texts_hashed_together_keep_their_runs():
+    """Neighbouring texts give the runs that each gives alone."""
+    texts = [b"a b c d e f", None, b"", b"a b c", b"d e f g h", b"x " * 9]
+    together = anchored_runs(texts, 4)
+    alone = [anchored_runs([t], 4) for t in texts]
+    assert together[0].tolist() == [0] * 3 + [4] * 2 + [5] * 6
+    assert all(together[k].tolist() == [x for one in alone for x in one[k].tolist()] for k in (1, 3))
+    assert [(s.start, s.stop) for s in neighbours(texts, 12)] == [(0, 4), (4, 6)]
+
+
 def test_odd_table(spark, odd_documents):
     rows = [(r.doc_id, r.text) for r in odd_documents.collect()]
     want = sorted(zip([i for i, _ in rows], expected([t for _, t in rows], 50)), key=str)
