@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections import defaultdict
 
-from clinicore.llm.exact_dedup import exact_duplicates
+from clinicore.llm.exact_dedup import bucket_directory, distinct_documents, exact_duplicates
 from tests.llm.conftest import documents
 
 
@@ -40,8 +40,21 @@ def test_directory_splits_do_not_change_the_result(spark, odd_documents):
     rows = [tuple(r) for r in odd_documents.select("doc_id", "text").collect()]
     want = expected(rows)
     assert found(odd_documents) == want
-    assert found(odd_documents, bucket_entries=3, max_depth=6) == want
+    assert found(odd_documents, bucket_keys=3, max_depth=6) == want
 
 
 def test_empty_table(spark):
     assert found(documents(spark, ROWS).limit(0)) == []
+
+
+def test_overfull_buckets_split(spark):
+    """Of eight prefixes the first half is crowded: it splits until two keys are left, the other half stays whole."""
+    keys = spark.createDataFrame([(p << 61,) for p in (0, 0, 1, 2, 3)] + [((p << 61) - (1 << 64),) for p in (4, 7)], "slot long")
+    assert sorted(map(tuple, bucket_directory(keys, 2, 3).collect())) == [(0, 0), (1, 1), (2, 2), (3, 2), (4, 4), (7, 4)]
+
+
+def test_one_row_of_each_group_stays_with_its_columns(spark):
+    rows = [*ROWS, ROWS[-1]]
+    kept = distinct_documents(documents(spark, rows))
+    assert kept.columns == documents(spark, rows).columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({keep for _, keep, *_ in expected([r[:2] for r in rows])})
