@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicore.llm.shingles import FOLD, run_hashes, word_hashes
+from clinicore.llm.shingles import FOLD, placed_words, run_hashes, word_hashes
+from clinicore.llm.word_runs import neighbours
 from clinicore.operators.lineage import store
 
 #: Bits of a bitmap of hashes (4 MB), a power of two.
@@ -78,13 +79,27 @@ def marked(held: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
     return (held[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def joined_words(texts: list[bytes | None]) -> Iterator[np.ndarray]:
+    """The word hashes of all texts, of short neighbours together."""
+    for part in neighbours(texts):
+        yield word_hashes(b" ".join(t or b"" for t in texts[part]))
+
+
+def words_of_each(texts: list[bytes | None]) -> Iterator[np.ndarray]:
+    """The word hashes of each text; short neighbours are hashed together and cut apart."""
+    for part in neighbours(texts):
+        near = [t or b"" for t in texts[part]]
+        byte, own = placed_words(b" ".join(near))
+        yield from np.split(own, np.searchsorted(byte, np.cumsum([len(t) + 1 for t in near[:-1]], dtype=np.int64)))
+
+
 def word_counts(docs: DataFrame, vocabulary: np.ndarray, bits: int) -> DataFrame:
     """(word, n): how often the documents use the words that the bitmap marks."""
     held = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [w[marked(held.value, w, bits)] for w in map(word_hashes, batch["text"].to_pylist())]
+            own = [w[marked(held.value, w, bits)] for w in joined_words(batch["text"].to_pylist())]
             word, n = np.unique(np.concatenate([np.empty(0, np.uint64), *own]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
 
@@ -124,8 +139,7 @@ def candidates(docs: DataFrame, tokens: np.ndarray, windows: np.ndarray, lengths
         for batch in batches:
             texts = batch["text"].to_pylist()
             n_words, found = [], []
-            for text in texts:
-                own = word_hashes(text)
+            for text, own in zip(texts, words_of_each(texts)):
                 n_words.append(len(own))
                 found.append(find(text, own))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(n_words, pa.int64()), pa.array(found, pa.list_(run))], ["doc_id", "text_hash", "n_words", "found"])
