@@ -10,6 +10,7 @@ named by the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as _dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from clinicore.plans import reports as rep
 from clinicore.functions.parsing import month_label, parse_date
 from clinicore.operators import sketches
 from clinicore.operators.stats import percentiles_of_counts
-from clinicore.plans import bed_load, forecast, models
+from clinicore.plans import bed_load, forecast, models, pathways, research
 from clinicore.plans import patient_flow as flow
 from clinicore.plans.clean import clean_all, clean_one, clean_table, clean_tables, clean_value_counts, drop_sparse, parse_columns, read_raw, read_raw_tables
 from clinicore.plans.dimension import duplicate_clusters, golden_records, split_in_order, upsert_table
@@ -537,3 +538,20 @@ def kpi_drift(spark: SparkSession, source_dir: str) -> DataFrame:
         bed_occupancy_by_day(spark, source_dir),
         flow.returned_visits(clean_one(spark, source_dir, "appointments")),
     )
+
+
+def care_pathways(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pathways over treatments whose own date is readable; filled dates say nothing about an order."""
+    spec = SPECS["treatments"]
+    treatments = parse_columns(spec, drop_sparse(spec, read_raw(spark, source_dir, "treatments")))
+    return pathways.care_pathways(pathways.dated_treatments(treatments, clean_one(spark, source_dir, "appointments", "appointment_id", "patient_id")))
+
+
+def research_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The extract under a secret of its own, so that it cannot be linked with any other."""
+    return research.research_extract(
+        clean_one(spark, source_dir, "treatments"),
+        clean_one(spark, source_dir, "appointments", "appointment_id", "patient_id"),
+        patient_dimension_upsert(spark, source_dir),
+        secrets.token_hex(32),
+    )
