@@ -96,3 +96,15 @@ def assert_same_rows(spark_df, duck_rows, columns=None):
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs reference {len(want)}"
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
+
+
+def counting_reads(df):
+    """The same rows, and a counter of how many of them were read so far."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read
