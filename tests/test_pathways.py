@@ -7,7 +7,9 @@ import math
 import random
 from collections import Counter
 
-from clinicore.plans.pathways import care_pathways, dated_treatments
+from pyspark.sql import functions as F
+
+from clinicore.plans.pathways import care_pathways, dated_treatments, next_steps
 from clinicore.plans.research import research_extract
 
 DAY = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
@@ -31,6 +33,14 @@ def test_pathways_equal_an_enumeration(spark):
     assert len(got) == len(want) and {tuple(r) for r in got} == want and max(r.length for r in got) > 2
 
 
+def test_a_step_moves_no_rows(spark):
+    kinds = [("MRI", [DAY(1), DAY(3)]), ("ECG", [DAY(2)]), ("X-Ray", [DAY(1)])]
+    reached = spark.createDataFrame([(["MRI"], DAY(1), kinds)], "path array<string>, day date, kinds array<struct<kind string, days array<date>>>")
+    steps = next_steps(reached, lambda kind: F.lit(True))
+    assert sorted((r.path, r.day) for r in steps.collect()) == [(["MRI", "ECG"], DAY(2)), (["MRI", "MRI"], DAY(3))]
+    assert "Exchange" not in steps._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_known_kinds_and_dates_count(spark):
     treatments = [("A1", "X-Ray", DAY(1)), ("A1", "X-Ray", DAY(1)), ("A1", None, DAY(2)), ("A1", "Unknown", DAY(2)), ("A1", "MRI", None), (None, "MRI", DAY(3))]
     treatments = spark.createDataFrame(treatments, "appointment_id string, treatment_type string, treatment_date date")
