@@ -20,6 +20,7 @@ UNKNOWN = "Unknown"
 
 MOST_BEDS_IN_USE = 0.85
 MICROS_PER_HOUR = 3600e6
+READINGS_PER_PART = 200_000
 
 
 def known_events(events: DataFrame) -> DataFrame:
@@ -144,7 +145,10 @@ def bed_days(events: DataFrame) -> DataFrame:
     its last. Of several readings at one time, occupied wins, then the first branch by name.
     """
     chosen = F.min(F.struct((~F.col("occupied")).alias("free"), "hospital_branch")).alias("r")
-    readings = events.na.drop().groupBy("bed_id", "reading_at").agg(chosen).select("bed_id", "reading_at", "r.*")
+    # Readings pack so well that parts of equal stored size would hold many millions of them; parts are made by their number.
+    parts = 1 + events.count() // READINGS_PER_PART
+    dealt = events.na.drop().repartition(parts, "bed_id")
+    readings = dealt.groupBy("bed_id", "reading_at").agg(chosen).select("bed_id", "reading_at", "r.*")
     until = F.lead("reading_at").over(Window.partitionBy("bed_id").orderBy("reading_at"))
     spans = readings.withColumn("until", until).where("until is not null")
     days = spans.withColumn("day", F.explode(F.expr("sequence(to_date(reading_at), to_date(until))")))

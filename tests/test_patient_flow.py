@@ -123,3 +123,10 @@ def test_jobs_run_on_odd_tables(spark, odd_dir):
                 jobs.patient_retention_cohorts, jobs.bed_occupancy_by_day, jobs.monthly_kpi_scorecard,
                 jobs.bed_peak_load, jobs.occupancy_at_check_in, jobs.return_curve, jobs.kpi_drift, jobs.patient_history):
         assert job(spark, odd_dir).count() > 0
+
+
+def test_parts_of_bed_readings_hold_a_given_number(spark, monkeypatch):
+    monkeypatch.setattr(flow, "READINGS_PER_PART", 10)
+    readings = [(bed, "North", T("2024-01-01 10:00") + dt.timedelta(hours=h), True) for bed in range(40) for h in range(2)]
+    days = flow.bed_days(spark.createDataFrame(readings, "bed_id int, hospital_branch string, reading_at timestamp_ntz, occupied boolean"))
+    assert days.rdd.getNumPartitions() == 9 and days.count() == 40
