@@ -9,7 +9,7 @@ written, the folders of all others stay as they are.
 Parts hold parsed rows whose gaps are still open. The medians and modes that close them are in the
 manifest and applied on reading, so a changed median rewrites nothing. The manifest is
 replaced atomically, and earlier ones stay readable: readers see one load or the next, an interrupted
-load leaves the stored table as it was, and ``changed_rows`` compares any two loads by the parts
+load leaves the stored table as it was, and ``signed_rows`` compares any two loads by the parts
 in which they differ. Monthly revenue remembers which load of the bills it reflects and adds the
 changed bills since then, however many loads or interruptions lie between.
 """
@@ -118,8 +118,8 @@ def load_extract(warehouse: Warehouse, name: str, raw: DataFrame, buckets: int =
     return changed
 
 
-def changed_rows(warehouse: Warehouse, name: str, before: str | None, after: str | None) -> DataFrame:
-    """Clean rows that two loads hold in different numbers, with ``copies``: how many more the later one has.
+def signed_rows(warehouse: Warehouse, name: str, before: str | None, after: str | None) -> DataFrame:
+    """Clean rows in which two loads may differ, with ``copies``: -1 for each of the earlier one, 1 for each of the later.
 
     Reads the parts in which the loads differ and, of the others, rows with a gap that is now filled otherwise.
     """
@@ -136,7 +136,19 @@ def changed_rows(warehouse: Warehouse, name: str, before: str | None, after: str
     if same and refilled:
         gap = F.greatest(F.lit(False), *refilled)
         sides = sides.unionByName(signed(same, old, -1, gap)).unionByName(signed(same, new, 1, gap))
-    return sides.groupBy(*spec.columns).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+    return sides
+
+
+def count_changes(spec: TableSpec, rows: DataFrame) -> tuple[int, int]:
+    """How many rows only the earlier load holds, and only the later one, from :func:`signed_rows`; copies count.
+
+    Rows are told apart by two hashes of all their cells, like parts by their fingerprints.
+    """
+    cells = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) if t != "double" else F.coalesce(F.col(c) + 0.0, F.lit(float("-inf"))) for c, t in spec.clean_types.items()]
+    marks = [F.xxhash64(F.lit(seed), *cells).alias(m) for seed, m in enumerate(MARK[1:])]
+    changes = rows.select(*marks, "copies").groupBy(*MARK[1:]).agg(F.sum("copies").alias("copies"))
+    removed, added = changes.agg(F.sum(F.greatest(-F.col("copies"), F.lit(0))), F.sum(F.greatest("copies", F.lit(0)))).first()
+    return removed or 0, added or 0
 
 
 def bill_totals(bills: DataFrame) -> DataFrame:
@@ -154,7 +166,7 @@ def update_revenue(warehouse: Warehouse) -> None:
     token = bills.replace(".", "_")
     if warehouse.current_token(TOTALS) != token:
         known = warehouse.current_token(TOTALS)
-        change = bill_totals(changed_rows(warehouse, "bills", known and known.replace("_", "."), bills))
+        change = bill_totals(signed_rows(warehouse, "bills", known and known.replace("_", "."), bills))
         totals = warehouse.read(TOTALS).unionByName(change) if known else change
         summed = totals.groupBy("month", "huge").agg(F.sum("n_bills").alias("n_bills"), F.sum("exact").cast("decimal(38,3)").alias("exact"))
         warehouse.write(TOTALS, summed.where("n_bills <> 0"), token)
@@ -181,10 +193,10 @@ def refresh_changed(warehouse: Warehouse, raws: dict[str, DataFrame], buckets: i
         n_after = read_clean(warehouse, name).count()
         if now == before[name]:
             return name, n_after, 0, 0, n_after
-        changes = changed_rows(warehouse, name, before[name], now)
-        removed, added = changes.agg(F.sum(F.greatest(-F.col("copies"), F.lit(0))), F.sum(F.greatest("copies", F.lit(0)))).first()
-        n_before = read_clean(warehouse, name, before[name]).count() if before[name] else 0
-        return name, n_before, removed or 0, added or 0, n_after
+        if not before[name]:
+            return name, 0, 0, n_after, n_after
+        removed, added = count_changes(SPECS[name], signed_rows(warehouse, name, before[name], now))
+        return name, n_after + removed - added, removed, added, n_after
 
     rows = run_all({name: (lambda name=name: report(name)) for name in before})
     return warehouse.spark.createDataFrame(list(rows.values()), "table_name string, n_before bigint, n_removed bigint, n_added bigint, n_after bigint")

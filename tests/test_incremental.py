@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicore.plans.clean import clean_table, read_raw_tables
-from clinicore.plans.incremental import REVENUE, load_extract, read_clean, refresh_changed, update_revenue
+from clinicore.plans.incremental import REVENUE, count_changes, load_extract, read_clean, refresh_changed, update_revenue
 from clinicore.plans.operations import monthly_billed_revenue
 from clinicore.plans.specs import SPECS
 from clinicore.sources.warehouse import Warehouse
@@ -77,3 +77,10 @@ def test_a_table_can_lose_all_rows(spark, warehouse):
     load_extract(warehouse, "bills", bills(spark, []))
     update_revenue(warehouse)
     assert read_clean(warehouse, "bills").isEmpty() and warehouse.read(REVENUE).isEmpty()
+
+
+def test_changes_are_counted_with_copies_and_gaps(spark):
+    paid, open_ = ("B1", "P1", "T1", None, 0.0, "Cash", None), ("B1", "P1", "T1", None, 0.0, None, "Cash")
+    rows = [(*paid, -1), (*paid, 1), (*paid, 1), (*paid, 1), (*open_, -1), (*paid[:4], -0.0, *paid[5:], -1)]
+    schema = f"{SPECS['bills'].clean_schema_ddl()}, copies int"
+    assert count_changes(SPECS["bills"], spark.createDataFrame(rows, schema)) == (1, 1)
