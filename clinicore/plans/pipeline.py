@@ -27,6 +27,7 @@ from clinicore.plans.view import analysis_view
 from clinicore.sources.warehouse import Warehouse, new_token
 
 VIEW_TABLE = "_analysis_view"
+PROFILE_TABLE = "_raw_profile"
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -137,7 +138,12 @@ def run_reports(
     warehouse.write(VIEW_TABLE, analysis_view(tables, as_of).select(*REPORT_COLUMNS), token)
     view = warehouse.read(VIEW_TABLE)
     builders = report_builders(spark, tables, view)
-    written = run_all({name: (lambda name=name: warehouse.write(name, builders[name](), token)) for name in builders})
+
+    def rebuild(name: str) -> int:
+        # Building a report runs jobs of its own, which one that this run has committed does not need.
+        return warehouse.write(name, warehouse.read(name) if warehouse.current_token(name) == token else builders[name](), token)
+
+    written = run_all({name: (lambda name=name: rebuild(name)) for name in builders})
     return spark.createDataFrame(list(written.items()), "report_name string, n_rows bigint")
 
 
@@ -172,14 +178,17 @@ def run_full_refresh(
     step = after_step or (lambda _name: None)
 
     raws = read_raw_tables(spark, source_dir, fmt)
-    profile = {r["table_name"]: r for r in raw_profile(raws).collect()}
+    warehouse.write(PROFILE_TABLE, raw_profile(raws), run_id)
+    profile = {r["table_name"]: r for r in warehouse.read(PROFILE_TABLE).collect()}
     step("extract")
 
-    cleaned = run_all({n: (lambda n=n: clean_table(SPECS[n], raws[n])) for n in TABLE_NAMES})
+    # A restarted run neither profiles the extracts again nor cleans tables that it has committed.
+    missing = [n for n in TABLE_NAMES if warehouse.current_token(n) != run_id]
+    cleaned = run_all({n: (lambda n=n: clean_table(SPECS[n], raws[n]).table) for n in missing})
     step("clean")
 
     def load(name: str) -> dict:
-        result = _load_one(warehouse, name, cleaned[name].table, run_id)
+        result = _load_one(warehouse, name, cleaned[name] if name in cleaned else warehouse.read(name), run_id)
         step(f"load:{name}")
         return result
 

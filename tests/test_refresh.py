@@ -6,13 +6,14 @@ import tempfile
 
 import pytest
 
+from clinicore.plans import clean, pipeline
 from clinicore.plans.concurrent import run_all
 from clinicore.plans.jobs import AS_OF
 from clinicore.plans.pipeline import run_full_refresh
 from clinicore.plans.reports import REPORT_NAMES
 from clinicore.plans.specs import TABLE_NAMES
 from clinicore.sources.warehouse import Warehouse
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, counting_reads
 from tests.golden import write_golden
 
 
@@ -56,6 +57,22 @@ def test_interrupted_refresh_ends_like_an_uninterrupted_one(spark):
             assert_same_rows(restarted.read(name), whole.read(name).collect())
 
 
+def test_a_restart_reads_no_extract_that_it_has_stored(spark, monkeypatch):
+    folder = lambda: tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
+    source, warehouse = write_golden(spark, folder()), Warehouse(spark, folder())
+    first = run_full_refresh(spark, source, warehouse, "run", as_of=AS_OF).collect()
+    counters = []
+
+    def read_raw_tables(*args):
+        pairs = {name: counting_reads(raw) for name, raw in clean.read_raw_tables(*args).items()}
+        counters.extend(read for _, read in pairs.values())
+        return {name: raw for name, (raw, _) in pairs.items()}
+
+    monkeypatch.setattr(pipeline, "read_raw_tables", read_raw_tables)
+    assert run_full_refresh(spark, source, warehouse, "run", as_of=AS_OF).collect() == first
+    assert len(counters) == 5 and not any(read.value for read in counters)
+
+
 def test_no_task_starts_after_a_failure():
     started = []
 
