@@ -213,11 +213,9 @@ def age_vs_billing(view: DataFrame, k: int = 6) -> DataFrame:
 def age_by_gender_patients(view: DataFrame) -> DataFrame:
     """One (gender, age) point per billed patient: Female/Male only, first by label then age."""
     g = normalize_upper("gender")
-    labelled = (
-        view.na.drop(subset=["age", "gender"])
-        .where(g.isin("M", "F"))
-        .select("patient_id", recode(g, {"M": "Male", "F": "Female"}).alias("gender"), "age")
-    )
+    # The view repeats a patient; the repeats go before labels are normalized.
+    people = view.na.drop(subset=["age", "gender"]).groupBy("patient_id", "gender").agg(F.min("age").alias("age"))
+    labelled = people.where(g.isin("M", "F")).select("patient_id", recode(g, {"M": "Male", "F": "Female"}).alias("gender"), "age")
     return first_per_key(labelled, ["patient_id"], ["gender", "age"]).select("patient_id", "gender", "age")
 
 

@@ -96,8 +96,8 @@ def _patient_side(patients: DataFrame) -> DataFrame:
     )
 
 
-def _finish(df: DataFrame, as_of: _dt.date | None) -> DataFrame:
-    return df.withColumns({"month": month_label("bill_date"), "age": age_years("date_of_birth", as_of)}).select(*VIEW_COLUMNS)
+def _month_and_age(df: DataFrame, as_of: _dt.date | None) -> DataFrame:
+    return df.withColumns({"month": month_label("bill_date"), "age": age_years("date_of_birth", as_of)})
 
 
 def analysis_view(tables: dict[str, DataFrame], as_of: _dt.date | None = None, link: str = "patient") -> DataFrame:
@@ -114,12 +114,12 @@ def analysis_view(tables: dict[str, DataFrame], as_of: _dt.date | None = None, l
     seen = visits.select("patient_id", F.lit(True).alias("_seen")).distinct()
     billed = bills.join(treatments, "treatment_id", "left").join(_patient_side(tables["patients"]), "patient_id", "left")
     # The fan-out has a join key, and so a shuffle, of its own: a hot patient can be split there.
-    billed = billed.join(seen, "patient_id", "left").withColumn(
+    billed = _month_and_age(billed, as_of).join(seen, "patient_id", "left").withColumn(
         "_key", F.when(F.col("_seen"), _id_key("patient_id")).otherwise(_stand_in("bill_id"))
     )
     visit_side = attach_doctors(visits, tables["doctors"], "appointment_id").withColumn("_key", _id_key("patient_id")).drop("patient_id")
     without_visit = _doctor_side(tables["doctors"].where(F.col("doctor_id").isNull()))
-    return _finish(billed.join(visit_side.unionByName(without_visit, allowMissingColumns=True), "_key", "left"), as_of)
+    return billed.join(visit_side.unionByName(without_visit, allowMissingColumns=True), "_key", "left").select(*VIEW_COLUMNS)
 
 
 def analysis_view_by_treatment(tables: dict[str, DataFrame], as_of: _dt.date | None = None) -> DataFrame:
@@ -134,4 +134,4 @@ def analysis_view_by_treatment(tables: dict[str, DataFrame], as_of: _dt.date | N
     # doctor id; it matches doctors without id like any other null doctor id.
     linked = billed.join(visits, billed["appointment_id"] == visits["_a_id"], "left")
     with_doctor = attach_doctors(linked, tables["doctors"], "bill_id")
-    return _finish(with_doctor.join(_patient_side(tables["patients"]), "patient_id", "left"), as_of)
+    return _month_and_age(with_doctor.join(_patient_side(tables["patients"]), "patient_id", "left"), as_of).select(*VIEW_COLUMNS)
