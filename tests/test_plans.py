@@ -58,3 +58,16 @@ def test_views_join_without_nested_loops_and_read_bills_once(spark, small_dir):
         text = plan_text(job(spark, small_dir))
         assert "NestedLoop" not in text and "Cartesian" not in text
         assert text.count("ReadSchema: struct<bill_id:") == 1
+
+
+def test_view_works_out_months_and_ages_before_bills_are_repeated(spark, small_dir):
+    plan = jobs.analysis_view(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "date_format" in plan and "date_format" not in plan[: plan.index("Join")]
+
+
+def test_dates_are_parsed_without_a_pattern(spark):
+    from clinicore.functions.parsing import parse_date
+
+    dates = spark.createDataFrame([("2024-2-9",), ("2023-02-30",), ("2024-02-09 ",)], "day string").select(parse_date("day").alias("day"))
+    assert [str(r.day) for r in dates.collect()] == ["2024-02-09", "None", "2024-02-09"]
+    assert "yyyy" not in dates._jdf.queryExecution().analyzed().toString()
